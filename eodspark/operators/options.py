@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from eodspark.functions.calendar import distinct_dates, last_thursday, nearest_monthly_expiry, \
     nth_thursday_after
-from eodspark.functions.pricing import atm_strike, black_scholes_premium, bs_years_to_expiry, \
-    heuristic_premium, ladder_interval
+from eodspark.functions.pricing import atm_strike, bs_years_to_expiry, heuristic_premium, \
+    ladder_interval, with_black_scholes
 
 DEFAULT_LOT = 100
 DEFAULT_TICK = 0.05
@@ -132,13 +132,13 @@ def option_chain(bars: DataFrame, symbol_map: DataFrame, contract_specs: DataFra
     df = ladder.withColumn("expiry", expiry) \
                .withColumn("_t", bs_years_to_expiry(F.col("expiry"), F.col("trading_date")))
     vol = F.lit(sigma)
+    df = with_black_scholes(df, "call_premium", F.col("spot"), F.col("strike"), F.col("_t"), vol,
+                            F.lit("CE"))
+    df = with_black_scholes(df, "put_premium", F.col("spot"), F.col("strike"), F.col("_t"), vol,
+                            F.lit("PE"))
     return df.select(
         "trading_date", "sc_code", F.col("nse_symbol").alias("symbol"), "expiry", "strike",
-        black_scholes_premium(F.col("spot"), F.col("strike"), F.col("_t"), vol, F.lit("CE"))
-         .alias("call_premium"),
-        black_scholes_premium(F.col("spot"), F.col("strike"), F.col("_t"), vol, F.lit("PE"))
-         .alias("put_premium"),
-        vol.alias("call_iv"), vol.alias("put_iv"), "is_atm",
+        "call_premium", "put_premium", vol.alias("call_iv"), vol.alias("put_iv"), "is_atm",
         F.when(F.col("is_atm"), "ATM").when(F.col("strike") < F.col("spot"), "ITM")
          .otherwise("OTM").alias("moneyness"))
 
@@ -167,10 +167,11 @@ def black_scholes_prices(fo_contracts: DataFrame, bars: DataFrame, symbol_map: D
                          sigma: float = CHAIN_SIGMA) -> DataFrame:
     rows = listed_option_rows(fo_contracts, bars, symbol_map)
     t = bs_years_to_expiry(F.col("expiry_date"), F.col("trading_date"))
-    return rows.select(
-        "trading_date", "symbol", "expiry_date", "strike_price", "option_type", "spot",
-        black_scholes_premium(F.col("spot"), F.col("strike_price").cast("double"), t,
-                              F.lit(sigma), F.col("option_type")).alias("model_price"))
+    priced = with_black_scholes(rows, "model_price", F.col("spot"),
+                                F.col("strike_price").cast("double"), t, F.lit(sigma),
+                                F.col("option_type"))
+    return priced.select("trading_date", "symbol", "expiry_date", "strike_price", "option_type",
+                         "spot", "model_price")
 
 
 def heuristic_prices(fo_contracts: DataFrame, bars: DataFrame, symbol_map: DataFrame,
@@ -195,7 +196,7 @@ def directional_strikes(exports: DataFrame, symbol_map: DataFrame,
                         contract_specs: DataFrame) -> DataFrame:
     """ATM, OTM and OTM2 strikes on the signal's side (one CE+PE ATM row otherwise)."""
     codes = fno_codes(symbol_map, contract_specs, "setup")
-    df = exports.where(F.col("close_price") > 0).join(codes, "sc_code")
+    df = exports.drop("nse_symbol").where(F.col("close_price") > 0).join(codes, "sc_code")
     df = df.withColumns({
         "resolved_direction": resolved_direction(F.col("direction"), F.col("momentum_3d")),
         "atm": atm_strike(F.col("close_price"), F.col("strike_interval")),
@@ -269,10 +270,12 @@ def option_recommendations(exports: DataFrame, symbol_map: DataFrame,
         "_interval": interval, "_kind": kind, "_expiry": expiry,
         "_t": bs_years_to_expiry(expiry, F.col("as_of_date")), "_sigma": sigma})
     df = df.withColumn("_strike", atm_strike(spot, F.col("_interval")))
-    call = black_scholes_premium(spot, F.col("_strike"), F.col("_t"), F.col("_sigma"), F.lit("CE"))
-    put = black_scholes_premium(spot, F.col("_strike"), F.col("_t"), F.col("_sigma"), F.lit("PE"))
-    premium = F.when(F.col("_kind") == "CE", call).when(F.col("_kind") == "PE", put) \
-               .otherwise(call + put)
+    df = with_black_scholes(df, "_call", spot, F.col("_strike"), F.col("_t"), F.col("_sigma"),
+                            F.lit("CE"))
+    df = with_black_scholes(df, "_put", spot, F.col("_strike"), F.col("_t"), F.col("_sigma"),
+                            F.lit("PE"))
+    premium = F.when(F.col("_kind") == "CE", F.col("_call")) \
+               .when(F.col("_kind") == "PE", F.col("_put")).otherwise(F.col("_call") + F.col("_put"))
     opt = F.col("has_options")
     df = df.withColumn("_premium", F.when(opt, premium))
     return df.select(

@@ -1,0 +1,144 @@
+"""Derivatives, calendar, gap and option jobs over a folder of tables.
+
+Each job takes (spark, tables_dir) and returns a lazy DataFrame. Range
+parameters default to the span of the end-of-day data set (first half of 2024)
+and can be passed explicitly.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eodspark.operators import derivatives, gaps, options
+from eodspark.sources.exports import BASE_FIRST, load_watchlist_exports
+from eodspark.tables import Tables
+
+SPAN_START = dt.date(2024, 1, 1)
+SPAN_END = dt.date(2024, 6, 28)
+
+
+def fo_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and symbol: contracts, OI, OI change, put/call ratio, peak-OI strike, futures OI."""
+    return derivatives.fo_summary(Tables(spark, tables_dir).fo_contracts)
+
+
+def fo_summary_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed symbol's summary on its latest traded date."""
+    t = Tables(spark, tables_dir)
+    return derivatives.fo_summary_lookup(t.fo_contracts, t.contract_specs)
+
+
+def trading_calendar_job(spark: SparkSession, tables_dir: str, start=SPAN_START,
+                         end=SPAN_END) -> DataFrame:
+    """Weekdays of the range that are not exchange holidays."""
+    return gaps.trading_calendar(spark, Tables(spark, tables_dir).market_holidays, start, end)
+
+
+def pending_load_dates_job(spark: SparkSession, tables_dir: str, start=SPAN_START,
+                           end=SPAN_END, as_of=SPAN_END, recent_only: bool = False) -> DataFrame:
+    """Weekdays of the range, not after as_of, with no bars loaded."""
+    return gaps.pending_load_dates(spark, Tables(spark, tables_dir).equity_bars, start, end,
+                                   as_of, recent_only)
+
+
+def _missing(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return gaps.missing_days(spark, t.equity_bars, t.watchlist_files, t.market_holidays,
+                             start, end)
+
+
+def missing_days_job(spark: SparkSession, tables_dir: str, start=SPAN_START,
+                     end=SPAN_END) -> DataFrame:
+    """Expected trading days with no bars, or with no exported watchlist."""
+    return _missing(spark, tables_dir, start, end)
+
+
+def gap_streaks_job(spark: SparkSession, tables_dir: str, start=SPAN_START,
+                    end=SPAN_END) -> DataFrame:
+    """Runs of at least three missing trading days."""
+    return gaps.gap_streaks(_missing(spark, tables_dir, start, end))
+
+
+def gap_summary_job(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+                    bar_refill_days: int = 30) -> DataFrame:
+    """Per dataset: missing days, recent against older, due for refill."""
+    return gaps.gap_summary(spark, _missing(spark, tables_dir, start, end), end,
+                            {"bars": bar_refill_days, "watchlists": 7})
+
+
+def monthly_expiries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per as-of date: upcoming monthly expiries (last Thursdays)."""
+    return options.monthly_expiries(Tables(spark, tables_dir).equity_bars)
+
+
+def weekly_expiries_job(spark: SparkSession, tables_dir: str, num_expiries: int = 2) -> DataFrame:
+    """Per as-of date: the next Thursdays."""
+    return options.weekly_expiries(Tables(spark, tables_dir).equity_bars, num_expiries)
+
+
+def contract_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code: derivative symbol, eligibility and specs."""
+    t = Tables(spark, tables_dir)
+    return options.contract_lookup(t.equity_bars, t.symbol_map, t.contract_specs)
+
+
+def strike_ladder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per F&O underlying and date: strikes within five steps of the money."""
+    t = Tables(spark, tables_dir)
+    return options.strike_ladder(t.equity_bars, t.symbol_map, t.contract_specs).select(
+        "trading_date", "sc_code", "spot", "strike_interval", "atm_strike", "strike", "is_atm",
+        "call_moneyness", "put_moneyness")
+
+
+def option_chain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per F&O underlying and date: model-priced chain for the nearest monthly expiry."""
+    t = Tables(spark, tables_dir)
+    return options.option_chain(t.equity_bars, t.symbol_map, t.contract_specs)
+
+
+def black_scholes_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Black-Scholes price of every listed option contract."""
+    t = Tables(spark, tables_dir)
+    return options.black_scholes_prices(t.fo_contracts, t.equity_bars, t.symbol_map)
+
+
+def heuristic_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intrinsic-plus-damped-time-value price of every listed option contract."""
+    t = Tables(spark, tables_dir)
+    return options.heuristic_prices(t.fo_contracts, t.equity_bars, t.symbol_map)
+
+
+def directional_strikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exported signal on an F&O code: ATM, OTM and OTM2 strikes."""
+    t = Tables(spark, tables_dir)
+    ex = load_watchlist_exports(t.watchlist_files)
+    return options.directional_strikes(ex, t.symbol_map, t.contract_specs).select(
+        "as_of_date", "sc_code", "strike_type", "option_type", "strike", "moneyness_pct")
+
+
+def trade_setups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly ATM and OTM setups per exported signal on an F&O code."""
+    t = Tables(spark, tables_dir)
+    ex = load_watchlist_exports(t.watchlist_files)
+    return options.trade_setups(ex, t.symbol_map, t.contract_specs)
+
+
+def option_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ATM call, put or straddle per exported row (base export preferred)."""
+    t = Tables(spark, tables_dir)
+    ex = load_watchlist_exports(t.watchlist_files, BASE_FIRST)
+    return options.option_recommendations(ex, t.symbol_map, t.contract_specs)
+
+
+def watchlist_exports_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the preferred export file per run date."""
+    from eodspark.sources.exports import EXPORT_COLUMNS
+    return load_watchlist_exports(Tables(spark, tables_dir).watchlist_files).select(*EXPORT_COLUMNS)
+
+
+def newest_trading_date(bars: DataFrame):
+    """The newest trading date as a scalar-subquery column (evaluated by Spark, not the driver)."""
+    return bars.agg(F.max("trading_date")).scalar()

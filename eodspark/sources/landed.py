@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 MAX_FIELDS = 40
 _FIELD_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
@@ -36,13 +37,13 @@ def _first_member_text(blob: bytes | None, suffix: str) -> str | None:
         return None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def unzip_first_member(content: pd.Series) -> pd.Series:
     """Text of the first member of each zip archive (NULL if unreadable)."""
     return content.map(lambda b: _first_member_text(b, ""))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def unzip_first_csv_member(content: pd.Series) -> pd.Series:
     """Text of the first member ending in .csv of each zip archive (NULL if none)."""
     return content.map(lambda b: _first_member_text(b, ".csv"))
@@ -84,4 +85,4 @@ def blank_to_null(c: Column) -> Column:
 def date_in_name(path: Column, pattern: str, fmt: str) -> Column:
     """Date written in a file name, e.g. pattern ``(\\d{8})`` with format ``yyyyMMdd``."""
     base = F.regexp_extract(path, r"([^/]+)$", 1)
-    return F.try_to_date(F.regexp_extract(base, pattern, 1), F.lit(fmt))
+    return F.try_to_date(F.regexp_extract(base, pattern, 1), fmt)
