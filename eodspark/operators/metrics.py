@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodspark.functions.calendar import distinct_dates
+from eodspark.functions.keys import one_row_per_key
 
 WINDOW_DAYS = 15
 MIN_CLOSE = 100
@@ -70,13 +71,13 @@ def bar_measures(df: DataFrame) -> DataFrame:
 
 def window_bars(bars: DataFrame, min_close: float = MIN_CLOSE) -> DataFrame:
     """Bars that may enter a metrics window, one per (code, date)."""
-    return (bars
+    kept = (bars
             .where((F.col("no_of_shrs") > 0) & (F.col("close_price") >= min_close))
             .select("sc_code", "sc_name", "trading_date", "open_price", "high_price",
                     "low_price", "close_price", "prev_close", "no_of_shrs", "no_of_trades",
                     "net_turnover")
-            .repartition("sc_code")
-            .dropDuplicates(["sc_code", "trading_date"]))
+            .repartition("sc_code"))
+    return one_row_per_key(kept, ["sc_code", "trading_date"])
 
 
 def intraday_metrics_full(bars: DataFrame, window_days: int = WINDOW_DAYS,

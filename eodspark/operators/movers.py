@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from eodspark.functions.keys import one_row_per_key
 
 MIN_CLOSE = 100
 MIN_VOLUME = 100_000
@@ -17,8 +18,8 @@ def big_movers(bars: DataFrame) -> DataFrame:
     day, taken with ``lag`` over a per-code window (one shuffle by code) and
     kept only when that bar is exactly one day earlier.
     """
-    b = bars.select("sc_code", "sc_name", "trading_date", "close_price", "prev_close",
-                    "no_of_shrs").dropDuplicates(["sc_code", "trading_date"])
+    b = one_row_per_key(bars.select("sc_code", "sc_name", "trading_date", "close_price",
+                                    "prev_close", "no_of_shrs"), ["sc_code", "trading_date"])
     w = Window.partitionBy("sc_code").orderBy("trading_date")
     prev_vol = F.when(F.datediff("trading_date", F.lag("trading_date").over(w)) == 1,
                       F.lag("no_of_shrs").over(w))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eodspark.functions.calendar import distinct_dates, last_thursday, nearest_monthly_expiry, \
     nth_thursday_after
+from eodspark.functions.keys import one_row_per_key
 from eodspark.functions.pricing import atm_strike, bs_years_to_expiry, heuristic_premium, \
     ladder_interval, with_black_scholes
 
@@ -103,8 +104,8 @@ def underlying_spots(bars: DataFrame, symbol_map: DataFrame, contract_specs: Dat
     """Per trading date and F&O code (chain map, listed symbol): close as spot, > 0."""
     codes = fno_codes(symbol_map, contract_specs, "chain").select("sc_code", "nse_symbol")
     px = (bars.where(F.col("close_price") > 0)
-          .select("sc_code", "trading_date", F.col("close_price").cast("double").alias("spot"))
-          .dropDuplicates(["sc_code", "trading_date"]))
+          .select("sc_code", "trading_date", F.col("close_price").cast("double").alias("spot")))
+    px = one_row_per_key(px, ["sc_code", "trading_date"])
     return px.join(codes, "sc_code")
 
 

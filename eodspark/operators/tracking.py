@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodspark.functions.calendar import distinct_dates, is_weekday
+from eodspark.functions.keys import one_row_per_key
 
 LONG = ("BULLISH", "BUY", "LONG", "UP")
 SHORT = ("BEARISH", "SELL", "SHORT", "DOWN")
@@ -120,13 +121,13 @@ def outcome_flags(df: DataFrame) -> DataFrame:
 
 
 def _bar_fields(bars: DataFrame) -> DataFrame:
-    return bars.select("sc_code", F.col("trading_date").alias("evaluation_date"),
-                       F.col("open_price").alias("actual_open"),
-                       F.col("high_price").alias("actual_high"),
-                       F.col("low_price").alias("actual_low"),
-                       F.col("close_price").alias("actual_close"),
-                       F.col("no_of_shrs").alias("actual_volume")) \
-               .dropDuplicates(["sc_code", "evaluation_date"])
+    fields = bars.select("sc_code", F.col("trading_date").alias("evaluation_date"),
+                         F.col("open_price").alias("actual_open"),
+                         F.col("high_price").alias("actual_high"),
+                         F.col("low_price").alias("actual_low"),
+                         F.col("close_price").alias("actual_close"),
+                         F.col("no_of_shrs").alias("actual_volume"))
+    return one_row_per_key(fields, ["sc_code", "evaluation_date"])
 
 
 OUTCOME_COLUMNS = ["prediction_date", "sc_code", "days_after", "evaluation_date", "actual_open",

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-MAX_FIELDS = 40
-_FIELD_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
+# A comma outside double quotes: followed by an even number of quote characters.
+_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_QUOTED = r'^"(.*)"$'
 
 
 def _first_member_text(blob: bytes | None, suffix: str) -> str | None:
@@ -49,10 +50,16 @@ def unzip_first_csv_member(content: pd.Series) -> pd.Series:
     return content.map(lambda b: _first_member_text(b, ".csv"))
 
 
+def _unquote(value: Column) -> Column:
+    """A double-quoted field's inner text with doubled quotes undone; others as they are."""
+    t = F.trim(value)
+    return F.when(t.rlike(_QUOTED),
+                  F.regexp_replace(F.regexp_extract(t, _QUOTED, 1), '""', '"')).otherwise(value)
+
+
 def csv_fields(line: Column) -> Column:
-    """Split one CSV line (quotes honoured) into an array of raw string fields."""
-    parsed = F.from_csv(line, _FIELD_SCHEMA)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    """Split one CSV line into its raw string fields; commas inside quotes do not split."""
+    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
 
 
 def file_lines(files: DataFrame, text: Column, keep: list[str],
