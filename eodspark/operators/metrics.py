@@ -37,9 +37,9 @@ def _arr_sum_long(arr: Column, field: str) -> Column:
                        lambda acc, x: acc + F.coalesce(x[field].cast("bigint"), F.lit(0)))
 
 
-def _arr_sum_dec(arr: Column, field: str) -> Column:
-    return F.aggregate(arr, F.lit(0).cast("decimal(38,2)"),
-                       lambda acc, x: (acc + F.coalesce(x[field], F.lit(0))).cast("decimal(38,2)"))
+def _arr_sum_dbl(arr: Column, field: str) -> Column:
+    return F.aggregate(arr, F.lit(0.0),
+                       lambda acc, x: acc + F.coalesce(x[field], F.lit(0.0)))
 
 
 def _arr_count(arr: Column, field: str) -> Column:
@@ -51,21 +51,31 @@ def _mean(total: Column, count: Column) -> Column:
 
 
 def _ratio(latest: Column, mean: Column) -> Column:
-    """latest / mean, 0 when the mean is not positive."""
-    return F.when(mean <= 0, F.lit(0.0)).otherwise(F.try_divide(latest.cast("double"), mean))
+    """latest / mean, 0 when the mean is not positive or unknown."""
+    return F.when(mean > 0, F.try_divide(latest.cast("double"), mean)).otherwise(F.lit(0.0))
 
 
 def bar_measures(df: DataFrame) -> DataFrame:
-    """Single-bar measures: change %, intraday range % and close position in range."""
-    rng = F.col("high_price") - F.col("low_price")
+    """Single-bar measures: change %, intraday range % and close position in range.
+
+    Prices are taken as doubles before any arithmetic, so that values on a
+    tier boundary (a close exactly 70% up the range) fall where they do in
+    binary floating point. A measure whose guard cannot be checked (a NULL
+    price) takes its fallback, as a failed comparison does.
+    """
+    rng = _dbl("high_price") - _dbl("low_price")
     return df.withColumns({
-        "price_change_pct": F.when(F.col("prev_close") <= 0, F.lit(0.0)).otherwise(
-            F.try_divide(_dbl(F.col("close_price") - F.col("prev_close")),
-                         _dbl("prev_close")) * 100.0),
-        "intraday_volatility_pct": F.when(F.col("open_price") <= 0, F.lit(0.0)).otherwise(
-            F.try_divide(_dbl(rng), _dbl("open_price")) * 100.0),
-        "price_strength": F.when(rng <= 0, F.lit(50.0)).otherwise(
-            F.try_divide(_dbl(F.col("close_price") - F.col("low_price")), _dbl(rng)) * 100.0),
+        "price_change_pct": F.when(
+            F.col("prev_close") > 0,
+            F.try_divide(_dbl("close_price") - _dbl("prev_close"),
+                         _dbl("prev_close")) * 100.0).otherwise(F.lit(0.0)),
+        "intraday_volatility_pct": F.when(
+            F.col("open_price") > 0,
+            F.try_divide(rng, _dbl("open_price")) * 100.0).otherwise(F.lit(0.0)),
+        "price_strength": F.when(
+            rng > 0,
+            F.try_divide(_dbl("close_price") - _dbl("low_price"), rng) * 100.0
+        ).otherwise(F.lit(50.0)),
     })
 
 
@@ -94,10 +104,10 @@ def intraday_metrics_full(bars: DataFrame, window_days: int = WINDOW_DAYS,
     hist_item = F.struct(
         F.col("trading_date").alias("d"),
         F.col("no_of_shrs").alias("vol"),
-        F.col("net_turnover").alias("turn"),
+        _dbl("net_turnover").alias("turn"),
         F.col("no_of_trades").alias("trades"),
-        (F.col("high_price") - F.col("low_price")).alias("rng"),
-        F.col("close_price").alias("close"),
+        (_dbl("high_price") - _dbl("low_price")).alias("rng"),
+        _dbl("close_price").alias("close"),
     )
     with_hist = kept.select(
         "*",
@@ -123,9 +133,9 @@ def intraday_metrics_full(bars: DataFrame, window_days: int = WINDOW_DAYS,
     last3 = F.slice(e, F.greatest(h - 2, F.lit(1)), F.least(h, F.lit(3)))
     vol_sum = _arr_sum_long(e, "vol")
     vol_mean = _mean(vol_sum, _arr_count(e, "vol"))
-    turn_mean = _mean(_arr_sum_dec(e, "turn"), _arr_count(e, "turn"))
+    turn_mean = _mean(_arr_sum_dbl(e, "turn"), _arr_count(e, "turn"))
     trades_mean = _mean(_arr_sum_long(e, "trades"), _arr_count(e, "trades"))
-    rng_mean5 = _mean(_arr_sum_dec(last5, "rng"), _arr_count(last5, "rng"))
+    rng_mean5 = _mean(_arr_sum_dbl(last5, "rng"), _arr_count(last5, "rng"))
     close_3_back = F.try_element_at(e, F.lit(-3))["close"]
     last3_vol_mean = _mean(_arr_sum_long(last3, "vol"), F.lit(3))
     before_vol_mean = _mean(vol_sum - _arr_sum_long(last3, "vol"), h - 3)
@@ -154,8 +164,8 @@ def intraday_metrics_full(bars: DataFrame, window_days: int = WINDOW_DAYS,
          .otherwise(F.try_divide(F.col("rng_mean5"), _dbl("close_price")) * 100.0)
          .alias("atr_pct"),
         F.when(h < 3, F.col("price_change_pct"))
-         .otherwise(F.try_divide(_dbl(F.col("close_price") - F.col("close_3_back")),
-                                 _dbl("close_3_back")) * 100.0)
+         .otherwise(F.try_divide(_dbl("close_price") - F.col("close_3_back"),
+                                 F.col("close_3_back")) * 100.0)
          .alias("momentum_3d"),
         F.when(h < 3, volume_ratio).when(h == 3, F.lit(1.0))
          .otherwise(F.try_divide(F.col("last3_vol_mean"), F.col("before_vol_mean")))
