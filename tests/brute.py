@@ -260,3 +260,92 @@ def merge_contracts(existing: list[dict], files) -> dict:
         else:
             table[k] = row
     return table
+
+
+BULL_WORDS = {"BULLISH", "BUY", "LONG", "UP"}
+BEAR_WORDS = {"BEARISH", "SELL", "SHORT", "DOWN"}
+NEUTRAL_WORDS = {"NEUTRAL", "NEUTRAL/WAIT", "WAIT"}
+
+
+def signal_direction(rec: dict) -> str:
+    for c in ("direction", "predicted_direction", "signal"):
+        v = (rec.get(c) or "").strip().upper()
+        if v in BULL_WORDS:
+            return "BULLISH"
+        if v in BEAR_WORDS:
+            return "BEARISH"
+        if v in NEUTRAL_WORDS:
+            return "NEUTRAL"
+    rsi = to_double(rec.get("rsi"))
+    if rsi is not None and rsi > 70:
+        return "BEARISH"
+    if rsi is not None and rsi < 30:
+        return "BULLISH"
+    mom = to_double(rec.get("momentum_3d"))
+    if mom is not None:
+        return "BULLISH" if mom > 0 else "BEARISH"
+    return "BULLISH"
+
+
+def signal_score(rec: dict) -> float:
+    for c in ("options_score", "combined_score", "combined_ml_score", "confidence_score", "score"):
+        v = to_double(rec.get(c))
+        if v is not None:
+            return v
+    return 50.0
+
+
+LEVELS = {"BULLISH": ("1.03", "0.98"), "BEARISH": ("0.97", "1.02"), "NEUTRAL": ("1.02", "0.98")}
+
+
+def prediction_levels(exports: dict) -> dict:
+    out = {}
+    for (date, code), rec in exports.items():
+        close = to_double(rec.get("close_price"))
+        if not code.strip() or close is None or not close > 0:
+            continue
+        entry = Decimal(repr(close)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        d = signal_direction(rec)
+        up, down = LEVELS[d]
+        out[(date, code)] = {
+            "direction": d, "entry": entry,
+            "target": (entry * Decimal(up)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP),
+            "stop": (entry * Decimal(down)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP),
+            "score": signal_score(rec), "strategy": rec.get("strategy_type") or "MOMENTUM"}
+    return out
+
+
+def prediction_outcomes(levels: dict, bars: dict, horizons=(1, 3, 5)) -> dict:
+    """Outcomes by (prediction_date, code, h); ``bars`` maps (code, date) to a bar row."""
+    out = {}
+    for (date, code), p in levels.items():
+        if date.weekday() >= 5:
+            continue
+        for h in horizons:
+            bar = bars.get((code, date + dt.timedelta(days=h)))
+            if bar is None:
+                continue
+            e = float(p["entry"])
+            c, hi, lo = (None if bar[k] is None else float(bar[k])
+                         for k in ("close_price", "high_price", "low_price"))
+            bull = p["direction"] == "BULLISH"
+
+            def gain(x):
+                if x is None:
+                    return None
+                return (x - e) / e * 100 if bull else (e - x) / e * 100
+            correct = None if c is None else (c > e if bull else c < e)
+            target = float(p["target"])
+            stop = float(p["stop"])
+            if bull:
+                t_hit = None if hi is None else hi >= target
+                s_hit = None if lo is None else lo <= stop
+                best, worst = gain(hi), gain(lo)
+            else:
+                t_hit = None if lo is None else lo <= target
+                s_hit = None if hi is None else hi >= stop
+                best, worst = gain(lo), gain(hi)
+            out[(date, code, h)] = {"correct": correct, "target_hit": t_hit, "stop_hit": s_hit,
+                                    "max_gain": best, "max_loss": worst, "close_gain": gain(c),
+                                    "evaluation_date": bar["trading_date"]}
+    return out
