@@ -68,14 +68,22 @@ def file_lines(files: DataFrame, text: Column, keep: list[str],
     is line 1), ``fields`` (raw strings) and ``header`` (normalised header names)."""
     lines = F.split(text, "\r?\n")
     per_file = files.select(*keep, lines.alias("_lines"))
+    # Each line is split into fields inside the generator, so the split runs once
+    # per line: a filter on a field later in the plan refers to the generator's
+    # output and cannot be pushed below it (which would repeat the split for
+    # every field it reads). The outer form keeps the optimizer from inferring a
+    # filter on the array that would evaluate the file text twice.
+    body = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
     per_file = per_file.select(
         *keep,
         F.transform(csv_fields(F.col("_lines")[0]), header_key).alias("header"),
-        F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_body"))
-    exploded = per_file.select(*keep, "header", F.posexplode("_body").alias("_pos", "line"))
-    return (exploded.where(F.length(F.regexp_replace("line", "\r", "")) > 0)
+        F.transform(body, lambda line: F.struct(line.alias("line"),
+                                                csv_fields(line).alias("fields")))
+         .alias("_body"))
+    exploded = per_file.select(*keep, "header", F.posexplode_outer("_body").alias("_pos", "_l"))
+    return (exploded.where(F.length(F.regexp_replace("_l.line", "\r", "")) > 0)
             .select(*keep, (F.col("_pos") + 2).cast("int").alias("line_no"), "header",
-                    csv_fields(F.col("line")).alias("fields")))
+                    F.col("_l.fields").alias("fields")))
 
 
 def field(name: str) -> Column:
