@@ -2,10 +2,11 @@
 
 Breadth is a per-date aggregate (partial aggregation before the shuffle, so a
 date's rows never meet in one task except for the exact median, which holds
-one value per instrument of that date). The regime is a trailing calendar
-window over the date-level breadth table, which has one row per day and may
-use an unpartitioned window. Group performance fans each bar out to the six
-as-of dates whose trailing window contains it and aggregates per (date, group).
+one value per instrument of that date). The regime serves each day's breadth
+values to the as-of dates whose trailing calendar window holds them and
+aggregates per as-of date. Group performance fans each bar out the same way
+(to the six as-of dates whose window contains it) and aggregates per (date,
+group), with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -93,20 +94,21 @@ def regime_label(ratio: Column, change: Column) -> tuple[Column, Column]:
 
 
 def market_regime(bars: DataFrame, lookback_days: int = REGIME_DAYS) -> DataFrame:
-    """Trailing-window regime for every trading date (dates with no values are left out)."""
-    dates = distinct_dates(bars)
-    daily = dates.join(daily_breadth_values(bars), "trading_date", "left") \
-                 .withColumn("_day", F.unix_date("trading_date"))
-    # One row per date: the window runs over a date-level table.
-    w = Window.orderBy("_day").rangeBetween(-lookback_days, 0)
+    """Trailing-window regime for every trading date (dates with no values are left out).
+
+    Each day's breadth values are served to the as-of dates whose window holds
+    them (an equi-join with the date-level table) and aggregated per as-of date,
+    so no window runs in a single task.
+    """
+    served = serve_dates(daily_breadth_values(bars), "trading_date", lookback_days,
+                         distinct_dates(bars), "as_of")
     r = F.col("day_advance_ratio")
-    rolled = daily.select(
-        "trading_date",
-        F.count(r).over(w).cast("int").alias("days_analyzed"),
-        F.avg(r).over(w).alias("avg_advance_ratio"),
-        F.avg("day_change_pct").over(w).alias("avg_change_pct"),
-        F.count(F.when(r > 0.5, F.lit(1))).over(w).cast("int").alias("bull_days"),
-        F.count(F.when(r < 0.5, F.lit(1))).over(w).cast("int").alias("bear_days"),
+    rolled = served.groupBy(F.col("as_of").alias("trading_date")).agg(
+        F.count(r).cast("int").alias("days_analyzed"),
+        F.avg(r).alias("avg_advance_ratio"),
+        F.avg("day_change_pct").alias("avg_change_pct"),
+        F.count(F.when(r > 0.5, F.lit(1))).cast("int").alias("bull_days"),
+        F.count(F.when(r < 0.5, F.lit(1))).cast("int").alias("bear_days"),
     ).where(F.col("days_analyzed") > 0)
     label, score = regime_label(F.col("avg_advance_ratio"), F.col("avg_change_pct"))
     return rolled.select(
