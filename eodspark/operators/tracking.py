@@ -291,7 +291,7 @@ def accuracy_ztest(summary: DataFrame, min_n: int = 30) -> DataFrame:
     per_h = summary.select("summary_date", F.explode(F.array(*[
         F.struct(F.lit(h).alias("horizon"), F.col(f"n_{h}d").alias("n"),
                  F.col(f"direction_accuracy_{h}d").alias("acc")) for h in HORIZONS])).alias("x"))
-    p = F.round(F.col("x.acc").cast("decimal(12,6)"), 2).cast("double") / 100.0
+    p = F.round(F.col("x.acc"), 2) / 100.0
     n = F.col("x.n")
     z = F.when(n >= min_n, (p - 0.5) / F.sqrt(F.lit(0.25) / n))
     return per_h.select("summary_date", F.col("x.horizon").cast("int").alias("horizon"),

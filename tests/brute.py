@@ -349,3 +349,47 @@ def prediction_outcomes(levels: dict, bars: dict, horizons=(1, 3, 5)) -> dict:
                                     "max_gain": best, "max_loss": worst, "close_gain": gain(c),
                                     "evaluation_date": bar["trading_date"]}
     return out
+
+
+def accuracy_summaries(levels: dict, outcomes: dict, bar_dates, days: int = 30) -> dict:
+    """Per summary date: counts, accuracies, rates, score buckets and best strategy."""
+    out = {}
+    for s in sorted(set(bar_dates)):
+        rows = [(k, p) for k, p in levels.items() if s - dt.timedelta(days=days) <= k[0] <= s]
+        if not rows:
+            continue
+
+        def known(k, h):
+            o = outcomes.get((k[0], k[1], h))
+            return o if o is not None and o["evaluation_date"] <= s else None
+        rec = {"total": len(rows)}
+        res = {h: [known(k, h) for k, _ in rows] for h in (1, 3, 5)}
+        rec["evaluated"] = sum(1 for o in res[1] if o is not None and o["correct"] is not None)
+        for h in (1, 3, 5):
+            vals = [o["correct"] for o in res[h] if o is not None and o["correct"] is not None]
+            rec[f"correct_{h}"] = sum(1 for v in vals if v)
+            rec[f"n_{h}"] = len(vals)
+            rec[f"acc_{h}"] = rec[f"correct_{h}"] / len(vals) * 100 if vals else 0.0
+        both = [o for o in res[1] if o is not None and o["target_hit"] is not None
+                and o["stop_hit"] is not None]
+        rec["targets"] = sum(o["target_hit"] for o in both) / len(both) * 100 if both else 0.0
+        rec["stops"] = sum(o["stop_hit"] for o in both) / len(both) * 100 if both else 0.0
+        buckets = {"high": lambda x: x > 70, "medium": lambda x: 50 <= x <= 70,
+                   "low": lambda x: x < 50}
+        scored = [(p, o) for (k, p), o in zip(rows, res[1])
+                  if o is not None and o["correct"] is not None]
+        for name, test in buckets.items():
+            b = [o["correct"] for p, o in scored if p["score"] is not None and test(p["score"])]
+            rec[name] = sum(b) / len(b) * 100 if b else 0.0
+        by_strategy = {}
+        for p, o in scored:
+            if p["strategy"] is not None:
+                by_strategy.setdefault(p["strategy"], []).append(o["correct"])
+        if by_strategy:
+            accs = {k: sum(v) / len(v) * 100 for k, v in by_strategy.items()}
+            best = sorted(accs.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+        else:
+            best = ("UNKNOWN", 0.0)
+        rec["best"] = best
+        out[s] = rec
+    return out
