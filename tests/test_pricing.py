@@ -88,3 +88,28 @@ def test_black_scholes_prices_on_odd_rows_are_finite(spark, odd_dir):
     for r in reference_jobs.black_scholes_prices_job(spark, odd_dir).collect():
         assert r["model_price"] is not None and math.isfinite(r["model_price"])
         assert r["model_price"] >= 0.05 or float(r["strike_price"]) <= 0
+
+
+def test_median_change_approx_is_within_one_percent_of_rank(spark, small_dir):
+    from eodspark.plans import market_jobs
+    exact = {}
+    for r in spark.read.parquet(f"{small_dir}/equity_bars.parquet").collect():
+        if r["prev_close"] and r["prev_close"] > 0 and r["no_of_shrs"] and r["no_of_shrs"] > 0 \
+                and r["close_price"] and r["close_price"] > 0:
+            chg = (float(r["close_price"]) - float(r["prev_close"])) / float(r["prev_close"]) * 100
+            exact.setdefault(r["trading_date"], []).append(chg)
+    got = {r["trading_date"]: r for r in market_jobs.median_change_approx_job(spark, small_dir)
+           .collect()}
+    assert set(got) == set(exact)
+    for d, vals in exact.items():
+        vals.sort()
+        n = len(vals)
+        g = got[d]
+        assert g["n"] == n
+        # Ranks are taken with a tolerance of a few units in the last place, since the
+        # change can be computed with a different order of operations.
+        eps = 1e-9 * max(1.0, abs(g["approx_median"]))
+        below = sum(1 for v in vals if v < g["approx_median"] - eps)
+        at_or_below = sum(1 for v in vals if v <= g["approx_median"] + eps)
+        middle = (n + 1) / 2
+        assert below - 0.01 * n - 1 <= middle <= at_or_below + 0.01 * n + 1, d
