@@ -12,6 +12,22 @@ from eodspark.operators.scoring import DEFAULT_SCREEN, ScreenPreset, options_sco
 TOP_N = 30
 
 
+# Calendar days of history one as-of date's watchlist and market context read:
+# the metrics window (15) covers the regime (10) and sector (5) windows.
+LOOKBACK_DAYS = 15
+
+
+def bars_for_date(bars: DataFrame, as_of) -> DataFrame:
+    """The bars one as-of date's watchlist and context depend on.
+
+    A literal date range on ``trading_date``, so it reaches the Parquet scan
+    (and prunes date partitions); results for ``as_of`` are the same as over
+    the whole table.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    return bars.where(F.col("trading_date").between(F.date_sub(day, LOOKBACK_DAYS), day))
+
+
 def scored_metrics(bars: DataFrame, liquid_codes: DataFrame, fresh_only: bool = False) -> DataFrame:
     return options_score(intraday_metrics_full(bars, fresh_only=fresh_only), liquid_codes)
 

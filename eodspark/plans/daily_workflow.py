@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import gaps, market, metrics, movers, options, positions, tracking
 from eodspark.operators.options import fno_codes
-from eodspark.operators.watchlist import daily_summary
+from eodspark.operators.watchlist import bars_for_date, daily_summary
 from eodspark.plans.load_jobs import run_equity_load, run_fo_load
 from eodspark.plans.tracking_jobs import paper_trading_step, tracking_report
 from eodspark.plans.watchlist_jobs import daily_watchlist
@@ -96,8 +96,10 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
     day = as_of.strftime("%Y%m%d")
     as_of_col = F.lit(as_of)
 
-    # Context and watchlist (failures stop the run).
-    context = market.market_context(bars).where(F.col("trading_date") == as_of_col)
+    # Context and watchlist (failures stop the run). Both read only the as-of date's
+    # lookback window of bars.
+    recent = bars_for_date(bars, as_of)
+    context = market.market_context(recent).where(F.col("trading_date") == as_of_col)
     upsert(spark, store.market_context, context, ["trading_date"])
     record("market_context", context.count())
     wl = daily_watchlist(bars, inputs.liquid_codes, inputs.symbol_map, as_of).persist()
@@ -106,7 +108,7 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
                    f"{store.exports}/options_watchlist_{day}")
         summary = daily_summary(wl, fno_codes(inputs.symbol_map, inputs.contract_specs, "chain"))
         upsert(spark, store.watchlist_summary, summary, ["as_of_date"])
-        depth = metrics.history_depth(metrics.intraday_metrics(bars)) \
+        depth = metrics.history_depth(metrics.intraday_metrics(recent)) \
             .where(F.col("as_of_date") == as_of_col)
         upsert(spark, store.history_depth, depth, ["as_of_date", "days_analyzed"])
         record("watchlist", wl.count(), f"exports/options_watchlist_{day}")
@@ -143,8 +145,11 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
                    ["prediction_date", "sc_code", "days_after"])
             report = tracking_report(preds, bars, as_of_col)
             upsert(spark, store.accuracy_summary, report, ["summary_date"])
+            # A mover's volume surge compares with the previous calendar day only.
+            two_days = bars.where(F.col("trading_date").between(F.date_sub(as_of_col, 1),
+                                                                as_of_col))
             flagged = movers.movers_predicted(
-                movers.big_movers(bars).where(F.col("trading_date") == as_of_col), preds)
+                movers.big_movers(two_days).where(F.col("trading_date") == as_of_col), preds)
             upsert(spark, store.big_movers, flagged, ["trading_date", "sc_code"])
             upsert(spark, store.mover_coverage, movers.mover_coverage(flagged),
                    ["analysis_date"])
@@ -160,7 +165,8 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
 
         def gap_stage():
             start = as_of - dt.timedelta(days=gap_days)
-            missing = gaps.missing_days(spark, bars, inputs.watchlist_files,
+            in_range = bars.where(F.col("trading_date").between(F.lit(start), as_of_col))
+            missing = gaps.missing_days(spark, in_range, inputs.watchlist_files,
                                         inputs.market_holidays, start, as_of)
             due = missing.where((F.col("dataset") == "bars") & (F.col("missing_date")
                                 >= F.date_sub(as_of_col, bar_refill_days)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import metrics as m
 from eodspark.operators.scoring import LIMITED_SCREEN, STRICT_SCREEN, options_score
-from eodspark.operators.watchlist import daily_summary, ranked_watchlist
+from eodspark.operators.watchlist import bars_for_date, daily_summary, ranked_watchlist
 from eodspark.operators.options import fno_codes
 from eodspark.tables import Tables
 
@@ -76,13 +76,15 @@ DAILY_COLUMNS = ["rank", "sc_code", "sc_name", "nse_symbol", "close_price", "pri
 
 def daily_watchlist(bars: DataFrame, liquid_codes: DataFrame, symbol_map: DataFrame,
                     as_of=None, fresh_only: bool = False) -> DataFrame:
-    """The watchlist of one as-of date (default: the newest trading date), export columns."""
-    wl = ranked_watchlist(bars, liquid_codes, fresh_only=fresh_only)
+    """The watchlist of one as-of date (default: the newest trading date), export columns.
+
+    Only the bars of the as-of date's lookback window are read.
+    """
     if as_of is None:
-        newest = bars.agg(F.max("trading_date").alias("as_of_date"))
-        wl = wl.join(F.broadcast(newest), "as_of_date")
-    else:
-        wl = wl.where(F.col("as_of_date") == F.lit(str(as_of)).cast("date"))
+        as_of = bars.agg(F.max("trading_date")).head()[0]
+    day = F.lit(str(as_of)).cast("date")
+    wl = ranked_watchlist(bars_for_date(bars, as_of), liquid_codes, fresh_only=fresh_only) \
+        .where(F.col("as_of_date") == day)
     chain = (symbol_map.where(F.col("variant") == "chain")
              .groupBy("sc_code").agg(F.min("nse_symbol").alias("nse_symbol")))
     return wl.join(chain, "sc_code", "left").select("as_of_date", *DAILY_COLUMNS)
