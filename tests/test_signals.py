@@ -165,3 +165,125 @@ def test_ml_ranking(spark, tables):
         for rank, (code, combined) in enumerate(sorted(rows, key=lambda x: (-x[1], x[0])), 1):
             g = got[(date, code)]
             assert _close(g["combined"], combined) and g["rank"] == rank, (date, code)
+
+
+def _round2(x: float) -> float:
+    from decimal import ROUND_HALF_UP
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def _phi(x: float) -> float:
+    return 0.5 * (1.0 + math.erf(x / math.sqrt(2.0)))
+
+
+def _bs(spot, strike, years, sigma, kind, rate=0.07):
+    d1 = (math.log(spot / strike) + (rate + sigma * sigma / 2) * years) / (sigma * math.sqrt(years))
+    d2 = d1 - sigma * math.sqrt(years)
+    if kind == "CE":
+        return spot * _phi(d1) - strike * math.exp(-rate * years) * _phi(d2)
+    return strike * math.exp(-rate * years) * _phi(-d2) - spot * _phi(-d1)
+
+
+def _last_thursday(year: int, month: int):
+    import calendar
+    import datetime as dt
+    last = dt.date(year, month, calendar.monthrange(year, month)[1])
+    return last - dt.timedelta(days=(last.weekday() - 3) % 7)
+
+
+def _next_monthly_expiry(d):
+    this = _last_thursday(d.year, d.month)
+    if this > d:
+        return this
+    y, m = (d.year + 1, 1) if d.month == 12 else (d.year, d.month + 1)
+    return _last_thursday(y, m)
+
+
+def _band(close: float) -> float:
+    for limit, step in ((100, 2.5), (250, 5.0), (500, 10.0), (1000, 20.0), (2500, 50.0)):
+        if close < limit:
+            return step
+    return 100.0
+
+
+def test_option_recommendations(spark, tables):
+    exports = brute.export_rows(_rows(tables, "watchlist_files"), preference=("base", "enhanced"))
+    specs = {s["nse_symbol"]: s for s in _rows(tables, "contract_specs")}
+    chain = {}
+    for m in _rows(tables, "symbol_map"):
+        if m["variant"] == "chain":
+            chain[m["sc_code"]] = min(chain.get(m["sc_code"], m["nse_symbol"]), m["nse_symbol"])
+    got = {(r["as_of_date"], r["sc_code"]): r
+           for r in reference_jobs.option_recommendations_job(spark, tables).collect()}
+    want_keys = set()
+    for (date, code), rec in exports.items():
+        close = brute.to_double(rec.get("close_price"))
+        eligible = code in chain and chain[code] in specs
+        if eligible and not (close is not None and close > 0):
+            continue
+        want_keys.add((date, code))
+        g = got[(date, code)]
+        assert g["has_options"] == eligible
+        if not eligible:
+            assert g["option_type"] is None and g["estimated_premium"] is None
+            continue
+        step = _band(close)
+        strike = _half_even(close / step) * step
+        d = (rec.get("direction") or "").upper()
+        kind = "CE" if ("BULL" in d or "BUY" in d) else "PE" if ("BEAR" in d or "SELL" in d) \
+            else "STRADDLE"
+        expiry = _next_monthly_expiry(date)
+        years = max(((expiry - date).days - 1) / 365.0, 0.001)
+        atr = brute.to_double(rec.get("atr_pct"))
+        sigma = 0.25 + (2.0 if atr is None else atr) / 100.0
+        legs = {k: _round2(max(_bs(close, strike, years, sigma, k), 0.05)) for k in ("CE", "PE")}
+        premium = legs["CE"] + legs["PE"] if kind == "STRADDLE" else legs[kind]
+        lot = specs[chain[code]]["lot_size"]
+        assert (g["option_type"], g["expiry"], g["lot_size"]) == (kind, expiry, lot), (date, code)
+        assert _close(g["strike"], strike) and _close(g["strike_interval"], step)
+        assert abs(g["estimated_premium"] - premium) < 1e-6, (date, code)
+        assert abs(g["capital_required"] - premium * lot) < 1e-6 * max(1.0, premium * lot)
+    assert set(got) == want_keys
+
+
+def test_trade_setups(spark, tables):
+    import datetime as dt
+    exports = brute.export_rows(_rows(tables, "watchlist_files"))
+    strikes = reference_jobs.directional_strikes_job(spark, tables).collect()
+    specs = _setup_specs(tables)
+    want = {}
+    for s in strikes:
+        if s["strike_type"] not in ("ATM", "OTM") or s["option_type"] not in ("CE", "PE"):
+            continue
+        rec = exports[(s["as_of_date"], s["sc_code"])]
+        close = brute.to_double(rec["close_price"])
+        conf = next((v for v in (brute.to_double(rec.get("options_score")),
+                                 brute.to_double(rec.get("combined_ml_score"))) if v is not None),
+                    50.0)
+        days_to_thu = (3 - s["as_of_date"].weekday()) % 7 or 7
+        expiry = s["as_of_date"] + dt.timedelta(days=days_to_thu)
+        days = max((expiry - s["as_of_date"]).days, 0)
+        atr = brute.to_double(rec.get("atr_pct"))
+        vol = 10 * (2.0 if atr is None else atr)
+        k = s["strike"]
+        tv = close * vol / 100 * math.sqrt(days / 365) * 0.4
+        otm = max(k - close, 0) if s["option_type"] == "CE" else max(close - k, 0)
+        f = otm / close
+        tv = tv * (1 - 2 * f) if f < 0.5 else tv * 0.1
+        intrinsic = max(close - k, 0) if s["option_type"] == "CE" else max(k - close, 0)
+        premium = _round2(intrinsic + max(tv, 0.005 * close))
+        lot = specs[s["sc_code"]]["lot_size"]
+        rule = "AT_OPEN" if conf >= 70 else "ON_PULLBACK" if conf >= 50 else "ON_BREAKOUT"
+        want[(s["as_of_date"], s["sc_code"], k, s["option_type"])] = (
+            expiry, premium, premium * lot, _round2(1.5 * premium), _round2(0.5 * premium),
+            conf, rule, lot)
+    got = {(r["setup_date"], r["sc_code"], r["recommended_strike"], r["recommended_option_type"]): r
+           for r in reference_jobs.trade_setups_job(spark, tables).collect()}
+    assert set(got) == set(want)
+    for key, (expiry, premium, risk, target, stop, conf, rule, lot) in want.items():
+        g = got[key]
+        assert (g["expiry_date"], g["entry_strategy"], g["lot_size"]) == (expiry, rule, lot), key
+        assert abs(g["estimated_premium"] - premium) < 1e-6, (key, g["estimated_premium"], premium)
+        assert _close(g["max_risk"], risk) and _close(g["confidence_score"], conf)
+        assert abs(g["target_premium"] - target) < 1e-6 and abs(g["stop_loss_premium"] - stop) < 1e-6
+        assert g["risk_reward_ratio"] == 1.0
