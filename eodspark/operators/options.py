@@ -48,17 +48,44 @@ def name_tokens(name: Column) -> Column:
     return F.array_distinct(F.split(F.upper(F.trim(name)), r"[^\p{L}\p{N}]+"))
 
 
-def contract_lookup(bars: DataFrame, symbol_map: DataFrame, contract_specs: DataFrame) -> DataFrame:
+def name_substrings(codes: DataFrame, listed: DataFrame) -> DataFrame:
+    """(sc_code, word) for every substring of the upper-cased trimmed name whose length
+    is the length of some listed symbol.
+
+    The set of symbol lengths is a scalar subquery (a handful of values), so the
+    substrings can be matched with an equi-join instead of testing every
+    (code, symbol) pair.
+    """
+    lengths = listed.agg(F.array_sort(F.collect_set(F.length("nse_symbol")))).scalar()
+    per_length = codes.select("sc_code", F.upper(F.trim(F.col("sc_name"))).alias("_name"),
+                              F.explode(lengths).alias("_n"))
+    name, n = F.col("_name"), F.col("_n")
+    starts = F.when(F.length(name) >= n, F.sequence(F.lit(1), F.length(name) - n + 1)) \
+              .otherwise(F.array().cast("array<int>"))
+    pieces = F.transform(starts, lambda i: F.substring(name, i, n))
+    return per_length.select("sc_code", F.explode(pieces).alias("word")).distinct()
+
+
+def contract_lookup(bars: DataFrame, symbol_map: DataFrame, contract_specs: DataFrame,
+                    match: str = "word") -> DataFrame:
     """Per code: derivative symbol (map first, else a listed symbol named in the name),
     eligibility and contract specs with defaults.
 
-    The name match is an equi-join of name words with listed symbols, so its cost
-    is linear in the words rather than codes x symbols.
+    ``match='word'`` looks for a listed symbol among the name's whole words;
+    ``match='substring'`` accepts it anywhere in the name (which also matches
+    short symbols inside longer words). Either way the name match is an
+    equi-join of name pieces with listed symbols, so its cost is linear in the
+    pieces rather than codes x symbols.
     """
     codes = latest_names(bars)
     mapped = mapped_symbols(symbol_map, "setup").withColumnRenamed("nse_symbol", "map_symbol")
     sp = specs(contract_specs)
-    words = codes.select("sc_code", F.explode(name_tokens(F.col("sc_name"))).alias("word"))
+    if match == "word":
+        words = codes.select("sc_code", F.explode(name_tokens(F.col("sc_name"))).alias("word"))
+    elif match == "substring":
+        words = name_substrings(codes, sp)
+    else:
+        raise ValueError(f"match must be 'word' or 'substring', not {match!r}")
     by_name = (words.join(sp.select(F.col("nse_symbol").alias("word"), "priority"), "word")
                .groupBy("sc_code")
                .agg(F.min_by("word", F.struct("priority", "word")).alias("name_symbol")))

@@ -207,12 +207,16 @@ def outcomes_wide(predictions: DataFrame, outcomes: DataFrame, as_of: Column,
 
 
 def summary_rows(predictions: DataFrame, outcomes: DataFrame, bars: DataFrame,
-                 days: int = SUMMARY_DAYS) -> DataFrame:
+                 days: int = SUMMARY_DAYS, exclude_neutral: bool = False) -> DataFrame:
     """Each prediction paired with every summary date whose window holds it.
 
     A result at horizon h counts for summary date s only when it was known by s
     (its evaluation date is on or before s); otherwise it is NULL for that s.
+    NEUTRAL calls are judged against long-side levels; ``exclude_neutral``
+    leaves them out of the summaries instead.
     """
+    if exclude_neutral:
+        predictions = predictions.where(F.col("predicted_direction") != "NEUTRAL")
     wide = _pivot_outcomes(predictions, outcomes)
     dates = distinct_dates(bars, "trading_date", "summary_date")
     fanned = wide.withColumn(

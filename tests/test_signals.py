@@ -287,3 +287,26 @@ def test_trade_setups(spark, tables):
         assert _close(g["max_risk"], risk) and _close(g["confidence_score"], conf)
         assert abs(g["target_premium"] - target) < 1e-6 and abs(g["stop_loss_premium"] - stop) < 1e-6
         assert g["risk_reward_ratio"] == 1.0
+
+
+def test_contract_lookup_substring_match(spark):
+    from eodspark.operators.options import contract_lookup
+    import datetime as dt
+    # Made-up names and listed symbols for the test.
+    bars = spark.createDataFrame(
+        [("1", "LARSEN & TOUBRO LTD", dt.date(2024, 1, 2)),
+         ("2", "ACME POWERLTD", dt.date(2024, 1, 2)),
+         ("3", "  tata steel ", dt.date(2024, 1, 2)),
+         ("4", "", dt.date(2024, 1, 2))],
+        "sc_code string, sc_name string, trading_date date")
+    specs = spark.createDataFrame(
+        [("LT", 150, 0.05, 20.0, 2), ("TATASTEEL", 5500, 0.05, 1.0, 1), ("POWER", 10, 0.05, 5.0, 3)],
+        "nse_symbol string, lot_size int, tick_size double, strike_interval double, priority int")
+    empty_map = spark.createDataFrame([], "sc_code string, nse_symbol string, variant string")
+    word = {r["sc_code"]: r["symbol"] for r in
+            contract_lookup(bars, empty_map, specs, "word").collect()}
+    sub = {r["sc_code"]: r["symbol"] for r in
+           contract_lookup(bars, empty_map, specs, "substring").collect()}
+    assert word == {"1": None, "2": None, "3": None, "4": None}
+    # Substrings: "LT" inside "LTD"; "POWER" (priority 3) loses to "LT" (priority 2).
+    assert sub == {"1": "LT", "2": "LT", "3": None, "4": None}
