@@ -78,3 +78,18 @@ def test_accuracy_ztest(spark, tables):
                 assert _close(g["z"], z) and g["significant"] == (abs(z) > 1.96)
             else:
                 assert g["z"] is None and g["significant"] is False
+
+
+def test_exclude_neutral_drops_neutral_calls(spark, data_root):
+    from eodspark.operators import tracking
+    from eodspark.sources.exports import load_watchlist_exports
+    tables = os.path.join(data_root, "sf0.001")
+    files = spark.read.parquet(os.path.join(tables, "watchlist_files.parquet"))
+    bars = spark.read.parquet(os.path.join(tables, "equity_bars.parquet"))
+    preds = tracking.prediction_levels(load_watchlist_exports(files))
+    outs = tracking.prediction_outcomes(preds, bars)
+    kept = tracking.summary_rows(preds, outs, bars, exclude_neutral=True)
+    every = tracking.summary_rows(preds, outs, bars)
+    neutral = every.where("predicted_direction = 'NEUTRAL'").count()
+    assert kept.where("predicted_direction = 'NEUTRAL'").count() == 0
+    assert kept.count() == every.count() - neutral
