@@ -2,11 +2,12 @@
 
 Breadth is a per-date aggregate (partial aggregation before the shuffle, so a
 date's rows never meet in one task except for the exact median, which holds
-one value per instrument of that date). The regime serves each day's breadth
-values to the as-of dates whose trailing calendar window holds them and
-aggregates per as-of date. Group performance fans each bar out the same way
-(to the six as-of dates whose window contains it) and aggregates per (date,
-group), with partial aggregation before the shuffle.
+one value per instrument of that date). The date spine, breadth and regime
+inputs come from one per-date aggregation; the regime's trailing calendar
+window then runs over that per-date table (one row per trading day, bounded
+by the calendar rather than the data). Group performance fans each bar out to
+the six as-of dates whose trailing window contains it and aggregates per
+(date, group), with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -73,13 +74,44 @@ def median_change_approx(bars: DataFrame, accuracy: int = 100) -> DataFrame:
         F.percentile_approx("chg", 0.5, accuracy).alias("approx_median"))
 
 
-def daily_breadth_values(bars: DataFrame) -> DataFrame:
-    """Per date: advance ratio and mean change over rows with a previous close and volume."""
-    rows = bars.where((F.col("prev_close") > 0) & (F.col("no_of_shrs") > 0))
-    return rows.groupBy("trading_date").agg(
-        (_count_if(F.col("close_price") > F.col("prev_close")) / F.count(F.lit(1)))
-        .alias("day_advance_ratio"),
-        F.avg(change_pct()).alias("day_change_pct"))
+def daily_market_values(bars: DataFrame) -> DataFrame:
+    """One row per trading date of ``bars``, from a single aggregation of the bar table.
+
+    Breadth columns (``advance_ratio``, ``decline_ratio``, ``up_volume_ratio``,
+    ``avg_change_pct``) use rows with a previous close, volume and a positive
+    close; they are NULL on a date with no such row. The regime inputs
+    (``day_advance_ratio``, ``day_change_pct``) use rows with a previous close
+    and volume. Every measure is a conditional aggregate, so the date spine,
+    the breadth and the regime inputs come from one scan and one shuffle of
+    per-date partial aggregates.
+    """
+    close, prev, vol = F.col("close_price"), F.col("prev_close"), F.col("no_of_shrs")
+    eligible = (prev > 0) & (vol > 0)
+    counted = eligible & (close > 0)
+    up, down = close > prev, close < prev
+    chg = change_pct()
+    agg = bars.where(F.col("trading_date").isNotNull()).groupBy("trading_date").agg(
+        _count_if(counted).alias("_n"),
+        _count_if(counted & up).alias("_adv"),
+        _count_if(counted & down).alias("_dec"),
+        F.coalesce(F.sum(F.when(counted & up, vol)), F.lit(0)).alias("_up_vol"),
+        F.coalesce(F.sum(F.when(counted & down, vol)), F.lit(0)).alias("_down_vol"),
+        F.avg(F.when(counted, chg)).alias("avg_change_pct"),
+        _count_if(eligible).alias("_m"),
+        _count_if(eligible & up).alias("_m_adv"),
+        F.avg(F.when(eligible, chg)).alias("day_change_pct"))
+    has_breadth = F.col("_n") > 0
+    moved = F.col("_up_vol") + F.col("_down_vol")
+    return agg.select(
+        "trading_date",
+        F.when(has_breadth, F.col("_adv") / F.col("_n")).alias("advance_ratio"),
+        F.when(has_breadth, F.col("_dec") / F.col("_n")).alias("decline_ratio"),
+        F.when(has_breadth, F.when(moved == 0, F.lit(0.5))
+               .otherwise(F.col("_up_vol").cast("double") / moved.cast("double")))
+         .alias("up_volume_ratio"),
+        "avg_change_pct",
+        F.when(F.col("_m") > 0, F.col("_m_adv") / F.col("_m")).alias("day_advance_ratio"),
+        "day_change_pct")
 
 
 def regime_label(ratio: Column, change: Column) -> tuple[Column, Column]:
@@ -94,21 +126,27 @@ def regime_label(ratio: Column, change: Column) -> tuple[Column, Column]:
 
 
 def market_regime(bars: DataFrame, lookback_days: int = REGIME_DAYS) -> DataFrame:
-    """Trailing-window regime for every trading date (dates with no values are left out).
+    """Trailing-window regime for every trading date (dates with no values are left out)."""
+    return regime_from_daily(daily_market_values(bars), lookback_days)
+
 
-    Each day's breadth values are served to the as-of dates whose window holds
-    them (an equi-join with the date-level table) and aggregated per as-of date,
-    so no window runs in a single task.
+def regime_from_daily(daily: DataFrame, lookback_days: int = REGIME_DAYS) -> DataFrame:
+    """The regime from the per-date table of ``daily_market_values``.
+
+    The trailing window runs over that table, which has one row per trading
+    date (a few hundred rows a year whatever the number of instruments), so
+    it is computed in the same pipeline as the per-date aggregate instead of
+    scanning the bars again.
     """
-    served = serve_dates(daily_breadth_values(bars), "trading_date", lookback_days,
-                         distinct_dates(bars), "as_of")
+    w = Window.orderBy(F.unix_date("trading_date")).rangeBetween(-lookback_days, 0)
     r = F.col("day_advance_ratio")
-    rolled = served.groupBy(F.col("as_of").alias("trading_date")).agg(
-        F.count(r).cast("int").alias("days_analyzed"),
-        F.avg(r).alias("avg_advance_ratio"),
-        F.avg("day_change_pct").alias("avg_change_pct"),
-        F.count(F.when(r > 0.5, F.lit(1))).cast("int").alias("bull_days"),
-        F.count(F.when(r < 0.5, F.lit(1))).cast("int").alias("bear_days"),
+    rolled = daily.select(
+        "trading_date",
+        F.count(r).over(w).cast("int").alias("days_analyzed"),
+        F.avg(r).over(w).alias("avg_advance_ratio"),
+        F.avg("day_change_pct").over(w).alias("avg_change_pct"),
+        F.count(F.when(r > 0.5, F.lit(1))).over(w).cast("int").alias("bull_days"),
+        F.count(F.when(r < 0.5, F.lit(1))).over(w).cast("int").alias("bear_days"),
     ).where(F.col("days_analyzed") > 0)
     label, score = regime_label(F.col("avg_advance_ratio"), F.col("avg_change_pct"))
     return rolled.select(
@@ -119,9 +157,14 @@ def market_regime(bars: DataFrame, lookback_days: int = REGIME_DAYS) -> DataFram
 
 
 def sector_performance(bars: DataFrame, lookback_days: int = SECTOR_DAYS,
-                       min_codes: int = SECTOR_MIN_CODES) -> DataFrame:
-    """Per (trading date, series group) over the trailing calendar window."""
-    dates = distinct_dates(bars)
+                       min_codes: int = SECTOR_MIN_CODES,
+                       dates: DataFrame | None = None) -> DataFrame:
+    """Per (trading date, series group) over the trailing calendar window.
+
+    ``dates`` is the table of as-of dates (default: the distinct trading dates
+    of ``bars``).
+    """
+    dates = dates if dates is not None else distinct_dates(bars)
     rows = bars.where((F.col("prev_close") > 0) & (F.col("no_of_shrs") > 0)
                       & F.col("sc_group").isNotNull() & (F.col("sc_group") != "")) \
                .select("sc_group", "sc_code", "trading_date",
@@ -138,36 +181,49 @@ def sector_performance(bars: DataFrame, lookback_days: int = SECTOR_DAYS,
 
 
 def sector_leaders(sectors: DataFrame, n: int = 5) -> DataFrame:
-    """The n best (TOP) and n worst (BOTTOM) groups per date by mean return."""
+    """The n best (TOP) and n worst (BOTTOM) groups per date by mean return.
+
+    Both places are numbered on one evaluation of ``sectors`` (two windows over
+    the same per-date partitioning), and each kept group is emitted once per
+    side it belongs to.
+    """
     best = Window.partitionBy("trading_date").orderBy(F.desc("avg_return"), F.asc("sc_group"))
     worst = Window.partitionBy("trading_date").orderBy(F.asc("avg_return"), F.desc("sc_group"))
-    top = sectors.withColumn("position", F.row_number().over(best)) \
-                 .where(F.col("position") <= n).withColumn("side", F.lit("TOP"))
-    bottom = sectors.withColumn("position", F.row_number().over(worst)) \
-                    .where(F.col("position") <= n).withColumn("side", F.lit("BOTTOM"))
-    cols = ["trading_date", "side", F.col("position").cast("int").alias("position"),
-            "sc_group", "avg_return"]
-    return top.select(*cols).unionByName(bottom.select(*cols))
-
-
-def _ordered_groups(leaders: DataFrame, side: str, name: str) -> DataFrame:
-    return (leaders.where(F.col("side") == side)
-            .groupBy("trading_date")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("position", "sc_group"))),
-                             lambda s: s["sc_group"]).alias(name)))
+    ranked = sectors.select("trading_date", "sc_group", "avg_return",
+                            F.row_number().over(best).alias("_best"),
+                            F.row_number().over(worst).alias("_worst")) \
+                    .where((F.col("_best") <= n) | (F.col("_worst") <= n))
+    sides = F.filter(F.array(
+        F.struct(F.lit("TOP").alias("side"), F.col("_best").alias("position")),
+        F.struct(F.lit("BOTTOM").alias("side"), F.col("_worst").alias("position"))),
+        lambda x: x["position"] <= n)
+    return ranked.select("trading_date", "sc_group", "avg_return",
+                         F.explode(sides).alias("_s")).select(
+        "trading_date", F.col("_s.side").alias("side"),
+        F.col("_s.position").cast("int").alias("position"), "sc_group", "avg_return")
+
+
+def _side_groups(leaders: DataFrame) -> DataFrame:
+    """Per date: the TOP and BOTTOM groups as arrays in position order (one aggregation)."""
+    def side(name: str) -> Column:
+        picked = F.collect_list(F.when(F.col("side") == name,
+                                       F.struct("position", "sc_group")))
+        return F.transform(F.array_sort(picked), lambda x: x["sc_group"])
+    return leaders.groupBy("trading_date").agg(side("TOP").alias("top_sectors"),
+                                               side("BOTTOM").alias("bottom_sectors"))
 
 
 def market_context(bars: DataFrame) -> DataFrame:
-    """One row per trading date: breadth ratios, regime and sector leaders, with defaults."""
-    dates = distinct_dates(bars)
-    breadth = market_breadth(bars).select("trading_date", "advance_ratio", "decline_ratio",
-                                          "up_volume_ratio", "avg_change_pct")
-    regime = market_regime(bars).select("trading_date", "regime", "regime_score")
-    leaders = sector_leaders(sector_performance(bars))
-    ctx = (dates.join(breadth, "trading_date", "left")
-           .join(regime, "trading_date", "left")
-           .join(_ordered_groups(leaders, "TOP", "top_sectors"), "trading_date", "left")
-           .join(_ordered_groups(leaders, "BOTTOM", "bottom_sectors"), "trading_date", "left"))
+    """One row per trading date: breadth ratios, regime and sector leaders, with defaults.
+
+    The date spine, breadth and regime inputs come from one per-date
+    aggregation of the bars; the group leaders from the group performance.
+    """
+    daily = daily_market_values(bars)
+    regime = regime_from_daily(daily).select("trading_date", "regime", "regime_score")
+    leaders = sector_leaders(sector_performance(bars, dates=daily.select("trading_date")))
+    ctx = (daily.join(regime, "trading_date", "left")
+           .join(_side_groups(leaders), "trading_date", "left"))
     empty = F.array().cast("array<string>")
     return ctx.select(
         "trading_date", "advance_ratio", "decline_ratio", "up_volume_ratio", "avg_change_pct",
