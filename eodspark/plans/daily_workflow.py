@@ -87,9 +87,9 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
     added = run_equity_load(spark, inputs.equity_files, store.equity_bars,
                             f"{store.rejects}/equity")
     record("equity_load", added, "bars appended for absent keys")
-    run_fo_load(spark, inputs.fo_files, store.fo_contracts, store.fo_summary,
-                f"{store.rejects}/fo")
-    record("fo_load", spark.read.parquet(store.fo_summary).count(), "derivatives summary rows")
+    merged = run_fo_load(spark, inputs.fo_files, store.fo_contracts, store.fo_summary,
+                         f"{store.rejects}/fo")
+    record("fo_load", merged, "contract rows in the merged dates")
 
     bars = spark.read.parquet(store.equity_bars)
     as_of = bars.agg(F.max("trading_date")).head()[0]
