@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark.operators import movers, positions, tracking
-from eodspark.plans.reference_jobs import newest_trading_date
+from eodspark.plans.derivatives_jobs import newest_trading_date
 from eodspark.sources.exports import load_watchlist_exports
 from eodspark.tables import Tables
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from eodspark.plans import load_jobs, reference_jobs
+from eodspark.plans import load_jobs, derivatives_jobs
 from eodspark.tables import BAR_COLUMNS
 
 
@@ -59,7 +59,7 @@ def test_equity_legacy_refill_returns_only_absent_keys(spark, tables):
 def test_watchlist_exports_load_takes_preferred_file_and_first_line(spark, tables):
     rows = brute.export_rows(_files(tables, "watchlist_files"))
     got = {(r["as_of_date"], r["sc_code"]): r.asDict()
-           for r in reference_jobs.watchlist_exports_load_job(spark, tables).collect()}
+           for r in derivatives_jobs.watchlist_exports_load_job(spark, tables).collect()}
     assert set(got) == set(rows)
     for key, rec in rows.items():
         g = got[key]

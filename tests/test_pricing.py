@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from eodspark.functions.pricing import normal_cdf
-from eodspark.plans import reference_jobs
+from eodspark.plans import derivatives_jobs
 
 
 def _phi(x: float) -> float:
@@ -41,7 +41,7 @@ def test_normal_cdf_matches_erf(spark):
 
 
 def test_black_scholes_prices_match_closed_form(spark, small_dir):
-    rows = reference_jobs.black_scholes_prices_job(spark, small_dir).collect()
+    rows = derivatives_jobs.black_scholes_prices_job(spark, small_dir).collect()
     assert rows
     for r in rows:
         days = (r["expiry_date"] - r["trading_date"]).days - 1
@@ -59,8 +59,8 @@ def test_black_scholes_prices_match_closed_form(spark, small_dir):
 
 def test_option_chain_put_call_parity(spark, small_dir):
     spots = {(r["trading_date"], r["sc_code"]): r["spot"]
-             for r in reference_jobs.strike_ladder_job(spark, small_dir).collect()}
-    rows = reference_jobs.option_chain_job(spark, small_dir).collect()
+             for r in derivatives_jobs.strike_ladder_job(spark, small_dir).collect()}
+    rows = derivatives_jobs.option_chain_job(spark, small_dir).collect()
     assert rows
     checked = 0
     for r in rows:
@@ -85,7 +85,7 @@ def odd_dir(data_root):
 
 
 def test_black_scholes_prices_on_odd_rows_are_finite(spark, odd_dir):
-    for r in reference_jobs.black_scholes_prices_job(spark, odd_dir).collect():
+    for r in derivatives_jobs.black_scholes_prices_job(spark, odd_dir).collect():
         assert r["model_price"] is not None and math.isfinite(r["model_price"])
         assert r["model_price"] >= 0.05 or float(r["strike_price"]) <= 0
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from eodspark.plans import ml_jobs, reference_jobs, tracking_jobs
+from eodspark.plans import ml_jobs, derivatives_jobs, tracking_jobs
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -66,7 +66,7 @@ def test_directional_strikes(spark, tables):
             pct = 0.0 if label == "ATM" else abs(strike - close) / close * 100
             want[(date, code, label)] = (kind, strike, pct)
     got = {(r["as_of_date"], r["sc_code"], r["strike_type"]): r
-           for r in reference_jobs.directional_strikes_job(spark, tables).collect()}
+           for r in derivatives_jobs.directional_strikes_job(spark, tables).collect()}
     assert set(got) == set(want)
     for k, (kind, strike, pct) in want.items():
         g = got[k]
@@ -214,7 +214,7 @@ def test_option_recommendations(spark, tables):
         if m["variant"] == "chain":
             chain[m["sc_code"]] = min(chain.get(m["sc_code"], m["nse_symbol"]), m["nse_symbol"])
     got = {(r["as_of_date"], r["sc_code"]): r
-           for r in reference_jobs.option_recommendations_job(spark, tables).collect()}
+           for r in derivatives_jobs.option_recommendations_job(spark, tables).collect()}
     want_keys = set()
     for (date, code), rec in exports.items():
         close = brute.to_double(rec.get("close_price"))
@@ -249,7 +249,7 @@ def test_option_recommendations(spark, tables):
 def test_trade_setups(spark, tables):
     import datetime as dt
     exports = brute.export_rows(_rows(tables, "watchlist_files"))
-    strikes = reference_jobs.directional_strikes_job(spark, tables).collect()
+    strikes = derivatives_jobs.directional_strikes_job(spark, tables).collect()
     specs = _setup_specs(tables)
     want = {}
     for s in strikes:
@@ -278,7 +278,7 @@ def test_trade_setups(spark, tables):
             expiry, premium, premium * lot, _round2(1.5 * premium), _round2(0.5 * premium),
             conf, rule, lot)
     got = {(r["setup_date"], r["sc_code"], r["recommended_strike"], r["recommended_option_type"]): r
-           for r in reference_jobs.trade_setups_job(spark, tables).collect()}
+           for r in derivatives_jobs.trade_setups_job(spark, tables).collect()}
     assert set(got) == set(want)
     for key, (expiry, premium, risk, target, stop, conf, rule, lot) in want.items():
         g = got[key]
