@@ -65,25 +65,30 @@ def csv_fields(line: Column) -> Column:
 def file_lines(files: DataFrame, text: Column, keep: list[str],
                header_key: callable) -> DataFrame:
     """One row per non-empty data line: the kept file columns, ``line_no`` (the header
-    is line 1), ``fields`` (raw strings) and ``header`` (normalised header names)."""
+    is line 1), ``fields`` (raw strings) and ``header`` (normalised header names).
+
+    A file's lines are exploded in the task that read it, then spread over the
+    shuffle partitions by line number before they are split into fields, so
+    one very large file is parsed by many tasks rather than one. The split runs
+    inside a generator: a later filter on a field refers to the generator's
+    output and cannot be pushed below it, which would repeat the split for
+    every field it reads. The outer explode keeps the optimizer from inferring
+    a filter on the line array that would evaluate the file text twice.
+    """
     lines = F.split(text, "\r?\n")
     per_file = files.select(*keep, lines.alias("_lines"))
-    # Each line is split into fields inside the generator, so the split runs once
-    # per line: a filter on a field later in the plan refers to the generator's
-    # output and cannot be pushed below it (which would repeat the split for
-    # every field it reads). The outer form keeps the optimizer from inferring a
-    # filter on the array that would evaluate the file text twice.
     body = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
     per_file = per_file.select(
         *keep,
         F.transform(csv_fields(F.col("_lines")[0]), header_key).alias("header"),
-        F.transform(body, lambda line: F.struct(line.alias("line"),
-                                                csv_fields(line).alias("fields")))
-         .alias("_body"))
-    exploded = per_file.select(*keep, "header", F.posexplode_outer("_body").alias("_pos", "_l"))
-    return (exploded.where(F.length(F.regexp_replace("_l.line", "\r", "")) > 0)
-            .select(*keep, (F.col("_pos") + 2).cast("int").alias("line_no"), "header",
-                    F.col("_l.fields").alias("fields")))
+        body.alias("_body"))
+    exploded = per_file.select(*keep, "header", F.posexplode_outer("_body").alias("_pos", "_line"))
+    spread = exploded.where(F.length(F.regexp_replace("_line", "\r", "")) > 0) \
+                     .repartition("_pos")
+    split = spread.select(*keep, "header", "_pos",
+                          F.explode(F.array(csv_fields(F.col("_line")))).alias("fields"))
+    return split.select(*keep, (F.col("_pos") + 2).cast("int").alias("line_no"), "header",
+                        "fields")
 
 
 def field(name: str) -> Column:
