@@ -5,8 +5,9 @@ pass the liquidity filter (volume > 0, close >= 100; the filter runs before any
 windowing). The newest window bar is the *latest*; the ``h`` bars before it
 are the *earlier* bars. Ratios compare the latest bar with the earlier ones.
 
-Plan shape (one shuffle): the filtered bars are hash-partitioned by code once;
-a per-code window collects the up-to-15 preceding bars of each bar (a row frame,
+Plan shape: repeated rows of a (code, date) key are reduced first (partial
+aggregation before the shuffle), then the bars are hash-partitioned by code; a
+per-code window collects the up-to-15 preceding bars of each bar (a row frame,
 because a code has at most one bar per day) and the date of its next bar. Each
 bar then serves as *latest* for the as-of dates from its own date up to the day
 before its next bar (at most 16 days); those candidate dates are matched with
@@ -80,13 +81,17 @@ def bar_measures(df: DataFrame) -> DataFrame:
 
 
 def window_bars(bars: DataFrame, min_close: float = MIN_CLOSE) -> DataFrame:
-    """Bars that may enter a metrics window, one per (code, date)."""
+    """Bars that may enter a metrics window, one per (code, date).
+
+    Repeated rows of a key are reduced by an aggregation whose partial step runs
+    before the shuffle, so copies of one key never meet in a single task however
+    many there are.
+    """
     kept = (bars
             .where((F.col("no_of_shrs") > 0) & (F.col("close_price") >= min_close))
             .select("sc_code", "sc_name", "trading_date", "open_price", "high_price",
                     "low_price", "close_price", "prev_close", "no_of_shrs", "no_of_trades",
-                    "net_turnover")
-            .repartition("sc_code"))
+                    "net_turnover"))
     return one_row_per_key(kept, ["sc_code", "trading_date"])
 
 
