@@ -76,6 +76,9 @@ def load_watchlist_exports(files: DataFrame,
         *[blank_to_null(field(c)).alias(c) for c in TEXT_COLUMNS],
         *[blank_to_null(field(c)).try_cast("double").alias(c) for c in NUMBER_COLUMNS],
     ).where(F.col("sc_code").isNotNull())
-    w = Window.partitionBy("as_of_date", "sc_code").orderBy("line_no")
-    return typed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1) \
-                .drop("_r", "line_no")
+    # The first line of each (date, code): an aggregation whose partial step runs
+    # before the shuffle, so a code repeated on many lines never meets in one task.
+    keys = ["as_of_date", "sc_code"]
+    others = [c for c in typed.columns if c not in keys and c != "line_no"]
+    first = typed.groupBy(*keys).agg(F.min_by(F.struct(*others), "line_no").alias("_row"))
+    return first.select(*keys, "_row.*").select(*[c for c in typed.columns if c != "line_no"])
