@@ -73,5 +73,12 @@ def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: list[
     if not table_exists(spark, path):
         return _write(spark, rows, path, partition_by)
     old = spark.read.parquet(path)
-    fresh = rows.select(*old.columns).join(old.select(*key), key, "left_anti")
+    new = rows.select(*old.columns).alias("_new")
+    stored = old.select(*key).alias("_old")
+    # NULL key parts compare equal, as in the upsert's grouping.
+    same = None
+    for k in key:
+        cond = F.col(f"_new.{k}").eqNullSafe(F.col(f"_old.{k}"))
+        same = cond if same is None else same & cond
+    fresh = new.join(stored, same, "left_anti")
     return _write(spark, old.unionByName(fresh), path, partition_by)
