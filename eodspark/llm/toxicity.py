@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eodspark.session import shared_dir
+
 ORDER = 5
 #: The models are fitted on at most about this many labelled texts of each class.
 MAX_TEXTS = 10_000
@@ -190,13 +192,15 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = MAX
     stay small enough for every executor. A quarter of them only calibrates the probability.
     """
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = (docs.where(usable & F.col("text").isNotNull()).select("doc_id", "text").join(marked, "doc_id")
-            .withColumn("_draw", F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000))
-    sizes = dict(marked.join(docs.where(usable).select("doc_id"), "doc_id").groupBy("toxic").count().collect())
+    shared_dir(docs.sparkSession)
+    known = docs.where(usable).select("doc_id").join(marked, "doc_id").distinct().checkpoint()
+    sizes = dict(known.groupBy("toxic").count().collect())
     if not sizes.get(0) or not sizes.get(1):
         return None
     share = F.when(F.col("toxic") == 1, max_texts / sizes[1]).otherwise(max_texts / sizes[0])
-    rows = rows.where(F.col("_draw") < share)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000 < share)
+    # About 2 * max_texts ids at most, whatever the size of the corpus.
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     aside = F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(4)) == 0
     grams = (rows.where(~aside).select("text", "toxic")
              .mapInPandas(_gram_counts, "gram string, ordinary long, toxic long")
@@ -211,12 +215,12 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = MAX
             found = text_features(sent.value, name, frame["text"].tolist())
             yield pd.DataFrame(found, columns=["all", "top", "tops"]).assign(toxic=frame["toxic"].to_numpy())
 
-    known = (rows.where(aside).select("text", "toxic")
-             .mapInPandas(measure, "all double, top double, tops double, toxic int").toPandas())
-    if known["toxic"].nunique() < 2:  # too few labels to set some aside
-        known = (rows.select("text", "toxic")
-                 .mapInPandas(measure, "all double, top double, tops double, toxic int").toPandas())
-    models.slope = fit_slope(known[["all", "top", "tops"]].to_numpy(), known["toxic"].to_numpy())
+    held = (rows.where(aside).select("text", "toxic")
+            .mapInPandas(measure, "all double, top double, tops double, toxic int").toPandas())
+    if held["toxic"].nunique() < 2:  # too few labels to set some aside
+        held = (rows.select("text", "toxic")
+                .mapInPandas(measure, "all double, top double, tops double, toxic int").toPandas())
+    models.slope = fit_slope(held[["all", "top", "tops"]].to_numpy(), held["toxic"].to_numpy())
     return models
 
 
