@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,18 +108,25 @@ def train(counts: np.ndarray, steps: int = STEPS, seed: int = 7) -> np.ndarray:
 def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
     """The most frequent words of all documents, ties in alphabetical order."""
 
-    def count(frames):
+    def count(batches):
         seen: Counter = Counter()
-        for frame in frames:
-            for text in frame["text"]:
+
+        def parts():
+            words, sizes = list(seen), list(seen.values())
+            for i in range(0, len(words), 50_000):
+                yield pa.RecordBatch.from_pydict({"word": pa.array(words[i:i + 50_000], pa.string()),
+                                                  "n": pa.array(sizes[i:i + 50_000], pa.int64())})
+            seen.clear()
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
                 seen.update(text.split())
             if len(seen) > 500_000:
-                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}, columns=["word", "n"])
+                yield from parts()
+        yield from parts()
 
     counted = (docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"))
-               .mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+               .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
