@@ -51,8 +51,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _exchange(size: int, sizes: np.ndarray, where: np.ndarray, gaps: np.ndarray, source: int):
-    """Pieces (none, one or two of one bin) to take back for a piece of ``size``; None if nothing helps."""
+def _exchange(size: int, sizes: np.ndarray, where: np.ndarray, gaps: np.ndarray, source: int, pairs: bool):
+    """A bin for a piece of ``size`` and what comes back: nothing, one piece, or two if ``pairs``; else None."""
     free = np.flatnonzero(gaps >= size)
     free = free[free != source]
     if len(free):
@@ -62,6 +62,8 @@ def _exchange(size: int, sizes: np.ndarray, where: np.ndarray, gaps: np.ndarray,
     if fits.any():
         one = int(np.argmax(np.where(fits, gain, 0)))
         return int(where[one]), [one]
+    if not pairs:
+        return None
     order = np.argsort(where, kind="stable")
     for step in range(1, len(order)):
         a, b = order[:-step], order[step:]
@@ -76,8 +78,8 @@ def _exchange(size: int, sizes: np.ndarray, where: np.ndarray, gaps: np.ndarray,
     return None
 
 
-def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int, max_steps: int = 2_000) -> np.ndarray:
-    """Empty underfull bins by moves and exchanges; at most ``max_steps`` tries for each group."""
+def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: int = 200) -> np.ndarray:
+    """Empty underfull bins by moves and exchanges, until ``patience`` tries in a row have emptied none."""
     fill = np.bincount(bins, weights=lengths).astype(np.int64)
     fewest = math.ceil(int(lengths.sum()) / capacity)
     open_bins = np.flatnonzero(fill < capacity)
@@ -88,24 +90,28 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int, max_steps: int
     sizes, where = lengths[pieces], np.searchsorted(open_bins, bins[pieces])
     gaps, used = capacity - fill[open_bins], len(fill)
     stuck = np.zeros(len(open_bins), bool)
-    for _ in range(max_steps):
+    tries = 0
+    while used > fewest and tries < patience:
+        tries += 1
         live = np.flatnonzero(~stuck & (gaps < capacity))
-        if used <= fewest or not len(live):
+        if not len(live):
             break
         source = int(live[np.argmax(gaps[live])])
         # Only fuller bins take pieces, so the squared fill grows; an emptied bin stays empty.
         usable = np.where((gaps < capacity) & (gaps <= gaps[source]), gaps, -1)
         own = np.flatnonzero(where == source)
-        for piece in own[np.argsort(-sizes[own])].tolist():
-            found = _exchange(int(sizes[piece]), sizes, where, usable, source)
+        own = own[np.argsort(-sizes[own])].tolist()
+        for piece, pairs in [(piece, pairs) for pairs in (False, True) for piece in own]:
+            found = _exchange(int(sizes[piece]), sizes, where, usable, source, pairs)
             if found:
                 target, back = found
                 gain = int(sizes[piece] - sizes[back].sum())
                 where[piece], where[back] = target, source
                 gaps[target] -= gain
                 gaps[source] += gain
-                used -= int(gaps[source] == capacity)
                 stuck[:] = False
+                if gaps[source] == capacity:
+                    used, tries = used - 1, 0
                 break
         else:
             stuck[source] = True
