@@ -25,7 +25,7 @@ EDGE = CLASSES - 1
 FREQUENT = CLASSES - FORMS - 1
 HIDDEN = 32
 STEPS = 150
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHED_WORDS = 600_000
 
 
 def form(word: str) -> int:

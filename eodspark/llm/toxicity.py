@@ -30,7 +30,7 @@ STRONGEST = 3
 DISCOUNT = 0.75
 #: Letters' worth of the shared distribution in each class: evidence needs more counts than this.
 SHARED_WEIGHT = 20.0
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHED_WORDS = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 _START, _END = "\x02", "\x03"
 
