@@ -14,6 +14,8 @@ import re
 
 import numpy as np
 
+from eodspark.llm.worker_words import remembered
+
 MAX_CACHED_PIECES = 1_200_000
 #: A space inside a run of white space does not start a word.
 _INNER_SPACE = re.compile(r"\s \s|\s \Z")
@@ -33,7 +35,7 @@ class TextEncoder:
         split = rules["pre_tokenizer"] or {}
         self._by_piece = (rules["normalizer"] is None and split.get("type") == "ByteLevel"
                           and not split.get("add_prefix_space") and split.get("use_regex", True))
-        self._pieces: dict[str, bytes] = {}
+        self._name = f"ids of {tokenizer_path}"
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -43,9 +45,7 @@ class TextEncoder:
         """The ids of every text; an empty text has none."""
         if not self._by_piece:
             return self._encode(texts)
-        if len(self._pieces) > MAX_CACHED_PIECES:
-            self._pieces.clear()
-        known, out = self._pieces, []
+        known, out = remembered(self._name, MAX_CACHED_PIECES), []
         for text in texts:
             if _INNER_SPACE.search(text):
                 out.append(self._encode([text])[0])

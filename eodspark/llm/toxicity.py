@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eodspark.llm.worker_words import remembered
 from eodspark.session import shared_dir
 
 ORDER = 5
@@ -130,23 +131,17 @@ def fit_letters(grams: list[str], counts: np.ndarray) -> LetterModels:
     return LetterModels(shared, by_class, letters, 0.5 / size)
 
 
-_evidence: dict[str, float] = {}
-_evidence_of: list[str] = []
-
-
 def text_features(models: LetterModels, name: str, texts: list[str]) -> np.ndarray:
     """Mean evidence of all words, of the strongest one and of the three strongest; zeros without words."""
-    if _evidence_of != [name] or len(_evidence) > MAX_CACHED_WORDS:
-        _evidence.clear()
-        _evidence_of[:] = [name]
+    evidence = remembered(name, MAX_CACHED_WORDS)
     split = [words_of(text) for text in texts]
-    new = list(set().union(*split).difference(_evidence))
+    new = list(set().union(*split).difference(evidence))
     for i in range(0, len(new), 20_000):
-        _evidence.update(zip(new[i:i + 20_000], models.evidence(new[i:i + 20_000]).tolist()))
+        evidence.update(zip(new[i:i + 20_000], models.evidence(new[i:i + 20_000]).tolist()))
     out = np.zeros((len(texts), 3))
     for i, words in enumerate(split):
         if words:
-            found = np.fromiter(map(_evidence.__getitem__, words), np.float64, len(words))
+            found = np.fromiter(map(evidence.__getitem__, words), np.float64, len(words))
             top = np.sort(np.partition(np.append(found, [0.0] * STRONGEST), -STRONGEST)[-STRONGEST:])
             out[i] = found.mean(), top[-1], top.mean()
     return out
