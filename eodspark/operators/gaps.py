@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,8 @@ def pending_load_dates(spark: SparkSession, bars: DataFrame, start, end, as_of,
         .where(is_weekday(F.col("load_date"))
                & (F.col("load_date") <= F.lit(str(as_of)).cast("date")))
     if recent_only:
-        w = Window.orderBy(F.desc("load_date"))
-        days = days.withColumn("_r", F.row_number().over(w)) \
-                   .where(F.col("_r") <= recent_weekdays).drop("_r")
+        first = np.busday_offset(str(as_of), 1 - recent_weekdays, roll="backward")
+        days = days.where(F.col("load_date") >= F.lit(str(first)).cast("date"))
     loaded = bars.select(F.col("trading_date").alias("load_date")).distinct()
     return days.join(loaded, "load_date", "left_anti")
 

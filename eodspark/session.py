@@ -29,11 +29,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "eodspark",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Without ``shuffle_partitions`` the cluster's own setting stays.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
@@ -45,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
     Taken from ``spark.checkpoint.dir`` as configured for the cluster. When the
-    setting is absent (a developer session), the session's warehouse folder is
+    setting is absent in a local session, the session's warehouse folder is
     used instead, and the checkpoint directory is registered with the context
     so that ``DataFrame.checkpoint()`` works.
     """
@@ -53,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_eodspark_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

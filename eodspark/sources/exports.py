@@ -68,7 +68,7 @@ def load_watchlist_exports(files: DataFrame,
     """
     chosen = preferred_files(files, preference)
     picked = files.join(chosen, "path")
-    lines = file_lines(picked, F.decode(F.col("content"), "UTF-8"),
+    lines = file_lines(picked, F.make_valid_utf8(F.col("content").cast("string")),
                        ["path", "as_of_date", "source"], normalise_header)
     typed = lines.select(
         "as_of_date", "source", "line_no",

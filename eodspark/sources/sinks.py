@@ -10,6 +10,7 @@ a rerun or a retry after a lost executor adds nothing twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +18,29 @@ from eodspark.session import shared_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """False only if there is nothing at ``path``; a table that can't be read is an error."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def _one_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each key: the last by the natural order of the other columns."""
+    others = [c for c in rows.columns if c not in key]
+    return (rows.groupBy(*key).agg(F.max(F.struct(*others)).alias("_last"))
+            .select(*key, "_last.*").select(*rows.columns))
 
 
 def _write(spark: SparkSession, merged: DataFrame, path: str,
            partition_by: list[str] | None) -> DataFrame:
     shared_dir(spark)
     frozen = merged.checkpoint(eager=True)
-    writer = frozen.write.mode("overwrite")
+    # The whole table is replaced, also the partitions that have no new rows.
+    writer = frozen.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -49,6 +61,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
     per key; when it holds several, the last one by the columns' natural order
     wins. Returns the new table (checkpointed).
     """
+    rows = _one_per_key(rows, key)
     if not table_exists(spark, path):
         return _write(spark, rows, path, partition_by)
     old = spark.read.parquet(path)
@@ -70,6 +83,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
 def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
                      partition_by: list[str] | None = None) -> DataFrame:
     """Append rows whose key is not yet stored; stored rows never change."""
+    rows = _one_per_key(rows, key)
     if not table_exists(spark, path):
         return _write(spark, rows, path, partition_by)
     old = spark.read.parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from eodspark.sources.sinks import insert_if_absent, replace_table, upsert
 
 SCHEMA = "d string, k string, price int, note string"
@@ -56,3 +58,27 @@ def test_replace_table_may_read_the_table_it_replaces(spark, tmp_path):
     doubled = spark.read.parquet(path).selectExpr("d", "k", "price * 2 AS price", "note")
     replace_table(spark, path, doubled)
     assert _rows(spark, path) == [("x", "A", 2, "a")]
+
+
+def test_rows_that_share_a_key_in_one_batch_are_stored_once(spark, tmp_path):
+    twice = spark.createDataFrame([("x", "A", 1, "a"), ("x", "A", 2, "b")], SCHEMA)
+    for write, name in ((insert_if_absent, "i"), (upsert, "u")):
+        path = str(tmp_path / name)
+        write(spark, path, twice, ["d", "k"])
+        assert _rows(spark, path) == [("x", "A", 2, "b")]
+
+
+def test_a_damaged_table_is_an_error_and_stays(spark, tmp_path):
+    # The broken file is made up for the test.
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        upsert(spark, str(tmp_path / "t"), spark.createDataFrame([("x", "A", 1, "a")], SCHEMA), ["d", "k"])
+    assert (tmp_path / "t" / "part-0.parquet").read_bytes() == b"not a table"
+
+
+def test_a_partitioned_replace_leaves_no_old_partition(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for day in ("x", "y"):
+        replace_table(spark, path, spark.createDataFrame([(day, "A", 1, "a")], SCHEMA), ["d"])
+    assert [r.d for r in spark.read.parquet(path).collect()] == ["y"]
