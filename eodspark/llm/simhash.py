@@ -93,19 +93,21 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, bucket_members: int
         buckets = (rows.groupBy("mask", "key")
                    .agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
                    .where("n > 1").checkpoint())
+        # 2^8 values at most share a mask of 56 bits, so such a bucket is final.
+        small = (F.col("n") <= bucket_members) | (F.bit_count("mask") >= BITS - 8)
         busy = rows.join(buckets.where("n > 2").select("mask", "key", "n"), ["mask", "key"])
         new = (buckets.where("n = 2").where(_near("a", "b", radius)).select("a", "b")
-               .unionByName(busy.where(F.col("n") <= bucket_members).groupBy("mask", "key")
+               .unionByName(busy.where(small).groupBy("mask", "key")
                             .agg(F.collect_list("fp").alias("members")).select("members")
                             .mapInPandas(_bucket_links(radius), "a long, b long")))
         links = new if links is None else links.unionByName(new)
-        masks = [row.mask for row in buckets.where(F.col("n") > bucket_members).select("mask").distinct().collect()]
+        masks = [row.mask for row in buckets.where(~small).select("mask").distinct().collect()]
         if not masks:
             return links.distinct()
-        # At most (2^(radius+1) - 1)^3 masks: after three rounds a bucket has at most 2^8 values.
+        # At most (2^(radius+1) - 1)^3 masks, whatever the input.
         finer = spark.createDataFrame([(m, [_signed(x) for x in covering_masks(radius, m % (1 << BITS))]) for m in masks],
                                       "mask long, finer array<long>")
-        rows = (busy.where(F.col("n") > bucket_members).select("mask", "fp").join(F.broadcast(finer), "mask")
+        rows = (busy.where(~small).select("mask", "fp").join(F.broadcast(finer), "mask")
                 .select("fp", F.explode("finer").alias("mask")).distinct())
 
 
