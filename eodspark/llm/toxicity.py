@@ -133,17 +133,18 @@ def fit_letters(grams: list[str], counts: np.ndarray) -> LetterModels:
 
 def text_features(models: LetterModels, name: str, texts: list[str]) -> np.ndarray:
     """Mean evidence of all words, of the strongest one and of the three strongest; zeros without words."""
-    evidence = remembered(name, MAX_CACHED_WORDS)
-    split = [words_of(text) for text in texts]
-    new = list(set().union(*split).difference(evidence))
-    for i in range(0, len(new), 20_000):
-        evidence.update(zip(new[i:i + 20_000], models.evidence(new[i:i + 20_000]).tolist()))
     out = np.zeros((len(texts), 3))
-    for i, words in enumerate(split):
-        if words:
-            found = np.fromiter(map(evidence.__getitem__, words), np.float64, len(words))
-            top = np.sort(np.partition(np.append(found, [0.0] * STRONGEST), -STRONGEST)[-STRONGEST:])
-            out[i] = found.mean(), top[-1], top.mean()
+    for first in range(0, len(texts), 100):  # the words of a few texts at a time take little memory
+        evidence = remembered(name, MAX_CACHED_WORDS)
+        split = [words_of(text) for text in texts[first:first + 100]]
+        new = list(set().union(*split).difference(evidence))
+        for i in range(0, len(new), 4_000):
+            evidence.update(zip(new[i:i + 4_000], models.evidence(new[i:i + 4_000]).tolist()))
+        for i, words in enumerate(split, first):
+            if words:
+                found = np.fromiter(map(evidence.__getitem__, words), np.float64, len(words))
+                top = np.sort(np.partition(np.append(found, [0.0] * STRONGEST), -STRONGEST)[-STRONGEST:])
+                out[i] = found.mean(), top[-1], top.mean()
     return out
 
 
