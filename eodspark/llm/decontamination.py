@@ -30,8 +30,11 @@ def _runs(words: Column, span: int, short: list[int]) -> Column:
     grams = windows(words, GRAM, lambda i: F.xxhash64(F.slice(words, i, GRAM)))
     long_runs = let(grams, lambda g: windows(
         g, span - GRAM + 1, lambda i: run(i, span, F.array_min(F.slice(g, i, span - GRAM + 1)))))
-    whole = [windows(words, n, lambda i, n=n: run(i, n, F.xxhash64(F.lit(n), F.slice(words, i, n)))) for n in short]
-    return F.concat(long_runs, *whole)
+
+    def whole(n: int) -> Column:
+        return windows(words, n, lambda i: run(i, n, F.xxhash64(F.lit(n), F.slice(words, i, n))))
+
+    return F.concat(long_runs, *map(whole, short))
 
 
 def _text_of(words: Column, run: Column) -> Column:

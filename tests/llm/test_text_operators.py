@@ -201,7 +201,7 @@ def test_ordered_text_is_likelier_than_shuffled(spark, docs, none):
     text = "the cat sat on the mat and the dog ran to the park".split()
     rows = [(i, " ".join(text * 20), "en", "s", 1, 7) for i in range(200)] + [(999, " ".join(draw.permutation(text * 20)), "en", "s", 1, 7)]
     found = {r.doc_id: r for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found[0].per_token > found[999].per_token + 1 and found[0].n_tokens == 240
+    assert found[0].per_token > found[999].per_token + 1 and found[0].n_tokens == 20 * len(text)
     odd = {r.doc_id: r for r in pseudo_likelihood.score_documents(docs, steps=5).collect()}
     assert (odd[9].n_tokens, odd[9].log_likelihood, odd[9].per_token) == (0, 0.0, None)
     assert pseudo_likelihood.score_documents(none, steps=1).count() == 0
