@@ -7,7 +7,7 @@ measured size is below the broadcast threshold; nothing assumes they are small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodspark.functions.calendar import distinct_dates, last_thursday, nearest_monthly_expiry, \
@@ -21,6 +21,13 @@ DEFAULT_TICK = 0.05
 DEFAULT_INTERVAL = 50.0
 LADDER_STEPS = 5
 CHAIN_SIGMA = 0.25
+#: Columns of the trading sheet and the header that each has in its file.
+TRADING_SHEET = {"nse_symbol": "Symbol", "direction": "Direction", "spot_price": "Spot",
+                 "recommended_option_type": "Option", "recommended_strike": "Strike",
+                 "strike_type": "Type", "expiry_date": "Expiry", "lot_size": "Lot",
+                 "estimated_premium": "Premium (Est)", "max_risk": "Max Risk",
+                 "target_premium": "Target", "stop_loss_premium": "Stop Loss",
+                 "risk_reward_ratio": "R:R", "confidence_score": "Confidence"}
 
 
 def mapped_symbols(symbol_map: DataFrame, variant: str) -> DataFrame:
@@ -132,7 +139,7 @@ def underlying_spots(bars: DataFrame, symbol_map: DataFrame, contract_specs: Dat
     codes = fno_codes(symbol_map, contract_specs, "chain").select("sc_code", "nse_symbol")
     px = (bars.where(F.col("close_price") > 0)
           .select("sc_code", "trading_date", F.col("close_price").cast("double").alias("spot")))
-    px = one_row_per_key(px, ["sc_code", "trading_date"])
+    px = one_row_per_key(px.join(codes, "sc_code", "left_semi"), ["sc_code", "trading_date"])
     return px.join(codes, "sc_code")
 
 
@@ -280,6 +287,14 @@ def trade_setups(exports: DataFrame, symbol_map: DataFrame, contract_specs: Data
         entry_rule(F.col("confidence_score")).alias("entry_strategy"))
 
 
+def trading_sheets(setups: DataFrame) -> DataFrame:
+    """One sheet for each setup date: its setups with their 1-based ``position``, best confidence first."""
+    best_first = Window.partitionBy("setup_date").orderBy(
+        F.desc("confidence_score"), F.desc("risk_reward_ratio"), "sc_code", "strike_type")
+    return setups.withColumn("position", F.row_number().over(best_first)) \
+                 .select("setup_date", "position", *TRADING_SHEET)
+
+
 def option_recommendations(exports: DataFrame, symbol_map: DataFrame,
                            contract_specs: DataFrame) -> DataFrame:
     """One ATM call, put or straddle per exported row; non-F&O rows kept without options."""

@@ -121,13 +121,12 @@ def outcome_flags(df: DataFrame) -> DataFrame:
 
 
 def _bar_fields(bars: DataFrame) -> DataFrame:
-    fields = bars.select("sc_code", F.col("trading_date").alias("evaluation_date"),
+    return bars.select("sc_code", F.col("trading_date").alias("evaluation_date"),
                          F.col("open_price").alias("actual_open"),
                          F.col("high_price").alias("actual_high"),
                          F.col("low_price").alias("actual_low"),
                          F.col("close_price").alias("actual_close"),
                          F.col("no_of_shrs").alias("actual_volume"))
-    return one_row_per_key(fields, ["sc_code", "evaluation_date"])
 
 
 OUTCOME_COLUMNS = ["prediction_date", "sc_code", "days_after", "evaluation_date", "actual_open",
@@ -142,7 +141,9 @@ def prediction_outcomes(predictions: DataFrame, bars: DataFrame,
     p = predictions.where(is_weekday(F.col("prediction_date"))) \
         .withColumn("days_after", F.explode(F.array(*[F.lit(h) for h in horizons]))) \
         .withColumn("evaluation_date", F.date_add("prediction_date", F.col("days_after")))
-    joined = p.join(_bar_fields(bars), ["sc_code", "evaluation_date"])
+    # Few bars are asked for, so copies of a bar are removed after the join.
+    joined = one_row_per_key(p.join(_bar_fields(bars), ["sc_code", "evaluation_date"]),
+                             ["prediction_date", "sc_code", "days_after"])
     return outcome_flags(joined).withColumn("days_after", F.col("days_after").cast("int"))
 
 
@@ -157,7 +158,8 @@ def prediction_outcomes_trading_days(predictions: DataFrame, bars: DataFrame,
     code, no range join.
     """
     codes = predictions.select("sc_code").distinct()
-    b = _bar_fields(bars).join(codes, "sc_code", "left_semi")
+    b = one_row_per_key(_bar_fields(bars).join(codes, "sc_code", "left_semi"),
+                        ["sc_code", "evaluation_date"])
     wk = Window.partitionBy("sc_code").orderBy("evaluation_date")
     numbered = b.withColumn("bar_no", F.row_number().over(wk))
     keys = ["prediction_date", "sc_code"]

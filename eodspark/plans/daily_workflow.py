@@ -26,7 +26,7 @@ from eodspark.operators import gaps, market, metrics, movers, options, positions
 from eodspark.operators.options import fno_codes
 from eodspark.operators.watchlist import bars_for_date, daily_summary
 from eodspark.plans.load_jobs import run_equity_load, run_fo_load
-from eodspark.plans.tracking_jobs import paper_trading_step, tracking_report
+from eodspark.plans.tracking_jobs import paper_trading_step, store_report, tracking_report
 from eodspark.plans.watchlist_jobs import daily_watchlist
 from eodspark.sources import bars as bar_files
 from eodspark.sources.exports import NUMBER_COLUMNS, TEXT_COLUMNS, load_watchlist_exports
@@ -123,7 +123,7 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
                 rows, detail = fn()
                 record(name, rows, detail)
             except Exception as exc:
-                log.append((name, "FAILED", 0, str(exc).splitlines()[0][:300]))
+                log.append((name, "FAILED", 0, str(exc)))
 
         def options_stage():
             recs = options.option_recommendations(today, inputs.symbol_map, inputs.contract_specs)
@@ -132,7 +132,9 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
             upsert(spark, store.trading_setups, setups,
                    ["setup_date", "sc_code", "recommended_strike", "recommended_option_type"],
                    ["confidence_score", "estimated_premium"])
-            _write_csv(trading_sheet(setups), f"{store.exports}/trading_sheet_{day}")
+            sheet = options.trading_sheets(setups).orderBy("position")
+            _write_csv(sheet.select(*[F.col(c).alias(n) for c, n in options.TRADING_SHEET.items()]),
+                       f"{store.exports}/options_trading_sheet_{day}")
             return setups.count(), "recommendations, setups and trading sheet"
 
         def tracking_stage():
@@ -143,8 +145,10 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
                 .where(F.col("evaluation_date") <= as_of_col).select(*tracking.OUTCOME_COLUMNS)
             upsert(spark, store.prediction_results, due,
                    ["prediction_date", "sc_code", "days_after"])
-            report = tracking_report(preds, bars, as_of_col)
-            upsert(spark, store.accuracy_summary, report, ["summary_date"])
+            report = tracking_report(
+                tracking.summary_rows(preds, tracking.prediction_outcomes(preds, bars), bars)
+                .where(F.col("summary_date") == as_of_col))
+            store_report(spark, store.accuracy_summary, report)
             # A mover's volume surge compares with the previous calendar day only.
             two_days = bars.where(F.col("trading_date").between(F.date_sub(as_of_col, 1),
                                                                 as_of_col))
@@ -189,17 +193,3 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
 
 PREDICTION_UPDATES = ["predicted_direction", "entry_price", "target_price", "stop_loss",
                       "combined_score", "options_score"]
-
-TRADING_SHEET = {"setup_date": "Date", "sc_code": "Code", "nse_symbol": "Symbol",
-                 "direction": "Direction", "recommended_option_type": "Type",
-                 "recommended_strike": "Strike", "expiry_date": "Expiry",
-                 "estimated_premium": "Premium", "lot_size": "Lot",
-                 "max_risk": "Max Risk", "target_premium": "Target",
-                 "stop_loss_premium": "Stop Loss", "confidence_score": "Confidence",
-                 "entry_strategy": "Entry"}
-
-
-def trading_sheet(setups: DataFrame) -> DataFrame:
-    """The fourteen-column sheet of setups for traders, best confidence first."""
-    return setups.orderBy(F.desc("confidence_score"), "sc_code", "recommended_strike") \
-                 .select(*[F.col(c).alias(n) for c, n in TRADING_SHEET.items()])

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark.operators import derivatives, gaps, options
+from eodspark.session import new_run_dir
+from eodspark.sources.csv_files import write_named_csv
 from eodspark.sources.exports import BASE_FIRST, load_watchlist_exports
 from eodspark.tables import Tables
 
@@ -126,6 +128,16 @@ def trade_setups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return options.trade_setups(ex, t.symbol_map, t.contract_specs)
 
 
+def trading_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one CSV trading sheet for each setup date and return the lines of all sheets."""
+    sheets = options.trading_sheets(trade_setups_job(spark, tables_dir))
+    name = F.date_format("setup_date", "'options_trading_sheet_'yyyyMMdd'.csv'")
+    write_named_csv(sheets.select(name.alias("file_name"), "position",
+                                  *[F.col(c).alias(n) for c, n in options.TRADING_SHEET.items()]),
+                    new_run_dir(spark, "trading-sheets"))
+    return sheets
+
+
 def option_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ATM call, put or straddle per exported row (base export preferred)."""
     t = Tables(spark, tables_dir)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import movers, positions, tracking
 from eodspark.plans.derivatives_jobs import newest_trading_date
+from eodspark.session import new_run_dir
 from eodspark.sources.exports import load_watchlist_exports
+from eodspark.sources.sinks import upsert
 from eodspark.tables import Tables
 
 
@@ -89,24 +91,40 @@ def recent_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.recent_calls(preds, outs, newest_trading_date(t.equity_bars))
 
 
-def tracking_report(predictions: DataFrame, bars: DataFrame, as_of) -> DataFrame:
-    """The daily tracking report row for ``as_of``: accuracy, score buckets, best strategy."""
-    outs = tracking.prediction_outcomes(predictions, bars)
-    rows = tracking.summary_rows(predictions, outs, bars).where(F.col("summary_date") == as_of)
-    summary = tracking.accuracy_summary(rows)
-    return (summary.join(tracking.accuracy_by_score(rows), "summary_date")
-            .join(tracking.best_strategy(rows), "summary_date")
-            .select("summary_date", "total_predictions", "total_evaluated",
-                    "direction_accuracy_1d", "direction_accuracy_3d", "direction_accuracy_5d",
-                    "targets_hit_pct", "stops_hit_pct", "high_score_accuracy",
-                    "medium_score_accuracy", "low_score_accuracy", "best_strategy",
-                    "best_strategy_accuracy"))
+REPORT_COLUMNS = [*SUMMARY_COLUMNS, "high_score_accuracy", "medium_score_accuracy",
+                  "low_score_accuracy", "best_strategy", "best_strategy_accuracy"]
+COUNTS = ["period_days", "direction_correct_1d", "direction_correct_3d", "direction_correct_5d"]
+
+
+def tracking_report(rows: DataFrame) -> DataFrame:
+    """Accuracy, score buckets and best strategy of each summary date in ``tracking.summary_rows``."""
+    return (tracking.accuracy_summary(rows).join(tracking.accuracy_by_score(rows), "summary_date")
+            .join(tracking.best_strategy(rows), "summary_date").select(*REPORT_COLUMNS))
+
+
+def store_report(spark: SparkSession, path: str, report: DataFrame) -> DataFrame:
+    """Keep one row for each summary date at ``path``, with percentages of two decimals; returns the store."""
+    stored = [F.round(c, 2).cast("decimal(5,2)").alias(c) if c.endswith(("_pct", "_accuracy"))
+              or c.startswith("direction_accuracy") else F.col(c) for c in REPORT_COLUMNS]
+    return upsert(spark, path, report.select(*stored), ["summary_date"])
+
+
+def latest_summary(store: DataFrame) -> DataFrame:
+    """The newest row of the stored reports; none when nothing is stored."""
+    return store.orderBy(F.desc("summary_date")).limit(1)
+
+
+def latest_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the report of every summary date and return the newest one."""
+    report = tracking_report(_summary_rows(Tables(spark, tables_dir)))
+    return latest_summary(store_report(spark, new_run_dir(spark, "accuracy-summary"), report))
 
 
 def prediction_tracking_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest trading date's tracking report row."""
     t = Tables(spark, tables_dir)
-    return tracking_report(_predictions(t), t.equity_bars, newest_trading_date(t.equity_bars))
+    rows = _summary_rows(t).where(F.col("summary_date") == newest_trading_date(t.equity_bars))
+    return tracking_report(rows).drop(*COUNTS)
 
 
 def big_movers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
