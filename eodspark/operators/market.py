@@ -233,9 +233,9 @@ def market_context(bars: DataFrame) -> DataFrame:
         F.coalesce("bottom_sectors", empty).alias("bottom_sectors"))
 
 
-def gate_tenths(direction: Column, regime: Column, advance: Column, decline: Column,
-                up_volume: Column) -> Column:
-    """Trade confidence in tenths (5 = 0.5) for a signal under the day's context.
+def gate_changes(direction: Column, regime: Column, advance: Column, decline: Column,
+                 up_volume: Column) -> dict[str, Column]:
+    """What the day's context adds to a signal's trade confidence of 0.5, in tenths.
 
     Missing breadth ratios count as 0.5; a missing regime counts as UNKNOWN.
     Integer tenths keep the take/skip threshold exact.
@@ -244,18 +244,18 @@ def gate_tenths(direction: Column, regime: Column, advance: Column, decline: Col
     dec = F.coalesce(decline, F.lit(0.5))
     upv = F.coalesce(up_volume, F.lit(0.5))
     reg = F.coalesce(regime, F.lit("UNKNOWN"))
-    bull = (F.lit(5)
-            + F.when(reg.isin("BULLISH", "STRONG_BULLISH"), 3).when(reg == "NEUTRAL", 1)
-               .otherwise(-3)
-            + F.when(adv > 0.60, 2).when(adv < 0.45, -2).otherwise(0)
-            + F.when(upv > 0.60, 1).otherwise(0))
-    bear = (F.lit(5)
-            + F.when(reg.isin("BEARISH", "STRONG_BEARISH"), 3).when(reg == "NEUTRAL", 2)
-               .when(reg == "BULLISH", 0).otherwise(-2)
-            + F.when(dec > 0.55, 2).otherwise(0)
-            + F.when(upv < 0.40, 1).otherwise(0))
-    return F.when(direction == "BULLISH", bull).when(direction == "BEARISH", bear) \
-            .otherwise(F.lit(5))
+    bull = {
+        "REGIME": F.when(reg.isin("BULLISH", "STRONG_BULLISH"), 3).when(reg == "NEUTRAL", 1)
+                   .otherwise(-3),
+        "BREADTH": F.when(adv > 0.60, 2).when(adv < 0.45, -2).otherwise(0),
+        "VOLUME": F.when(upv > 0.60, 1).otherwise(0)}
+    bear = {
+        "REGIME": F.when(reg.isin("BEARISH", "STRONG_BEARISH"), 3).when(reg == "NEUTRAL", 2)
+                   .when(reg == "BULLISH", 0).otherwise(-2),
+        "BREADTH": F.when(dec > 0.55, 2).otherwise(0),
+        "VOLUME": F.when(upv < 0.40, 1).otherwise(0)}
+    return {name: F.when(direction == "BULLISH", bull[name]).when(direction == "BEARISH", bear[name])
+                   .otherwise(0) for name in bull}
 
 
 def take_trade(direction: Column, tenths: Column) -> Column:
@@ -263,18 +263,39 @@ def take_trade(direction: Column, tenths: Column) -> Column:
             .when(direction == "BEARISH", tenths >= 5).otherwise(F.lit(True))
 
 
-def market_gate(signals: DataFrame, context: DataFrame, date_col: str = "as_of_date") -> DataFrame:
-    """Attach the day's context to each signal, score confidence and drop skipped signals.
+def gate_decisions(signals: DataFrame, context: DataFrame, date_col: str = "as_of_date") -> DataFrame:
+    """Each signal with ``should_trade``, ``market_confidence`` and the ``market_reasons`` for it.
 
-    The context has one row per trading date (bounded by the calendar), so the
-    join is a broadcast hash join.
+    A reason is a part of the context and what it adds, such as ``BREADTH -0.2``. The regime is
+    always listed for bullish and bearish signals, the other parts only when they add something.
+    The context has one row per trading date (bounded by the calendar), so the join is a
+    broadcast hash join.
     """
     ctx = context.select(F.col("trading_date").alias(date_col), "regime", "advance_ratio",
                          "decline_ratio", "up_volume_ratio")
     joined = signals.join(F.broadcast(ctx), date_col, "left")
-    tenths = gate_tenths(F.col("direction"), F.col("regime"), F.col("advance_ratio"),
-                         F.col("decline_ratio"), F.col("up_volume_ratio"))
-    gated = joined.withColumn("_tenths", tenths)
-    return (gated.where(take_trade(F.col("direction"), F.col("_tenths")))
-            .withColumn("market_confidence", F.col("_tenths") / 10.0)
-            .drop("_tenths", "regime", "advance_ratio", "decline_ratio", "up_volume_ratio"))
+    direction = F.col("direction")
+    changes = gate_changes(direction, F.col("regime"), F.col("advance_ratio"),
+                           F.col("decline_ratio"), F.col("up_volume_ratio"))
+    staged = joined.withColumns({f"_{name}": change for name, change in changes.items()})
+    tenths = F.lit(5)
+    for name in changes:
+        tenths = tenths + F.col(f"_{name}")
+    directed = direction.isin("BULLISH", "BEARISH")
+
+    def reason(name: str) -> Column:
+        change = F.col(f"_{name}")
+        listed = directed if name == "REGIME" else change != 0
+        return F.when(listed, F.concat(F.lit(f"{name} "), F.when(change < 0, "-").otherwise("+"),
+                                       F.lit("0."), F.abs(change).cast("string")))
+
+    return (staged.withColumns({
+        "should_trade": take_trade(direction, tenths), "market_confidence": tenths / 10.0,
+        "market_reasons": F.array_compact(F.array(*map(reason, changes)))})
+        .drop(*(f"_{name}" for name in changes), "regime", "advance_ratio", "decline_ratio",
+              "up_volume_ratio"))
+
+
+def market_gate(signals: DataFrame, context: DataFrame, date_col: str = "as_of_date") -> DataFrame:
+    """The signals that the day's context lets pass, with its decision."""
+    return gate_decisions(signals, context, date_col).where("should_trade")

@@ -14,7 +14,8 @@ from eodspark.functions.calendar import distinct_dates, last_thursday, nearest_m
     nth_thursday_after
 from eodspark.functions.keys import one_row_per_key
 from eodspark.functions.pricing import atm_strike, bs_years_to_expiry, heuristic_premium, \
-    ladder_interval, with_black_scholes
+    implied_volatility, ladder_interval, with_black_scholes
+from eodspark.sources.contracts import reduce_contracts
 
 DEFAULT_LOT = 100
 DEFAULT_TICK = 0.05
@@ -178,24 +179,41 @@ def option_chain(bars: DataFrame, symbol_map: DataFrame, contract_specs: DataFra
          .otherwise("OTM").alias("moneyness"))
 
 
+def symbol_spots(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """Per date and derivatives symbol the close, above 0, of the smallest 'chain' map code with one."""
+    return (bars.where(F.col("close_price") > 0).join(mapped_symbols(symbol_map, "chain"), "sc_code")
+            .groupBy("trading_date", F.col("nse_symbol").alias("symbol"))
+            .agg(F.min_by(F.col("close_price").cast("double"), "sc_code").alias("spot")))
+
+
 def listed_option_rows(fo_contracts: DataFrame, bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """Distinct listed option contracts with the underlying's close as spot.
 
-    Spot comes from a 'chain' map code with a bar on the contract's date; when
-    several codes map to one symbol the smallest code with a bar is used.
     The spot table is one row per (date, symbol); the planner broadcasts it
     when small and otherwise shuffles with skew splitting enabled, because a
     single index symbol can hold a large share of the contracts.
     """
-    codes = mapped_symbols(symbol_map, "chain")
-    spot = (bars.where(F.col("close_price") > 0).join(codes, "sc_code")
-            .groupBy("trading_date", F.col("nse_symbol").alias("symbol"))
-            .agg(F.min_by(F.col("close_price").cast("double"), "sc_code").alias("spot")))
     opts = (fo_contracts
             .where(F.col("option_type").isin("CE", "PE") & F.col("expiry_date").isNotNull())
             .select("trading_date", "symbol", "expiry_date", "strike_price", "option_type")
             .dropDuplicates())
-    return opts.join(spot, ["trading_date", "symbol"])
+    return opts.join(symbol_spots(bars, symbol_map), ["trading_date", "symbol"])
+
+
+def implied_volatilities(contracts: DataFrame, bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """The volatility that explains the close of every traded option with a known spot.
+
+    ``contracts`` has one row per key. A price that no volatility explains, such as one below
+    intrinsic value, keeps its row with a NULL volatility.
+    """
+    rows = (contracts.where(F.col("option_type").isin("CE", "PE") & F.col("expiry_date").isNotNull()
+                            & (F.col("strike_price") > 0) & (F.col("close_price") > 0))
+            .join(symbol_spots(bars, symbol_map), ["trading_date", "symbol"]))
+    years = bs_years_to_expiry(F.col("expiry_date"), F.col("trading_date"))
+    return rows.select(
+        "trading_date", "symbol", "expiry_date", "strike_price", "option_type", "spot", "close_price",
+        implied_volatility(F.col("close_price").cast("double"), "spot", F.col("strike_price").cast("double"),
+                           years, F.col("option_type") == "CE").alias("implied_vol"))
 
 
 def black_scholes_prices(fo_contracts: DataFrame, bars: DataFrame, symbol_map: DataFrame,
@@ -295,6 +313,46 @@ def trading_sheets(setups: DataFrame) -> DataFrame:
                  .select("setup_date", "position", *TRADING_SHEET)
 
 
+def setup_outcomes(setups: DataFrame, fo_contracts: DataFrame) -> DataFrame:
+    """What the option of each setup traded at in the next session, against its target, stop and estimate.
+
+    The contract has the setup's symbol, type and strike and the earliest expiry on or after the
+    setup's. Without a next session the status is PENDING, without a contract NOT_LISTED, without
+    an opening price NOT_TRADED; only TRADED rows have prices. Only contracts that a setup names
+    are reduced and sorted out.
+    """
+    # One row for each day, so the window and the broadcast are bounded by the calendar.
+    days = (setups.select("setup_date", F.lit(None).cast("date").alias("session"))
+            .union(fo_contracts.select("trading_date", "trading_date")).groupBy("setup_date").agg(F.max("session").alias("session")))
+    later = Window.orderBy("setup_date").rowsBetween(1, Window.unboundedFollowing)
+    days = days.select("setup_date", F.min("session").over(later).alias("session_date"))
+    named = ["session_date", "nse_symbol", "recommended_option_type", "_strike"]
+    rows = (setups.join(F.broadcast(days), "setup_date", "left")
+            .withColumn("_strike", F.col("recommended_strike").try_cast("decimal(15,2)")))
+    key = ["trading_date", "symbol", "option_type", "strike_price"]
+    wanted = rows.select(*(F.col(a).alias(b) for a, b in zip(named, key)), F.col("expiry_date").alias("_from")).distinct()
+    listed = (reduce_contracts(fo_contracts.join(wanted.select(*key).distinct(), key, "left_semi"))
+              .join(wanted, key).where(F.col("expiry_date") >= F.col("_from")).groupBy(*key, "_from")
+              .agg(F.min_by(F.struct("expiry_date", "open_price", "high_price", "low_price", "close_price"),
+                            "expiry_date").alias("c"))
+              .select(*(F.col(b).alias(a) for a, b in zip(named, key)), F.col("_from").alias("expiry_date"), "c"))
+    status = (F.when(F.col("session_date").isNull(), "PENDING").when(F.col("c").isNull(), "NOT_LISTED")
+              .when(F.coalesce("c.open_price", F.lit(0)) == 0, "NOT_TRADED").otherwise("TRADED"))
+    paid = F.col("entry_premium").cast("double")
+
+    def traded(value: Column) -> Column:
+        return F.when(F.col("status") == "TRADED", value)
+
+    return (rows.join(listed, [*named, "expiry_date"], "left").withColumn("status", status)
+            .withColumn("entry_premium", traded(F.col("c.open_price")))
+            .select("setup_date", "sc_code", "recommended_strike", "recommended_option_type", "nse_symbol",
+                    "session_date", F.col("c.expiry_date").alias("listed_expiry"), "status", "entry_premium",
+                    traded(2 * F.col("c.high_price") >= 3 * F.col("entry_premium")).alias("target_hit"),
+                    traded(2 * F.col("c.low_price") <= F.col("entry_premium")).alias("stop_hit"),
+                    traded((F.col("c.close_price").cast("double") - paid) / paid * 100.0).alias("close_gain_pct"),
+                    traded((F.col("estimated_premium") - paid) / paid * 100.0).alias("estimate_error_pct")))
+
+
 def option_recommendations(exports: DataFrame, symbol_map: DataFrame,
                            contract_specs: DataFrame) -> DataFrame:
     """One ATM call, put or straddle per exported row; non-F&O rows kept without options."""

@@ -59,7 +59,7 @@ def format_strike(strike: Column) -> Column:
 
 
 def options_score(metrics: DataFrame, liquid_codes: DataFrame) -> DataFrame:
-    """Adds score, data quality, direction, strategy, risk level and ATM strike.
+    """Adds score, data quality, direction, strategy and its reason, risk level and ATM strike.
 
     ``liquid_codes`` is joined on the code; the planner broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
@@ -87,6 +87,8 @@ def options_score(metrics: DataFrame, liquid_codes: DataFrame) -> DataFrame:
                           .when(d == "BEARISH", F.when(wide, F.lit("BUY PUT (ATM/Slightly OTM)"))
                                                  .otherwise(F.lit("BUY PUT (ATM)")))
                           .otherwise(F.lit("STRADDLE/STRANGLE or WAIT")),
+        "strategy_reason": F.when(d == "NEUTRAL/WAIT", F.lit("UNCLEAR"))
+                            .when(wide, F.lit("VOLATILE_MOMENTUM")).otherwise(F.lit("STEADY_MOMENTUM")),
         "risk_level": F.when(d == "NEUTRAL/WAIT", F.lit("HIGH"))
                        .when(wide, F.lit("MEDIUM-HIGH")).otherwise(F.lit("MEDIUM")),
         "otm_strike": F.when(d == "BULLISH", F.col("atm_strike") + 50.0)

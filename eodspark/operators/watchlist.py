@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodspark.operators.market import market_context, market_gate
+from eodspark.functions.keys import one_row_per_key
+from eodspark.operators.market import gate_decisions, market_context
 from eodspark.operators.metrics import intraday_metrics_full
 from eodspark.operators.scoring import DEFAULT_SCREEN, ScreenPreset, options_score, screen
 
@@ -39,14 +40,57 @@ def top_per_date(df: DataFrame, n: int = TOP_N, date_col: str = "as_of_date") ->
              .withColumn("rank", F.col("rank").cast("int"))
 
 
+def signal_decisions(bars: DataFrame, liquid_codes: DataFrame,
+                     preset: ScreenPreset = DEFAULT_SCREEN, fresh_only: bool = False,
+                     context: DataFrame | None = None) -> DataFrame:
+    """Every screened code of every date, with whether and why the market gate takes it."""
+    scored = scored_metrics(bars, liquid_codes, fresh_only)
+    return gate_decisions(screen(scored, preset), context if context is not None else market_context(bars))
+
+
 def ranked_watchlist(bars: DataFrame, liquid_codes: DataFrame,
                      preset: ScreenPreset = DEFAULT_SCREEN, n: int = TOP_N,
                      fresh_only: bool = False, context: DataFrame | None = None) -> DataFrame:
     """Score, screen, gate against the market context, then keep the top n per date."""
-    scored = scored_metrics(bars, liquid_codes, fresh_only)
-    ctx = context if context is not None else market_context(bars)
-    gated = market_gate(screen(scored, preset), ctx)
-    return top_per_date(gated, n)
+    return top_per_date(signal_decisions(bars, liquid_codes, preset, fresh_only, context)
+                        .where("should_trade"), n)
+
+
+def watchlist_backtest(decisions: DataFrame, bars: DataFrame, n: int = TOP_N,
+                       horizons: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
+    """How bullish and bearish signals fared after some of their code's next bars.
+
+    Signals are LISTED among the best ``n`` of their date, CROWDED_OUT by them, or SKIPPED by the
+    market gate. Bars of a code are numbered; a signal knows the number of the last bar up to its
+    date, so its later bars are found by an equi-join however long the code paused.
+    """
+    ranks = Window.partitionBy("as_of_date", "should_trade").orderBy(F.desc("options_score"), "sc_code")
+    signals = (decisions.withColumn("selection", F.when(~F.col("should_trade"), "SKIPPED")
+                                    .when(F.row_number().over(ranks) <= n, "LISTED").otherwise("CROWDED_OUT"))
+               .where(F.col("direction").isin("BULLISH", "BEARISH"))
+               .select("sc_code", "as_of_date", "selection", "direction", F.col("close_price").alias("entry")))
+    days = one_row_per_key(bars.select("sc_code", "trading_date", F.col("close_price").cast("double").alias("close")),
+                           ["sc_code", "trading_date"])
+    # A bar of the signal's own date comes before the signal.
+    both = (days.select("*", F.lit(1).alias("is_bar"))
+            .unionByName(signals.withColumnRenamed("as_of_date", "trading_date").withColumn("is_bar", F.lit(0)),
+                         allowMissingColumns=True)
+            .withColumn("number", F.sum("is_bar").over(
+                Window.partitionBy("sc_code").orderBy("trading_date", F.desc("is_bar"))
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    later = both.where("is_bar = 1").select("sc_code", "number", "close")
+    due = (both.where("is_bar = 0").drop("close")
+           .withColumn("horizon", F.explode(F.array(*map(F.lit, horizons))))
+           .withColumn("number", F.col("number") + F.col("horizon")))
+    gain = F.try_divide(F.col("close") - F.col("entry"), F.col("entry")) * 100.0
+    fared = due.join(later, ["sc_code", "number"], "left").withColumn(
+        "gain", F.when(F.col("direction") == "BEARISH", -gain).otherwise(gain))
+    return (fared.groupBy("selection", "direction", "horizon")
+            .agg(F.count("*").alias("signals"), F.count("close").alias("evaluated"),
+                 F.count_if(F.col("gain") > 0).alias("correct"), F.avg("gain").alias("avg_gain_pct"))
+            .select("selection", "direction", "horizon", "signals", "evaluated", "correct",
+                    F.coalesce(F.try_divide(F.col("correct") * 100.0, "evaluated"), F.lit(0.0)).alias("accuracy_pct"),
+                    "avg_gain_pct"))
 
 
 def daily_summary(watchlist: DataFrame, with_options_codes: DataFrame | None = None) -> DataFrame:

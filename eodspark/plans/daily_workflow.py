@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from eodspark.operators import gaps, market, metrics, movers, options, positions, tracking
 from eodspark.operators.options import fno_codes
 from eodspark.operators.watchlist import bars_for_date, daily_summary
+from eodspark.plans.derivatives_jobs import write_trading_sheets
 from eodspark.plans.load_jobs import run_equity_load, run_fo_load
 from eodspark.plans.tracking_jobs import paper_trading_step, store_report, tracking_report
-from eodspark.plans.watchlist_jobs import daily_watchlist
+from eodspark.plans.watchlist_jobs import daily_watchlist, write_watchlist_files
 from eodspark.sources import bars as bar_files
 from eodspark.sources.exports import NUMBER_COLUMNS, TEXT_COLUMNS, load_watchlist_exports
 from eodspark.sources.landed import date_in_name
@@ -104,14 +105,13 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
     record("market_context", context.count())
     wl = daily_watchlist(bars, inputs.liquid_codes, inputs.symbol_map, as_of).persist()
     try:
-        _write_csv(wl.drop("as_of_date").orderBy("rank"),
-                   f"{store.exports}/options_watchlist_{day}")
+        write_watchlist_files(wl, store.exports)
         summary = daily_summary(wl, fno_codes(inputs.symbol_map, inputs.contract_specs, "chain"))
         upsert(spark, store.watchlist_summary, summary, ["as_of_date"])
         depth = metrics.history_depth(metrics.intraday_metrics(recent)) \
             .where(F.col("as_of_date") == as_of_col)
         upsert(spark, store.history_depth, depth, ["as_of_date", "days_analyzed"])
-        record("watchlist", wl.count(), f"exports/options_watchlist_{day}")
+        record("watchlist", wl.count(), f"exports/options_watchlist_{day}.csv")
 
         today = export_layout(wl)
         earlier = load_watchlist_exports(inputs.watchlist_files) \
@@ -132,9 +132,7 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
             upsert(spark, store.trading_setups, setups,
                    ["setup_date", "sc_code", "recommended_strike", "recommended_option_type"],
                    ["confidence_score", "estimated_premium"])
-            sheet = options.trading_sheets(setups).orderBy("position")
-            _write_csv(sheet.select(*[F.col(c).alias(n) for c, n in options.TRADING_SHEET.items()]),
-                       f"{store.exports}/options_trading_sheet_{day}")
+            write_trading_sheets(options.trading_sheets(setups), store.exports)
             return setups.count(), "recommendations, setups and trading sheet"
 
         def tracking_stage():

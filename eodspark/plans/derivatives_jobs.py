@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import derivatives, gaps, options
 from eodspark.session import new_run_dir
+from eodspark.sources.contracts import reduce_contracts
 from eodspark.sources.csv_files import write_named_csv
 from eodspark.sources.exports import BASE_FIRST, load_watchlist_exports
 from eodspark.tables import Tables
@@ -128,16 +129,36 @@ def trade_setups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return options.trade_setups(ex, t.symbol_map, t.contract_specs)
 
 
+def write_trading_sheets(sheets: DataFrame, folder: str) -> None:
+    """One ``options_trading_sheet_yyyyMMdd.csv`` for each setup date; a file of that name is replaced."""
+    name = F.date_format("setup_date", "'options_trading_sheet_'yyyyMMdd'.csv'")
+    write_named_csv(sheets.select(name.alias("file_name"), "position",
+                                  *[F.col(c).alias(n) for c, n in options.TRADING_SHEET.items()]), folder)
+
+
 def trading_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one CSV trading sheet for each setup date and return the lines of all sheets."""
     sheets = options.trading_sheets(trade_setups_job(spark, tables_dir))
-    name = F.date_format("setup_date", "'options_trading_sheet_'yyyyMMdd'.csv'")
-    write_named_csv(sheets.select(name.alias("file_name"), "position",
-                                  *[F.col(c).alias(n) for c, n in options.TRADING_SHEET.items()]),
-                    new_run_dir(spark, "trading-sheets"))
+    write_trading_sheets(sheets, new_run_dir(spark, "trading-sheets"))
     return sheets
 
 
+def option_setup_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the option of each trade setup traded at in the next session."""
+    return options.setup_outcomes(trade_setups_job(spark, tables_dir), Tables(spark, tables_dir).fo_contracts)
+
+
+def max_pain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, symbol and expiry: the strike at which option holders would be paid least."""
+    return derivatives.max_pain(reduce_contracts(Tables(spark, tables_dir).fo_contracts))
+
+
+def implied_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The volatility that explains the price of each traded option contract."""
+    t = Tables(spark, tables_dir)
+    return options.implied_volatilities(reduce_contracts(t.fo_contracts), t.equity_bars, t.symbol_map)
+
+
 def option_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ATM call, put or straddle per exported row (base export preferred)."""
     t = Tables(spark, tables_dir)

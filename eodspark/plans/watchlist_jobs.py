@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import metrics as m
 from eodspark.operators.scoring import LIMITED_SCREEN, STRICT_SCREEN, options_score
-from eodspark.operators.watchlist import bars_for_date, daily_summary, ranked_watchlist
-from eodspark.operators.options import fno_codes
+from eodspark.operators.options import fno_codes, mapped_symbols
+from eodspark.operators.watchlist import (bars_for_date, daily_summary, ranked_watchlist,
+                                          signal_decisions, watchlist_backtest)
+from eodspark.session import new_run_dir
+from eodspark.sources.csv_files import read_named_csv, write_named_csv
 from eodspark.tables import Tables
 
 
@@ -72,6 +75,21 @@ DAILY_COLUMNS = ["rank", "sc_code", "sc_name", "nse_symbol", "close_price", "pri
                  "momentum_3d", "volume_ratio", "turnover_cr", "atr_pct", "options_score",
                  "direction", "strategy_type", "strike_suggestion", "days_analyzed",
                  "data_quality", "market_confidence"]
+#: Fields of a watchlist file.
+FILE_FIELDS = [*DAILY_COLUMNS[1:], "market_filter_reason"]
+
+
+def with_export_columns(watchlist: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """A ranked watchlist with the derivatives symbol and the market reasons as text."""
+    return (watchlist.join(mapped_symbols(symbol_map, "chain"), "sc_code", "left")
+            .withColumn("market_filter_reason", F.array_join("market_reasons", " | "))
+            .select("as_of_date", "rank", *FILE_FIELDS))
+
+
+def write_watchlist_files(watchlist: DataFrame, folder: str) -> None:
+    """One ``options_watchlist_yyyyMMdd.csv`` for each as-of date; a file of that name is replaced."""
+    name = F.date_format("as_of_date", "'options_watchlist_'yyyyMMdd'.csv'")
+    write_named_csv(watchlist.select(name.alias("file_name"), F.col("rank").alias("position"), *FILE_FIELDS), folder)
 
 
 def daily_watchlist(bars: DataFrame, liquid_codes: DataFrame, symbol_map: DataFrame,
@@ -85,12 +103,33 @@ def daily_watchlist(bars: DataFrame, liquid_codes: DataFrame, symbol_map: DataFr
     day = F.lit(str(as_of)).cast("date")
     wl = ranked_watchlist(bars_for_date(bars, as_of), liquid_codes, fresh_only=fresh_only) \
         .where(F.col("as_of_date") == day)
-    chain = (symbol_map.where(F.col("variant") == "chain")
-             .groupBy("sc_code").agg(F.min("nse_symbol").alias("nse_symbol")))
-    return wl.join(chain, "sc_code", "left").select("as_of_date", *DAILY_COLUMNS)
+    return with_export_columns(wl, symbol_map)
 
 
 def options_watchlist_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest trading date's gated top-30 watchlist in export layout."""
     t = Tables(spark, tables_dir)
     return daily_watchlist(t.equity_bars, t.liquid_codes, t.symbol_map).select(*DAILY_COLUMNS)
+
+
+def watchlist_export_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the watchlist file of every as-of date and return the records read back from them."""
+    t = Tables(spark, tables_dir)
+    watchlist = with_export_columns(ranked_watchlist(t.equity_bars, t.liquid_codes), t.symbol_map)
+    folder = new_run_dir(spark, "watchlists")
+    write_watchlist_files(watchlist, folder)
+    return read_named_csv(spark, folder, watchlist.select(*FILE_FIELDS).schema)
+
+
+def signal_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and screened code: why its strategy, and whether and why the market gate takes it."""
+    t = Tables(spark, tables_dir)
+    return signal_decisions(t.equity_bars, t.liquid_codes).select(
+        "as_of_date", "sc_code", "close_price", "options_score", "direction", "strategy_reason",
+        "should_trade", "market_confidence", "market_reasons")
+
+
+def watchlist_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How listed, crowded-out and skipped signals of the whole history fared."""
+    t = Tables(spark, tables_dir)
+    return watchlist_backtest(signal_decisions(t.equity_bars, t.liquid_codes), t.equity_bars)

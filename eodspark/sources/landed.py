@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,8 @@ def _first_member_text(blob: bytes | None, suffix: str) -> str | None:
             if not names:
                 return None
             return archive.read(names[0]).decode("utf-8", errors="replace")
-    except (zipfile.BadZipFile, OSError, KeyError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
+        # Damaged or cut off, or packed in a way that can't be opened (RuntimeError: encrypted).
         return None
 
 
