@@ -32,7 +32,7 @@ from eodspark.plans.watchlist_jobs import daily_watchlist, write_watchlist_files
 from eodspark.sources import bars as bar_files
 from eodspark.sources.exports import NUMBER_COLUMNS, TEXT_COLUMNS, load_watchlist_exports
 from eodspark.sources.landed import date_in_name
-from eodspark.sources.sinks import insert_if_absent, replace_table, upsert
+from eodspark.sources.sinks import read_stored, replace_table, upsert
 
 RUN_LOG_SCHEMA = "stage string, status string, rows bigint, detail string"
 
@@ -131,18 +131,18 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
             setups = options.trade_setups(today, inputs.symbol_map, inputs.contract_specs)
             upsert(spark, store.trading_setups, setups,
                    ["setup_date", "sc_code", "recommended_strike", "recommended_option_type"],
-                   ["confidence_score", "estimated_premium"])
+                   ["confidence_score", "estimated_premium"], ["setup_date"])
             write_trading_sheets(options.trading_sheets(setups), store.exports)
             return setups.count(), "recommendations, setups and trading sheet"
 
         def tracking_stage():
             preds = upsert(spark, store.watchlist_predictions,
                            tracking.prediction_levels(exports), ["prediction_date", "sc_code"],
-                           PREDICTION_UPDATES)
+                           PREDICTION_UPDATES, ["prediction_date"])
             due = tracking.prediction_outcomes(preds, bars) \
                 .where(F.col("evaluation_date") <= as_of_col).select(*tracking.OUTCOME_COLUMNS)
             upsert(spark, store.prediction_results, due,
-                   ["prediction_date", "sc_code", "days_after"])
+                   ["prediction_date", "sc_code", "days_after"], partition_by=["prediction_date"])
             report = tracking_report(
                 tracking.summary_rows(preds, tracking.prediction_outcomes(preds, bars), bars)
                 .where(F.col("summary_date") == as_of_col))
@@ -152,13 +152,14 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
                                                                 as_of_col))
             flagged = movers.movers_predicted(
                 movers.big_movers(two_days).where(F.col("trading_date") == as_of_col), preds)
-            upsert(spark, store.big_movers, flagged, ["trading_date", "sc_code"])
+            upsert(spark, store.big_movers, flagged, ["trading_date", "sc_code"],
+                   partition_by=["trading_date"])
             upsert(spark, store.mover_coverage, movers.mover_coverage(flagged),
                    ["analysis_date"])
             return report.count(), "predictions, results, summary, movers"
 
         def positions_stage():
-            ledger = spark.read.parquet(store.paper_positions)
+            ledger = read_stored(spark, store.paper_positions)
             stepped = paper_trading_step(ledger, bars, exports)
             new_ledger = replace_table(spark, store.paper_positions, stepped)
             perf = positions.ledger_performance(new_ledger, as_of_col)

@@ -1,21 +1,22 @@
 """Keyed writes into Parquet tables: insert-if-absent and upsert.
 
-A table is a Parquet folder. Both writes compute the whole new table as one
-aggregation by key (grouping treats NULL key parts as equal, so a NULL expiry
-is one key), cut the lineage with ``checkpoint()`` into the session's shared
-checkpoint folder, and then replace the folder. Because the new table is fixed
-before the old one is replaced, the same call run again gives the same table:
-a rerun or a retry after a lost executor adds nothing twice.
+A table is a Parquet folder. Grouping by key treats NULL key parts as equal, so
+a NULL expiry is one key. A write first stores the new rows beside the table, in
+``<table>_next``, and only then replaces what they stand for: the whole table,
+or in a partitioned table the partitions that the batch touches. If the job
+stops in between, the stored rows are complete, and the next read or write
+through this module finishes the replacement before anything else. So a stop
+loses nothing, and a rerun adds nothing twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodspark.session import shared_dir
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """False only if there is nothing at ``path``; a table that can't be read is an error."""
@@ -35,16 +36,73 @@ def _one_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
             .select(*key, "_last.*").select(*rows.columns))
 
 
-def _write(spark: SparkSession, merged: DataFrame, path: str,
-           partition_by: list[str] | None) -> DataFrame:
-    shared_dir(spark)
-    frozen = merged.checkpoint(eager=True)
-    # The whole table is replaced, also the partitions that have no new rows.
-    writer = frozen.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return frozen
+def _stored(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was completed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _next(path: str, mode: str) -> str:
+    return f"{path.rstrip('/')}_next/{mode}"
+
+
+def _apply(spark: SparkSession, path: str, mode: str, partition_by: list[str] | None) -> None:
+    """Replace the table (mode ``static``) or the touched partitions (``dynamic``) by the stored rows."""
+    writer = spark.read.parquet(_next(path, mode)).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def finish_write(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> None:
+    """Complete a replacement of the table that was stopped half-way, if there is one."""
+    for mode in ("static", "dynamic"):
+        if _stored(spark, _next(path, mode)):
+            _apply(spark, path, mode, partition_by)
+
+
+def read_stored(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The table as the last write meant it."""
+    finish_write(spark, path, partition_by)
+    return spark.read.parquet(path)
+
+
+def _write(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str] | None,
+           mode: str = "static") -> DataFrame:
+    waiting = _next(path, mode)
+    rows.write.mode("overwrite").parquet(waiting)
+    _apply(spark, path, mode, partition_by)
+    made = spark._jvm.org.apache.hadoop.fs.Path(waiting)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equality of columns, with NULL equal to NULL."""
+    same = F.lit(True)
+    for c in columns:
+        same = same & left[c].eqNullSafe(right[c])
+    return same
+
+
+def _touched(old: DataFrame, rows: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """The stored rows in the partitions of the new ones; all of a table without partitions."""
+    if not partition_by:
+        return old
+    parts = rows.select(*partition_by).distinct()
+    return old.join(parts, _same(old, parts, partition_by), "left_semi")
+
+
+def _merge_into(spark: SparkSession, path: str, rows: DataFrame, key: list[str], merge: Callable,
+                partition_by: list[str] | None) -> DataFrame:
+    """Write ``merge`` of the stored rows and the new ones, which are computed once."""
+    finish_write(spark, path, partition_by)
+    rows = _one_per_key(rows, key).persist()
+    try:
+        if not table_exists(spark, path):
+            return _write(spark, rows, path, partition_by)
+        old = _touched(spark.read.parquet(path), rows, partition_by)
+        return _write(spark, merge(old, rows), path, partition_by, "dynamic" if partition_by else "static")
+    finally:
+        rows.unpersist()
 
 
 def replace_table(spark: SparkSession, path: str, rows: DataFrame,
@@ -59,40 +117,32 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
 
     ``update`` defaults to every non-key column. ``rows`` should hold one row
     per key; when it holds several, the last one by the columns' natural order
-    wins. Returns the new table (checkpointed).
+    wins. ``partition_by`` must be part of the key. Returns the new table.
     """
-    rows = _one_per_key(rows, key)
-    if not table_exists(spark, path):
-        return _write(spark, rows, path, partition_by)
-    old = spark.read.parquet(path)
-    cols = old.columns
-    update = update or [c for c in cols if c not in key]
-    kept = [c for c in cols if c not in key and c not in update]
-    new = rows.select(*cols)
-    both = (old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1))))
-    aggs = [F.max_by(F.struct(*update), "_src").alias("_u")]
-    if kept:
-        # Columns outside ``update`` keep the stored value when there is one.
-        aggs.append(F.max_by(F.struct(*kept), F.when(F.col("_src") == 0, F.lit(1))
-                             .otherwise(F.lit(0))).alias("_k"))
-    merged = both.groupBy(*key).agg(*aggs)
-    out = merged.select(*key, "_u.*", *(["_k.*"] if kept else [])).select(*cols)
-    return _write(spark, out, path, partition_by)
+    def merge(old: DataFrame, rows: DataFrame) -> DataFrame:
+        cols = old.columns
+        changed = update or [c for c in cols if c not in key]
+        kept = [c for c in cols if c not in key and c not in changed]
+        new = rows.select(*cols)
+        both = old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
+        aggs = [F.max_by(F.struct(*changed), "_src").alias("_u")]
+        if kept:
+            # Columns outside ``update`` keep the stored value when there is one.
+            aggs.append(F.min_by(F.struct(*kept), "_src").alias("_k"))
+        merged = both.groupBy(*key).agg(*aggs)
+        return merged.select(*key, "_u.*", *(["_k.*"] if kept else [])).select(*cols)
+
+    return _merge_into(spark, path, rows, key, merge, partition_by)
 
 
 def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
                      partition_by: list[str] | None = None) -> DataFrame:
     """Append rows whose key is not yet stored; stored rows never change."""
-    rows = _one_per_key(rows, key)
-    if not table_exists(spark, path):
-        return _write(spark, rows, path, partition_by)
-    old = spark.read.parquet(path)
-    new = rows.select(*old.columns).alias("_new")
-    stored = old.select(*key).alias("_old")
-    # NULL key parts compare equal, as in the upsert's grouping.
-    same = None
-    for k in key:
-        cond = F.col(f"_new.{k}").eqNullSafe(F.col(f"_old.{k}"))
-        same = cond if same is None else same & cond
-    fresh = new.join(stored, same, "left_anti")
-    return _write(spark, old.unionByName(fresh), path, partition_by)
+    def merge(old: DataFrame, rows: DataFrame) -> DataFrame:
+        keys = old.select(*(F.col(k).alias(f"_{k}") for k in key))
+        stored = F.lit(True)
+        for k in key:
+            stored = stored & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        return old.unionByName(rows.select(*old.columns).join(keys, stored, "left_anti"))
+
+    return _merge_into(spark, path, rows, key, merge, partition_by)

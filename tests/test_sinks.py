@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from eodspark.sources.sinks import insert_if_absent, replace_table, upsert
+from eodspark.sources import sinks
+from eodspark.sources.sinks import insert_if_absent, read_stored, replace_table, upsert
 
 SCHEMA = "d string, k string, price int, note string"
 
@@ -82,3 +83,34 @@ def test_a_partitioned_replace_leaves_no_old_partition(spark, tmp_path):
     for day in ("x", "y"):
         replace_table(spark, path, spark.createDataFrame([(day, "A", 1, "a")], SCHEMA), ["d"])
     assert [r.d for r in spark.read.parquet(path).collect()] == ["y"]
+
+
+@pytest.mark.parametrize("parts", [None, ["d"]])
+def test_a_write_stopped_half_way_is_finished_by_the_next_one(spark, tmp_path, monkeypatch, parts):
+    path = str(tmp_path / "t")
+    upsert(spark, path, spark.createDataFrame([("x", "A", 1, "a"), ("y", "B", 1, "b")], SCHEMA), ["d", "k"], partition_by=parts)
+    whole = sinks._apply
+
+    def stopped(spark, path, mode, partition_by):
+        spark.createDataFrame([], "broken int").write.mode("overwrite").parquet(path) if not partition_by else None
+        raise InterruptedError
+
+    monkeypatch.setattr(sinks, "_apply", stopped)
+    with pytest.raises(InterruptedError):
+        upsert(spark, path, spark.createDataFrame([("x", "A", 2, "a")], SCHEMA), ["d", "k"], partition_by=parts)
+    monkeypatch.setattr(sinks, "_apply", whole)
+    rows = read_stored(spark, path, parts).select("d", "k", "price", "note")
+    assert sorted(map(tuple, rows.collect())) == [("x", "A", 2, "a"), ("y", "B", 1, "b")]
+    upsert(spark, path, spark.createDataFrame([("z", "C", 3, "c")], SCHEMA), ["d", "k"], partition_by=parts)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_only_touched_partitions_are_rewritten(spark, tmp_path):
+    path = tmp_path / "t"
+    for write in (insert_if_absent, upsert):
+        for day, key in (("x", "A"), (None, "B"), ("y", "A"), (None, "C")):
+            write(spark, str(path), spark.createDataFrame([(day, key, 1, "a")], SCHEMA), ["d", "k"], partition_by=["d"])
+        before = {f: f.stat().st_mtime_ns for f in (path / "d=x").iterdir()}
+        write(spark, str(path), spark.createDataFrame([("y", "D", 1, "a")], SCHEMA), ["d", "k"], partition_by=["d"])
+        assert before == {f: f.stat().st_mtime_ns for f in (path / "d=x").iterdir()}
+    assert spark.read.parquet(str(path)).count() == 5
