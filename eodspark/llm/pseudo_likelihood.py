@@ -1,15 +1,17 @@
 """Masked pseudo-likelihood of documents by a small bidirectional network.
 
 Every word is hidden in turn and predicted from its neighbours on both sides;
-the log-probabilities add up to the document's score. Words are read as
-classes: frequent words have their own, others share one by their form. The
-network learns from the counts of all windows of the corpus, which Spark adds
-up, so each step of the training sees every document.
+the log-probabilities add up to the document's score. The network predicts a
+word's class from the classes around it: frequent words have their own, others
+share one by their form. The word itself follows from its share of its class.
+Both parts learn from counts over the whole corpus, which Spark adds up, so
+each step of the training sees every document.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -23,6 +25,8 @@ CLASSES = 128
 FORMS = 48
 EDGE = CLASSES - 1
 FREQUENT = CLASSES - FORMS - 1
+#: Words of one form are told apart by a hash with this many values.
+FORM_WORDS = 1 << 14
 HIDDEN = 32
 STEPS = 150
 MAX_CACHED_WORDS = 600_000
@@ -44,13 +48,18 @@ def form(word: str) -> int:
 
 
 class _Classes(dict):
-    """Classes of words, found once in a worker process."""
+    """Classes of words and their places in them, found once in a worker process.
+
+    A value is the class + ``CLASSES`` * the place; the place of a frequent word is 0.
+    """
 
     def __missing__(self, word: str) -> int:
         if len(self) > MAX_CACHED_WORDS:
-            for key in [k for k, v in self.items() if v >= FREQUENT]:
+            for key in [k for k, v in self.items() if v >= CLASSES]:
                 del self[key]
-        found = self[word] = FREQUENT + form(word)
+        kind = form(word)
+        place = 1 + kind * FORM_WORDS + zlib.crc32(word.encode()) % FORM_WORDS
+        found = self[word] = FREQUENT + kind + CLASSES * place
         return found
 
 
@@ -64,12 +73,19 @@ def _classes(name: str, frequent: list[str]) -> _Classes:
     return _known[name]
 
 
-def window_cells(text: str, classes: dict[str, int]) -> np.ndarray:
-    """Per word, the number of its window: (left neighbour, word, right neighbour)."""
+def window_cells(text: str, classes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, the number of its window of classes (left neighbour, word, right neighbour), and its place."""
     words = text.split()
+    found = np.fromiter(map(classes.__getitem__, words), np.int64, len(words))
     row = np.full(len(words) + 2, EDGE, np.int64)
-    row[1:-1] = np.fromiter(map(classes.__getitem__, words), np.int64, len(words))
-    return (row[:-2] * CLASSES + row[1:-1]) * CLASSES + row[2:]
+    row[1:-1] = found % CLASSES
+    return (row[:-2] * CLASSES + row[1:-1]) * CLASSES + row[2:], found // CLASSES
+
+
+def word_shares(counts: np.ndarray) -> np.ndarray:
+    """Log-share of every place in its class; 0 for frequent words, which are classes of their own."""
+    counts = counts[1:].reshape(FORMS, FORM_WORDS) + 0.5
+    return np.append(0.0, np.log(counts / counts.sum(axis=1, keepdims=True))).astype(np.float32)
 
 
 def train(counts: np.ndarray, steps: int = STEPS, seed: int = 7) -> np.ndarray:
@@ -130,22 +146,25 @@ def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
     return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
-def count_windows(docs: DataFrame, frequent: list[str], name: str) -> np.ndarray:
-    """How often each window of classes occurs in all documents; the table's size is fixed."""
+def count_windows(docs: DataFrame, frequent: list[str], name: str) -> tuple[np.ndarray, np.ndarray]:
+    """How often each window of classes and each place occurs in all documents; the tables' sizes are fixed."""
+    windows, places = CLASSES ** 3, 1 + FORMS * FORM_WORDS
 
     def count(frames):
-        classes, seen = _classes(name, frequent), np.zeros(CLASSES ** 3, np.int64)
+        classes, seen = _classes(name, frequent), np.zeros(windows + places, np.int64)
         for frame in frames:
             for text in frame["text"]:
-                np.add.at(seen, window_cells(text, classes), 1)
+                cells, at = window_cells(text, classes)
+                np.add.at(seen, cells, 1)
+                np.add.at(seen, windows + at, 1)
         cells = np.flatnonzero(seen)
         yield pd.DataFrame({"cell": cells, "n": seen[cells]})
 
     cells = (docs.where(F.length("text") > 0).select("text").mapInPandas(count, "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(CLASSES ** 3, np.int64)
+    counts = np.zeros(windows + places, np.int64)
     counts[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.int64)
-    return counts
+    return counts[:windows], counts[windows:]
 
 
 def score_documents(docs: DataFrame, steps: int = STEPS) -> DataFrame:
@@ -155,15 +174,18 @@ def score_documents(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     without words have 0 tokens, the sum 0 and no mean. Repeated documents stay repeated.
     """
     name, frequent = uuid.uuid4().hex, frequent_words(docs)
-    chances = docs.sparkSession.sparkContext.broadcast(train(count_windows(docs, frequent, name), steps))
+    windows, places = count_windows(docs, frequent, name)
+    sent = docs.sparkSession.sparkContext.broadcast((train(windows, steps), word_shares(places)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(frames):
-        classes = _classes(name, frequent)
+        classes, (chances, shares) = _classes(name, frequent), sent.value
         for frame in frames:
-            cells = [window_cells(text, classes) for text in frame.pop("text")]
-            frame["n_tokens"] = [len(c) for c in cells]
-            frame["log_likelihood"] = [float(chances.value[c].sum(dtype=np.float64)) for c in cells]
+            found = []
+            for text in frame.pop("text"):
+                cells, at = window_cells(text, classes)
+                found.append((len(cells), float(chances[cells].sum(dtype=np.float64) + shares[at].sum(dtype=np.float64))))
+            frame["n_tokens"], frame["log_likelihood"] = zip(*found) if found else ((), ())
             yield frame
 
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -205,3 +205,15 @@ def test_ordered_text_is_likelier_than_shuffled(spark, docs, none):
     odd = {r.doc_id: r for r in pseudo_likelihood.score_documents(docs, steps=5).collect()}
     assert (odd[9].n_tokens, odd[9].log_likelihood, odd[9].per_token) == (0, 0.0, None)
     assert pseudo_likelihood.score_documents(none, steps=1).count() == 0
+
+
+def test_rare_words_are_less_likely_than_common_ones_of_the_same_form(spark):
+    draw = np.random.default_rng(8)
+    common, rare = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)], "qzx"
+    texts = [" ".join(draw.choice(common, 100)) for _ in range(300)]
+    texts += [" ".join([*common[:50], *common[350:]]), " ".join([*common[:50], *[rare + c for c in common[:50]]])]
+    rows = [(i, text, "en", "s", 1, 7) for i, text in enumerate(texts)]
+    found = {r.doc_id: r.per_token for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[301] < found[300] - 0.5
+    shares = pseudo_likelihood.word_shares(draw.integers(0, 9, 1 + pseudo_likelihood.FORMS * pseudo_likelihood.FORM_WORDS))
+    assert np.allclose(np.exp(shares[1:].reshape(pseudo_likelihood.FORMS, -1)).sum(axis=1), 1, atol=1e-3)
