@@ -1,34 +1,51 @@
-"""Masked pseudo-likelihood of documents by a small bidirectional network.
+"""Masked pseudo-likelihood of documents by a small bidirectional network and word counts.
 
 Every word is hidden in turn and predicted from its neighbours on both sides;
-the log-probabilities add up to the document's score. The network predicts a
-word's class from the classes around it: frequent words have their own, others
-share one by their form. The word itself follows from its share of its class.
-Both parts learn from counts over the whole corpus, which Spark adds up, so
-each step of the training sees every document.
+the log-probabilities add up to the document's score. A network predicts the
+word's class from the classes of several neighbours: frequent words have their
+own, others share one by their form. The word follows from its share of its
+class and from how often it stands beside its two neighbours. All words and
+neighbour pairs are counted in Spark tables that grow with the corpus, and each
+part of the corpus is joined to the counts of what it contains. The network
+learns from every document, in all tasks at once.
 """
 
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eodspark.session import new_run_dir
+
 CLASSES = 128
 #: Forms: six kinds of letters, four lengths, and whether punctuation ends the word; one class for text edges.
 FORMS = 48
 EDGE = CLASSES - 1
 FREQUENT = CLASSES - FORMS - 1
-#: Words of one form are told apart by a hash with this many values.
-FORM_WORDS = 1 << 14
+#: Neighbours on each side that the network sees.
+REACH = 3
 HIDDEN = 32
+SHAPES = [(2 * REACH * CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
+#: Words in each step of the training, and the fewest steps of a task; small inputs are repeated for them.
+STEP_WORDS = 1024
 STEPS = 150
+#: Share of each text's words that are hidden in training; all are hidden in turn for the score.
+HIDDEN_SHARE = 0.15
+#: Most weight of the counts beside one neighbour, and the count of a neighbour that earns half of it.
+SIDE_WEIGHT, HALF_WEIGHT = 0.4, 5.0
+#: Bytes of text that are joined to their counts together.
+PART_BYTES = 8 << 20
+#: Parts whose keys are added up together; there are at least ``2 ** LEAST_BITS`` ranges of keys.
+RANGE_PARTS, LEAST_BITS = 4, 6
 MAX_CACHED_WORDS = 600_000
 
 
@@ -47,147 +64,311 @@ def form(word: str) -> int:
     return (kind * 4 + length) * 2 + (len(bare) < len(word))
 
 
-class _Classes(dict):
-    """Classes of words and their places in them, found once in a worker process.
+class _Words(dict):
+    """Numbers of words, found once in a worker process: a hash of 56 bits, then the class; None is a text edge."""
 
-    A value is the class + ``CLASSES`` * the place; the place of a frequent word is 0.
-    """
+    def __init__(self, frequent: list[str]) -> None:
+        self.fixed = {word: self.number(word, i) for i, word in enumerate(frequent)} | {None: EDGE}
+        super().__init__(self.fixed)
+
+    @staticmethod
+    def number(word: str, kind: int) -> int:
+        return (xxhash.xxh64_intdigest(word) >> 8) * CLASSES + kind
 
     def __missing__(self, word: str) -> int:
         if len(self) > MAX_CACHED_WORDS:
-            for key in [k for k, v in self.items() if v >= CLASSES]:
-                del self[key]
-        kind = form(word)
-        place = 1 + kind * FORM_WORDS + zlib.crc32(word.encode()) % FORM_WORDS
-        found = self[word] = FREQUENT + kind + CLASSES * place
+            self.clear()
+            self.update(self.fixed)
+        found = self[word] = self.number(word, FREQUENT + form(word))
         return found
 
 
-_known: dict[str, _Classes] = {}
+_known: dict[str, _Words] = {}
 
 
-def _classes(name: str, frequent: list[str]) -> _Classes:
+def _words(name: str, frequent: list[str]) -> _Words:
     if name not in _known:
         _known.clear()
-        _known[name] = _Classes((word, i) for i, word in enumerate(frequent))
+        _known[name] = _Words(frequent)
     return _known[name]
 
 
-def window_cells(text: str, classes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, the number of its window of classes (left neighbour, word, right neighbour), and its place."""
-    words = text.split()
-    found = np.fromiter(map(classes.__getitem__, words), np.int64, len(words))
-    row = np.full(len(words) + 2, EDGE, np.int64)
-    row[1:-1] = found % CLASSES
-    return (row[:-2] * CLASSES + row[1:-1]) * CLASSES + row[2:], found // CLASSES
-
-
-def word_shares(counts: np.ndarray) -> np.ndarray:
-    """Log-share of every place in its class; 0 for frequent words, which are classes of their own."""
-    counts = counts[1:].reshape(FORMS, FORM_WORDS) + 0.5
-    return np.append(0.0, np.log(counts / counts.sum(axis=1, keepdims=True))).astype(np.float32)
-
-
-def train(counts: np.ndarray, steps: int = STEPS, seed: int = 7) -> np.ndarray:
-    """Log-probabilities (left, word, right) of a network with one hidden layer, fitted to window counts."""
-    table = counts.reshape(CLASSES, CLASSES, CLASSES).transpose(0, 2, 1).reshape(-1, CLASSES)
-    seen = np.flatnonzero(table.sum(axis=1))
-    goal = (table[seen] / max(1, table.sum())).astype(np.float32)
-    weight, left, right = goal.sum(axis=1, keepdims=True), seen // CLASSES, seen % CLASSES
-    draw = np.random.default_rng(seed)
-    shapes = [(CLASSES, HIDDEN), (CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
-    net = [draw.normal(0, 0.3, shape).astype(np.float32) for shape in shapes]
-    net[3] = np.log(goal.sum(axis=0) + 1e-6)
-    first, second = ([np.zeros_like(p) for p in net] for _ in range(2))
-
-    def log_chances(hidden: np.ndarray) -> np.ndarray:
-        scores = hidden @ net[2] + net[3]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    for step in range(1, steps + 1):
-        hidden = np.tanh(net[0][left] + net[1][right])
-        error = np.exp(log_chances(hidden)) * weight - goal
-        back = (error @ net[2].T) * (1 - hidden * hidden)
-        slopes = [np.zeros_like(net[0]), np.zeros_like(net[1]), hidden.T @ error, error.sum(axis=0)]
-        np.add.at(slopes[0], left, back)
-        np.add.at(slopes[1], right, back)
-        for p, g, m, v in zip(net, slopes, first, second):  # Adam
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    every = np.arange(CLASSES)
-    hidden = np.tanh(net[0][every][:, None] + net[1][every][None]).reshape(-1, HIDDEN)
-    return log_chances(hidden).reshape(CLASSES, CLASSES, CLASSES).transpose(0, 2, 1).astype(np.float32).ravel()
-
-
-def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The most frequent words of all documents, ties in alphabetical order."""
+def number_words(texts: list[str], words: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of all words with edges around each text, the places of the words, and the words of each text."""
+    edge: list = [None] * REACH
+    found, sizes = [np.full(REACH, EDGE)], []
+    for first in range(0, len(texts), 200):  # the words of a few texts at a time take little memory
+        row = []
+        for text in texts[first:first + 200]:
+            before = len(row)
+            row += text.split()
+            sizes.append(len(row) - before)
+            row += edge
+        found.append(np.fromiter(map(words.__getitem__, row), np.int64, len(row)))
+    numbers = np.concatenate(found)
+    return numbers, np.flatnonzero(numbers != EDGE), np.array(sizes, np.int64)
+
+
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Keys of 56 bits."""
+    keys = left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64)
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (keys ^ (keys >> np.uint64(29))) >> np.uint64(8)
+
+
+def neighbour_keys(numbers: np.ndarray) -> np.ndarray:
+    """Keys of all words and edges, then of all pairs of neighbours."""
+    return np.concatenate([_mixed(numbers, np.full(1, -1)), _mixed(numbers[:-1], numbers[1:])])
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers by their first bytes, second bytes and so on, as the zeros of small ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+class Network:
+    """Predicts the class of a word from the classes of ``REACH`` neighbours on each side."""
+
+    def __init__(self, values: np.ndarray | None = None) -> None:
+        if values is None:
+            draw = np.random.default_rng(7)
+            values = np.concatenate([draw.normal(0, 0.1, np.prod(shape)) for shape in SHAPES])
+        self.values = values.astype(np.float32)
+        parts = np.split(self.values, np.cumsum([np.prod(shape) for shape in SHAPES])[:-1])
+        self.near, self.out, self.bias = (part.reshape(shape) for part, shape in zip(parts, SHAPES))
+        self.first, self.second, self.steps = np.zeros_like(self.values), np.zeros_like(self.values), 0
+
+    @staticmethod
+    def windows(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rows of ``near`` for the neighbours of the places ``at``."""
+        beside = [*range(-REACH, 0), *range(1, REACH + 1)]
+        return np.stack([classes[at + step] + CLASSES * i for i, step in enumerate(beside)], axis=1).astype(np.int16)
+
+    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hidden layer, the weight of each class, and the sum of the weights."""
+        hidden = self.near[windows[:, 0]]
+        for column in windows.T[1:]:
+            hidden += self.near[column]
+        np.tanh(hidden, out=hidden)
+        chances = hidden @ self.out
+        chances += self.bias
+        chances -= chances.max(axis=1, keepdims=True)
+        np.exp(chances, out=chances)
+        return hidden, chances, chances.sum(axis=1, keepdims=True)
+
+    def learn(self, windows: np.ndarray, classes: np.ndarray) -> None:
+        """One step of Adam."""
+        hidden, error, total = self.forward(windows)
+        error /= total
+        every = np.arange(len(classes))
+        error[every, classes] -= 1
+        error /= len(classes)
+        back = (error @ self.out.T) * (1 - hidden * hidden)
+        near = []
+        for i, column in enumerate(windows.T):
+            which = np.zeros((len(classes), CLASSES), np.float32)
+            which[every, column - CLASSES * i] = 1
+            near.append((which.T @ back).ravel())
+        slope = np.concatenate([*near, (hidden.T @ error).ravel(), error.sum(axis=0)])
+        self.steps += 1
+        self.first += 0.1 * (slope - self.first)
+        self.second += 0.01 * (slope * slope - self.second)
+        rate = 0.03 / np.sqrt(1 + self.steps / 100)
+        self.values -= (rate * (self.first / (1 - 0.9 ** self.steps))
+                        / (np.sqrt(self.second / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+
+def train(parts: DataFrame, frequent: list[str], name: str, steps: int = STEPS) -> np.ndarray:
+    """The values of a network that has seen all documents.
+
+    Each task hides some words of each of its own documents, and the mean of the tasks' networks is kept. A
+    first turn over a tenth of the documents gives all tasks a common start.
+    """
+    values = Network().values
+    for turn in (parts.where("pmod(xxhash64(part), 10) = 0"), parts):
+        sent = parts.sparkSession.sparkContext.broadcast(values)
+
+        def learn(batches, sent=sent):
+            words, net, seen, kept = _words(name, frequent), Network(sent.value.copy()), 0, []
+            draw = np.random.default_rng(TaskContext.get().partitionId())
+            for _, rows in unpacked(batches):
+                numbers, at, _ = number_words(rows["text"].to_pylist(), words)
+                classes, at = numbers % CLASSES, at[draw.random(len(at)) < HIDDEN_SHARE]
+                draw.shuffle(at)
+                for i in range(0, len(at), STEP_WORDS):
+                    places = at[i:i + STEP_WORDS]
+                    step = net.windows(classes, places), classes[places]
+                    net.learn(*step)
+                    seen += len(places)
+                    if net.steps < steps:
+                        kept.append(step)
+            while kept and net.steps < steps:
+                net.learn(*kept[net.steps % len(kept)])
+            if seen:
+                yield pa.RecordBatch.from_pydict({"at": np.arange(len(net.values), dtype=np.int32), "value": net.values.astype(float) * seen,
+                                                  "n": np.full(len(net.values), seen)})
+
+        found = (turn.mapInArrow(learn, "at int, value double, n long")
+                 .groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas())
+        if len(found):
+            values = found.sort_values("at")["value"].to_numpy(np.float32)
+    return values
+
+
+def _packed(batches):
+    """Parts of about ``PART_BYTES`` of text, each a compressed table in one row."""
+    task, number, held, size = TaskContext.get().partitionId(), 0, [], 0
+
+    def part():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(pa.Table.from_batches(held).combine_chunks())
+        return pa.RecordBatch.from_arrays([pa.array([(task << 32) + number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                          names=["part", "rows"])
+
+    for batch in batches:
+        batch = pa.RecordBatch.from_arrays(batch.columns, names=["doc_id", "text"])
+        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64) + 64)
+        start = before = 0
+        while start < len(ends):
+            stop = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES - size, "right")))
+            held.append(batch.slice(start, stop - start))
+            size, start, before = size + int(ends[stop - 1]) - before, stop, int(ends[stop - 1])
+            if start < len(ends):
+                yield part()
+                number, held, size = number + 1, [], 0
+    if held:
+        yield part()
+
+
+def unpacked(batches) -> Iterator[tuple[int, pa.Table]]:
+    """The number and the documents of each part."""
+    for batch in batches:
+        for part, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+            yield part, pa.ipc.open_stream(rows.as_buffer()).read_all()
+
+
+def count_words(parts: DataFrame) -> DataFrame:
+    """``word, form, n`` for every word of all documents."""
 
     def count(batches):
         seen: Counter = Counter()
 
-        def parts():
+        def counted():
             words, sizes = list(seen), list(seen.values())
             for i in range(0, len(words), 50_000):
-                yield pa.RecordBatch.from_pydict({"word": pa.array(words[i:i + 50_000], pa.string()),
+                some = words[i:i + 50_000]
+                yield pa.RecordBatch.from_pydict({"word": pa.array(some, pa.string()),
+                                                  "form": pa.array(map(form, some), pa.int32()),
                                                   "n": pa.array(sizes[i:i + 50_000], pa.int64())})
             seen.clear()
 
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
+        for _, rows in unpacked(batches):
+            for text in rows["text"].to_pylist():
                 seen.update(text.split())
-            if len(seen) > 500_000:
-                yield from parts()
-        yield from parts()
+                if len(seen) > 500_000:
+                    yield from counted()
+        yield from counted()
 
-    counted = (docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"))
-               .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    return (parts.mapInArrow(count, "word string, form int, n long")
+            .groupBy("word", "form").agg(F.sum("n").alias("n")))
 
 
-def count_windows(docs: DataFrame, frequent: list[str], name: str) -> tuple[np.ndarray, np.ndarray]:
-    """How often each window of classes and each place occurs in all documents; the tables' sizes are fixed."""
-    windows, places = CLASSES ** 3, 1 + FORMS * FORM_WORDS
+def count_neighbours(parts: DataFrame, frequent: list[str], name: str) -> DataFrame:
+    """``part, range, totals``: how often the words and pairs of neighbours of a part occur in all documents.
 
-    def count(frames):
-        classes, seen = _classes(name, frequent), np.zeros(windows + places, np.int64)
-        for frame in frames:
-            for text in frame["text"]:
-                cells, at = window_cells(text, classes)
-                np.add.at(seen, cells, 1)
-                np.add.at(seen, windows + at, 1)
-        cells = np.flatnonzero(seen)
-        yield pd.DataFrame({"cell": cells, "n": seen[cells]})
+    The totals of all ranges follow the order of the part's distinct keys, so the keys need
+    not be sent back. The number of ranges grows with that of the parts.
+    """
+    bits = max(LEAST_BITS, (parts.count() // RANGE_PARTS).bit_length())
 
-    cells = (docs.where(F.length("text") > 0).select("text").mapInPandas(count, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(windows + places, np.int64)
-    counts[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.int64)
-    return counts[:windows], counts[windows:]
+    def count(batches):
+        words = _words(name, frequent)
+        for part, rows in unpacked(batches):
+            keys, n = np.unique(neighbour_keys(number_words(rows["text"].to_pylist(), words)[0]), return_counts=True)
+            ends = np.searchsorted(keys, np.arange(1, (1 << bits) + 1, dtype=np.uint64) << np.uint64(56 - bits))
+            found = [(i, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(n[a:b]))
+                     for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if b > a]
+            ranges, keys, n = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array([part] * len(found), pa.int64()), pa.array(ranges, pa.int32()),
+                                              pa.array(keys, pa.binary()), pa.array(n, pa.binary())],
+                                             names=["part", "range", "keys", "n"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_from_planes(data), dtype=np.uint64) for data in rows["keys"].to_pylist()]
+        n = np.concatenate([_from_planes(data) for data in rows["n"].to_pylist()])
+        joined = np.concatenate(keys)
+        order = np.argsort(joined)
+        ordered = joined[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        totals = np.empty_like(n)
+        totals[order] = np.repeat(np.add.reduceat(n[order], first), np.diff(np.append(first, len(n))))
+        split = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"part": rows["part"], "range": rows["range"], "totals": pa.array(map(_planes, split), pa.binary())})
+
+    return (parts.mapInArrow(count, "part long, range int, keys binary, n binary")
+            .groupBy("range").applyInArrow(add, "part long, range int, totals binary"))
+
+
+def word_chances(base: np.ndarray, pairs: list[np.ndarray], beside: list[np.ndarray]) -> np.ndarray:
+    """``base`` mixed with the share of a word among all that stand beside its left and its right neighbour.
+
+    ``pairs`` are the counts of the word with each neighbour, ``beside`` those of the neighbours.
+    The weights depend on the neighbours alone, so the chances of all words still add up to 1.
+    """
+    weights = [SIDE_WEIGHT * n / (n + HALF_WEIGHT) for n in beside]
+    shares = [w * pair / np.maximum(n, 1) for w, pair, n in zip(weights, pairs, beside)]
+    return (1 - sum(weights)) * base + sum(shares)
 
 
 def score_documents(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     """Train on all of ``docs`` and return ``doc_id, n_tokens, log_likelihood, per_token`` for each.
 
-    ``log_likelihood`` is the sum over the words and ``per_token`` its mean. NULL texts and texts
-    without words have 0 tokens, the sum 0 and no mean. Repeated documents stay repeated.
+    ``log_likelihood`` is the sum over the words and ``per_token`` its mean. A hidden word is left
+    out of the counts that predict it. NULL texts and texts without words have 0 tokens, the sum 0
+    and no mean. Repeated documents stay repeated.
     """
-    name, frequent = uuid.uuid4().hex, frequent_words(docs)
-    windows, places = count_windows(docs, frequent, name)
-    sent = docs.sparkSession.sparkContext.broadcast((train(windows, steps), word_shares(places)))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
-    def score(frames):
-        classes, (chances, shares) = _classes(name, frequent), sent.value
-        for frame in frames:
-            found = []
-            for text in frame.pop("text"):
-                cells, at = window_cells(text, classes)
-                found.append((len(cells), float(chances[cells].sum(dtype=np.float64) + shares[at].sum(dtype=np.float64))))
-            frame["n_tokens"], frame["log_likelihood"] = zip(*found) if found else ((), ())
-            yield frame
-
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(score, f"doc_id {id_type}, n_tokens long, log_likelihood double")
+    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    folder = f"{new_run_dir(spark, 'likelihood')}/parts"
+    (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+     .mapInArrow(_packed, "part long, rows binary").write.option("compression", "none").parquet(folder))
+    parts = spark.read.parquet(folder)
+    vocabulary = count_words(parts).checkpoint()
+    frequent = [row.word for row in vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    # Words and occurrences of each form; a frequent word is a class of its own.
+    sizes = np.zeros((CLASSES, 2))
+    for row in (vocabulary.where(~F.col("word").isin(frequent)).groupBy("form")
+                .agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()):
+        sizes[FREQUENT + row.form] = row.words, row.n
+    name = uuid.uuid4().hex
+    sent = spark.sparkContext.broadcast(train(parts, frequent, name, steps))
+
+    def score(packed: pa.Table, counts: pa.Table) -> pa.Table:
+        (_, rows), = unpacked(packed.to_batches())
+        numbers, at, n_tokens = number_words(rows["text"].to_pylist(), _words(name, frequent))
+        place = np.unique(neighbour_keys(numbers), return_inverse=True)[1]
+        totals = np.concatenate([_from_planes(data) for data in counts.sort_by("range")["totals"].to_pylist()])
+        others = totals[place] - 1.0  # besides the occurrence at hand
+        alone, pairs, net = others[:len(numbers)], others[len(numbers):], Network(sent.value)
+        alone[numbers == EDGE] -= pairs[0] + 1  # edges beside edges
+        classes, logs = numbers % CLASSES, np.zeros(len(at))
+        for i in range(0, len(at), STEP_WORDS):
+            places = at[i:i + STEP_WORDS]
+            own = classes[places]
+            _, chances, total = net.forward(net.windows(classes, places))
+            chances = chances[np.arange(len(places)), own].astype(np.float64) / total[:, 0]
+            words, total = sizes[own].T
+            share = np.where(own < FREQUENT, 1, (alone[places] + 0.5) / np.maximum(total - 1 + 0.5 * words, 0.5))
+            logs[i:i + STEP_WORDS] = np.log(word_chances(np.maximum(chances, 1e-12) * share, [pairs[places - 1], pairs[places]],
+                                                         [alone[places - 1], alone[places + 1]]))
+        of = np.repeat(np.arange(len(n_tokens)), n_tokens)
+        return pa.table({"doc_id": rows["doc_id"], "n_tokens": n_tokens,
+                         "log_likelihood": np.bincount(of, logs, len(n_tokens)).astype(np.float64)})
+
+    return (parts.groupBy("part").cogroup(count_neighbours(parts, frequent, name).groupBy("part"))
+            .applyInArrow(score, f"doc_id {id_type}, n_tokens long, log_likelihood double")
             .withColumn("per_token", F.expr("try_divide(log_likelihood, n_tokens)")))

@@ -215,5 +215,21 @@ def test_rare_words_are_less_likely_than_common_ones_of_the_same_form(spark):
     rows = [(i, text, "en", "s", 1, 7) for i, text in enumerate(texts)]
     found = {r.doc_id: r.per_token for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
     assert found[301] < found[300] - 0.5
-    shares = pseudo_likelihood.word_shares(draw.integers(0, 9, 1 + pseudo_likelihood.FORMS * pseudo_likelihood.FORM_WORDS))
-    assert np.allclose(np.exp(shares[1:].reshape(pseudo_likelihood.FORMS, -1)).sum(axis=1), 1, atol=1e-3)
+
+
+def test_chances_of_all_words_add_up_to_one():
+    draw = np.random.default_rng(9)
+    base, left, right = draw.dirichlet(np.ones(500)), draw.integers(0, 9, 500), draw.integers(0, 3, 500)
+    assert np.isclose(pseudo_likelihood.word_chances(base, [left, right], [left.sum(), right.sum()]).sum(), 1)
+
+
+def test_order_of_rare_words_of_one_form_counts(spark):
+    draw = np.random.default_rng(10)
+    common = [f"c{i}" for i in range(pseudo_likelihood.FREQUENT)]
+    words = ["".join(draw.choice(list("abcdefghij"), 6)) for _ in range(900)]
+    phrases = [words[i:i + 3] for i in range(0, 900, 3)]
+    texts = [sum((phrases[i] for i in draw.permutation(300)[:40]), []) for _ in range(100)]
+    texts.append(draw.permutation(texts[0]).tolist())
+    docs = spark.createDataFrame([(i, " ".join(common + text), "en", "s", 1, 7) for i, text in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.per_token for r in pseudo_likelihood.score_documents(docs, steps=20).collect()}
+    assert found[0] > found[100] + 0.5
