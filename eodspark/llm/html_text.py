@@ -22,6 +22,8 @@ _NUMBER = re.compile(r"""(colspan|start)\s*=\s*["']?\s*(\d{1,4})""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NOT_SHOWN = set("head title script style template noscript iframe object audio video canvas svg datalist".split())
+#: What may stand in a head; anything else begins the body.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Their content is text up to their own end tag.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe"}
 #: Blocks with an empty line around them, and blocks that only begin a line.
@@ -69,6 +71,9 @@ def build_tree(html: str) -> Node:
         token = _TOKEN.match(html, at)
         at = token.end()
         tag = (token[2] or "").lower()
+        if stack[-1].tag == "head" and (tag not in IN_HEAD | {"html"} and not token[1] if tag else
+                                        token[0].strip() and not token[0].startswith(("<!", "<?"))):
+            close(len(stack) - 1)
         if not tag:
             if not token[0].startswith(("<!", "<?")):
                 stack[-1].children.append(unescape(token[0]))

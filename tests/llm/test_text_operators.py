@@ -181,6 +181,11 @@ def test_page_layout():
     assert html_text.visible_text("") == "" and html_text.visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_a_head_left_open_ends_where_content_begins():
+    assert html_text.visible_text("<html><head><title>T</title> <!-- c --><meta charset=utf-8><p>Text</p> more") == "Text\n\nmore"
+    assert html_text.visible_text("<head><style>p {}</style>\n<template><p>no</p></template>Plain <b>words</b>") == "Plain words"
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     draw = np.random.default_rng(4)
     plain = ["".join(draw.choice(list("aeioulmnrst"), 6)) for _ in range(500)]
