@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|[^<]+|<""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_NUMBER = re.compile(r"""(colspan|start)\s*=\s*["']?\s*(\d{1,4})""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_NUMBER = re.compile(r"\s*(\d{1,4})")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NOT_SHOWN = set("head title script style template noscript iframe object audio video canvas svg datalist".split())
@@ -136,12 +138,26 @@ class _Page:
                 self.write(line.rstrip())
 
 
+def _attributes(node: Node) -> dict[str, str]:
+    """Values by lower-case name; of repeated attributes the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(node.attributes):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
 def _hidden(node: Node) -> bool:
-    return node.tag in NOT_SHOWN or bool(node.attributes and _HIDDEN.search(node.attributes))
+    if node.tag in NOT_SHOWN:
+        return True
+    if not node.attributes or not _MAY_HIDE.search(node.attributes):
+        return False
+    found = _attributes(node)
+    return "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", "")))
 
 
 def _number(node: Node, name: str) -> int:
-    return next((int(n) for key, n in _NUMBER.findall(node.attributes) if key.lower() == name), 1)
+    number = _NUMBER.match(_attributes(node).get(name, "")) if node.attributes else None
+    return int(number[1]) if number else 1
 
 
 def _rows(table: Node) -> tuple[list[Node], list]:

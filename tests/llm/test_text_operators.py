@@ -186,6 +186,13 @@ def test_a_head_left_open_ends_where_content_begins():
     assert html_text.visible_text("<head><style>p {}</style>\n<template><p>no</p></template>Plain <b>words</b>") == "Plain words"
 
 
+def test_only_attributes_hide_and_not_words_in_their_values():
+    shown = ['title="the hidden costs of rent"', 'class="menu hidden lg:flex"', "data-style='display:none'",
+             'style="backface-visibility: hidden"', 'alt="style=\'display:none\'"']
+    gone = ["hidden", 'HIDDEN=""', 'class="a" hidden', "style=display:none", 'style="color: red; display : none"']
+    assert [html_text.visible_text(f"<div {a}>x</div>") for a in shown + gone] == ["x"] * 5 + [""] * 5
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     draw = np.random.default_rng(4)
     plain = ["".join(draw.choice(list("aeioulmnrst"), 6)) for _ in range(500)]
