@@ -148,13 +148,14 @@ def text_features(models: LetterModels, name: str, texts: list[str]) -> np.ndarr
     return out
 
 
-def fit_slope(features: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Logistic regression with a small penalty, by Newton's method."""
+def fit_slope(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Logistic regression of weighted rows with a small penalty, by Newton's method."""
     x = np.column_stack([np.ones(len(features)), features])
     w, penalty = np.zeros(x.shape[1]), np.diag([0.0, *[1e-2] * features.shape[1]])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty + 1e-9 * np.eye(len(w)), x.T @ (toxic - p) - penalty @ w)
+        step = np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + penalty + 1e-9 * np.eye(len(w)),
+                               x.T @ (weight * (toxic - p)) - penalty @ w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -216,7 +217,10 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = MAX
     if held["toxic"].nunique() < 2:  # too few labels to set some aside
         held = (rows.select("text", "toxic")
                 .mapInPandas(measure, "all double, top double, tops double, toxic int").toPandas())
-    models.slope = fit_slope(held[["all", "top", "tops"]].to_numpy(), held["toxic"].to_numpy())
+    # Each text stands for all that its class had before the draw, so the share of toxic texts stays true.
+    toxic = held["toxic"].to_numpy()
+    weight = np.maximum(1, np.array([sizes[0], sizes[1]]) / max_texts)[toxic]
+    models.slope = fit_slope(held[["all", "top", "tops"]].to_numpy(), toxic, weight)
     return models
 
 

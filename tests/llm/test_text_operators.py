@@ -208,6 +208,20 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert toxicity.score(none, models).count() == 0
 
 
+def test_toxicity_keeps_the_share_of_toxic_texts_when_it_draws(spark):
+    draw = np.random.default_rng(11)
+    plain = ["".join(draw.choice(list("aeioulmnrst"), 6)) for _ in range(500)]
+    toxic = draw.random(4000) < 0.1
+    # Made-up texts: the telling word stands in most toxic ones and in some others.
+    rows = [(i, " ".join([*draw.choice(plain, 30), *["zwick"] * int(draw.random() < (0.6 if bad else 0.1))]), "en", "s", 1, 7)
+            for i, bad in enumerate(toxic)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id bigint, toxic int")
+    for most in (10_000, 300):
+        scores = [r.toxicity for r in toxicity.score(docs, toxicity.fit(docs, labels, toxicity.training_part(), most)).collect()]
+        assert abs(np.mean(scores) - 0.1) < 0.06
+
+
 def test_ordered_text_is_likelier_than_shuffled(spark, docs, none):
     draw = np.random.default_rng(6)
     text = "the cat sat on the mat and the dog ran to the park".split()
