@@ -113,10 +113,11 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, bucket_members: int
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
                     radius: int = 3) -> DataFrame:
-    """One row for each document: the id, ``text_hash``, ``fp`` (signed) and ``component_id``.
+    """One row for each document: the id, ``text_hash``, ``fp`` (signed), ``component`` and ``component_id``.
 
-    Documents whose fingerprints differ in at most ``radius`` bits are linked; the component
-    is the smallest id reachable. A NULL text is empty; empty texts share the fingerprint 0 and
+    Documents whose fingerprints differ in at most ``radius`` bits are linked; ``component`` is the
+    smallest fingerprint reachable and ``component_id`` the smallest id, which other components
+    share if ids are repeated or NULL. A NULL text is empty; empty texts share the fingerprint 0 and
     are linked like others. Repeated rows stay repeated. A NULL id never names a component
     unless all its ids are NULL.
     """
@@ -139,9 +140,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct())
     linked = linked.withColumnRenamed("node", "fp").join(nodes, "fp")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    moved = linked.join(lowest, "component").select("fp", "component_id")
-    names = nodes.join(moved, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"))
-    return signed.join(names, "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component_id")
+    moved = linked.join(lowest, "component").select("fp", "component", "component_id")
+    names = nodes.join(moved, "fp", "left").select(
+        "fp", F.coalesce("component", "fp").alias("component"), F.coalesce("component_id", "first_id").alias("component_id"))
+    return signed.join(names, "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
@@ -152,7 +154,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> Da
     """
     found = near_duplicates(docs, width=width, radius=radius)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    keep = found.groupBy("component_id").agg(F.min(first).alias("k")).select(
+    keep = found.groupBy("component").agg(F.min(first).alias("k")).select(
         F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash"))
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     once = Window.partitionBy("doc_id", "_hash").orderBy(F.lit(0))

@@ -71,6 +71,14 @@ def test_one_of_each_group_of_near_duplicates_stays(docs, none):
     assert simhash.drop_near_duplicates(none).count() == 0
 
 
+def test_different_texts_with_one_id_or_none_stay(spark):
+    draw = np.random.default_rng(12)
+    texts = [" ".join(f"w{n}" for n in draw.integers(0, 10_000, 80)) for _ in range(4)]
+    rows = [(doc_id, text, "en", "s", 1, 7) for doc_id, text in zip([None, None, 5, 5], texts)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows + rows[:1], DOCS)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_contaminated_words_equal_a_plain_search(spark, docs, none):
     texts = _texts()
     items = [(1, " ".join(texts[3].split()[100:130])), (2, texts[2].upper()), (2, "ONE!"), (3, None), (4, "  "),
