@@ -1,8 +1,8 @@
 """Market breadth, regime, series-group performance and the daily context.
 
 Breadth is a per-date aggregate (partial aggregation before the shuffle, so a
-date's rows never meet in one task except for the exact median, which holds
-one value per instrument of that date). The date spine, breadth and regime
+date's rows never meet in one buffer; the exact median sorts the counts of a
+date's distinct changes, which can spill). The date spine, breadth and regime
 inputs come from one per-date aggregation; the regime's trailing calendar
 window then runs over that per-date table (one row per trading day, bounded
 by the calendar rather than the data). Group performance fans each bar out to
@@ -36,6 +36,20 @@ def breadth_rows(bars: DataFrame) -> DataFrame:
                       & (F.col("close_price") > 0))
 
 
+def median_change(rows: DataFrame) -> DataFrame:
+    """``_date, median_change_pct``: the exact median of ``chg`` per date, from running totals over its counts."""
+    day = Window.partitionBy("trading_date")
+    counts = rows.groupBy("trading_date", "chg").agg(F.count(F.lit(1)).alias("_n"))
+    placed = counts.select("trading_date", "chg", "_n", F.sum("_n").over(day).alias("_all"),
+                           F.sum("_n").over(day.orderBy("chg").rowsBetween(Window.unboundedPreceding, 0)).alias("_end"))
+
+    def at(place: str) -> Column:
+        return F.max(F.when(F.expr(f"{place} >= _end - _n and {place} < _end"), F.col("chg")))
+
+    return placed.groupBy(F.col("trading_date").alias("_date")).agg(
+        (at("(_all - 1) div 2") * 0.5 + at("_all div 2") * 0.5).alias("median_change_pct"))
+
+
 def market_breadth(bars: DataFrame) -> DataFrame:
     rows = breadth_rows(bars).select("trading_date", "close_price", "prev_close", "no_of_shrs",
                                      change_pct().alias("chg"))
@@ -49,8 +63,9 @@ def market_breadth(bars: DataFrame) -> DataFrame:
         F.sum(F.when(up, F.col("no_of_shrs")).otherwise(F.lit(0))).alias("_up_vol"),
         F.sum(F.when(down, F.col("no_of_shrs")).otherwise(F.lit(0))).alias("_down_vol"),
         F.avg("chg").alias("avg_change_pct"),
-        F.percentile("chg", 0.5).alias("median_change_pct"),
     )
+    median = median_change(rows)
+    agg = agg.join(median, agg["trading_date"].eqNullSafe(median["_date"]))
     moved = F.col("_up_vol") + F.col("_down_vol")
     return agg.select(
         "trading_date", "total_stocks", "advances", "declines", "unchanged",

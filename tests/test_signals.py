@@ -310,3 +310,14 @@ def test_contract_lookup_substring_match(spark):
     assert word == {"1": None, "2": None, "3": None, "4": None}
     # Substrings: "LT" inside "LTD"; "POWER" (priority 3) loses to "LT" (priority 2).
     assert sub == {"1": "LT", "2": "LT", "3": None, "4": None}
+
+
+def test_median_change_is_exact_without_a_buffer_of_all_values(spark):
+    from eodspark.operators.market import market_breadth
+
+    closes = [(1, [101, 103, 103, 110]), (2, [90, 95, 120]), (None, [100, 104])]
+    bars = spark.createDataFrame([(day, float(close), 100.0, 5) for day, of_day in closes for close in of_day],
+                                 "trading_date int, close_price double, prev_close double, no_of_shrs long")
+    found = market_breadth(bars)
+    assert {r.trading_date: round(r.median_change_pct, 9) for r in found.collect()} == {1: 3.0, 2: -5.0, None: 2.0}
+    assert "percentile(" not in found._jdf.queryExecution().toString()
