@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark.llm import (decontamination, html_text, licenses, packing, pseudo_likelihood, quality, sharding,
-                          simhash, token_files, toxicity)
+                          simhash, token_alignment, token_counts, token_files, toxicity, vector_codes)
 from eodspark.session import new_run_dir
 from eodspark.tables import read_table
 
 SHARDS = 16
+MAX_TOKENS = 512
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _checksum(data: Column) -> Column:
@@ -95,3 +96,21 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each document and whether the fixed and the adaptive rules keep it."""
     return (quality.judge(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "counts.*", "base_failed", "kept"))
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens in a byte-level and a sentence-piece vocabulary correspond."""
+    return token_alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_path(),
+                                            tokenizer_path("piece_bpe_32k.model"))
+
+
+def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of each document and whether they exceed one context."""
+    return (token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path())
+            .withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with what the code loses."""
+    found = vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
