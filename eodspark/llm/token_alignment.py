@@ -16,12 +16,12 @@ A token in every document is one entry in each run, so no task gets more for it.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import heapq
 from array import array
-from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby, repeat
+from itertools import chain, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from eodspark.session import new_run_dir
 
 RADIXES = 1024
 #: A run is closed at so many different pieces, pieces in all or documents.
-RUN_PIECES, RUN_WORDS, RUN_TEXTS = 300_000, 6_000_000, 50_000
+RUN_PIECES, RUN_WORDS, RUN_TEXTS = 200_000, 6_000_000, 50_000
 _DOCUMENT, _PIECES = -2, -1  # kinds of rows beside the radixes
 _SHIFT = 32  # a pair is one number: first token, then second token
 
@@ -52,69 +52,85 @@ def vocabulary_bytes(encoder: JsonTokenizer | ModelTokenizer) -> list[bytes]:
             for i in range(model.get_piece_size()) for piece in [model.id_to_piece(i)]]
 
 
-def shared_groups(a_ids: list[int], b_ids: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> Iterator[tuple]:
-    """The tokens of both sides between the places where both have a token's end."""
-    first_a = first_b = b = b_end = a_end = 0
-    for a, token in enumerate(a_ids, 1):
-        a_end += len(a_bytes[token])
-        while b_end < a_end:
-            b_end += len(b_bytes[b_ids[b]])
-            b += 1
-        if a_end == b_end:
-            yield a_ids[first_a:a], b_ids[first_b:b]
-            first_a, first_b = a, b
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in one array, and how many each list has."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), sizes
 
 
-def _links(group_a: list[int], group_b: list[int]) -> Iterator[tuple[int, int]]:
-    """Each linked pair of ids with its number of occurrences; repeated ids are counted, not paired again."""
-    b = Counter(group_b).items()
-    for x, m in Counter(group_a).items():
-        for y, n in b:
-            yield x << _SHIFT | y, m * n
+class Side:
+    """One vocabulary: its encoder and, by token id, the bytes and their number."""
+
+    def __init__(self, path: str):
+        self.encoder = tokenizer(path, plain=True)
+        self.bytes = vocabulary_bytes(self.encoder)
+        self.sizes = np.fromiter(map(len, self.bytes), np.int64, len(self.bytes))
+
+    def joined(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids))
+
+
+@functools.lru_cache(maxsize=1)
+def both_sides(a_path: str, b_path: str) -> tuple[Side, Side, list[str]]:
+    """Both vocabularies of this process, and how their tokens are written inside and at the end of a group's side."""
+    a, b = Side(a_path), Side(b_path)
+    return a, b, [f"{i}{mark}" for side, last in ((a, "|"), (b, ";")) for i in range(len(side.bytes)) for mark in (",", last)]
 
 
 class Run:
     """The aligned texts of a task since its last run was closed."""
 
-    def __init__(self, a: JsonTokenizer | ModelTokenizer, b: JsonTokenizer | ModelTokenizer,
-                 a_bytes: list[bytes], b_bytes: list[bytes]):
-        self.a, self.b, self.a_bytes, self.b_bytes = a, b, a_bytes, b_bytes
+    def __init__(self, a: Side, b: Side, written: list[str]):
+        self.a, self.b, self.written = a, b, written
         self.places: dict[str, int] = {}
         self.groups: list[str] = []
         self.sizes = array("q")  # four for each piece: tokens of either side, groups, links
-        self.pairs, self.times, self.n_pairs = array("Q"), array("q"), array("q")
+        self.pairs, self.times, self.n_pairs = array("q"), array("q"), array("q")
         self.words: list[np.ndarray] = []
         self.n_words = 0
 
     def _align(self, pieces: list[str]) -> None:
-        for piece, a_ids, b_ids in zip(pieces, self.a.encode_later(pieces), self.b.encode_later(pieces)):
-            self.places[piece] = len(self.places)
-            data = b" " + piece.encode()
-            if (b"".join(map(self.a_bytes.__getitem__, a_ids)) != data
-                    or b"".join(map(self.b_bytes.__getitem__, b_ids)) != data):
-                self.groups.append("")  # such a piece leaves its whole text without tokens
-                self.sizes.extend((0, 0, 0, 0))
-                self.n_pairs.append(0)
-                continue
-            names, links, known = [], 0, len(self.pairs)
-            for x, y in shared_groups(a_ids, b_ids, self.a_bytes, self.b_bytes):
-                names.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                links += len(x) * len(y)
-                if len(x) == len(y) == 1:
-                    self.pairs.append(x[0] << _SHIFT | y[0])
-                    self.times.append(1)
-                else:
-                    for pair, n in _links(x, y):
-                        self.pairs.append(pair)
-                        self.times.append(n)
-            self.groups.append(";".join(names))
-            self.sizes.extend((len(a_ids), len(b_ids), len(names), links))
-            self.n_pairs.append(len(self.pairs) - known)
+        """Add new pieces: cut both sides' tokens at the bytes where both end, and link what shares a group."""
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
+        ids = [side.encoder.encode_later(pieces) for side in (self.a, self.b)]
+        texts = [b" " + piece.encode() for piece in pieces]
+        for i, (text, x, y) in enumerate(zip(texts, *ids)):
+            if self.a.joined(x) != text or self.b.joined(y) != text:
+                ids[0][i] = ids[1][i] = []  # such a piece leaves its whole text without tokens
+        (a, n_a), (b, n_b) = map(_flat, ids)
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        in_a, in_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
+        of_piece = np.searchsorted(np.cumsum(n_a), np.cumsum(in_a))  # the piece of each group
+
+        tokens = np.empty(len(a) + len(b), np.int64)
+        last_a, last_b = np.append(np.diff(group_a) > 0, True)[:len(a)], np.append(np.diff(group_b) > 0, True)[:len(b)]
+        tokens[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = 2 * a + last_a
+        tokens[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = 2 * (len(self.a.bytes) + b) + last_b
+        marks, ends = list(map(self.written.__getitem__, tokens.tolist())), np.cumsum(n_a + n_b).tolist()
+        self.groups += ["".join(marks[i:j]) for i, j in zip([0, *ends], ends)]
+
+        # Ids that repeat in a group are linked once, with their number of occurrences.
+        (key_a, m), (key_b, n) = (np.unique(group << _SHIFT | side, return_counts=True)
+                                  for group, side in ((group_a, a), (group_b, b)))
+        own_a, own_b = key_a >> _SHIFT, key_b >> _SHIFT
+        partners = np.bincount(own_b, minlength=len(cuts))
+        repeat_a = partners[own_a]
+        at_b = np.arange(repeat_a.sum()) + np.repeat((np.cumsum(partners) - partners)[own_a] - np.cumsum(repeat_a) + repeat_a, repeat_a)
+        ids_only = (1 << _SHIFT) - 1
+        self.pairs.frombytes((np.repeat((key_a & ids_only) << _SHIFT, repeat_a) | key_b[at_b] & ids_only).tobytes())
+        self.times.frombytes((np.repeat(m, repeat_a) * n[at_b]).tobytes())
+        linked = np.bincount(of_piece[own_a], repeat_a, len(pieces)).astype(np.int64)
+        self.n_pairs.frombytes(linked.tobytes())
+        links = np.bincount(of_piece, in_a * in_b, len(pieces)).astype(np.int64)
+        self.sizes.frombytes(np.stack([n_a, n_b, np.bincount(of_piece, minlength=len(pieces)), links], axis=1).tobytes())
 
     def add(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], list[bytes]]:
         """The sizes, the digest of the groups and the pieces of each text."""
         split = [split_text(text) if text else [] for text in texts]
-        self._align(list(set().union(*split).difference(self.places)))
+        if new := list(set().union(*split).difference(self.places)):
+            self._align(new)
         sizes, digests, data = np.zeros((len(texts), 4), np.int64), [], []
         known = np.frombuffer(self.sizes, np.int64).reshape(-1, 4)
         for i, pieces in enumerate(split):
@@ -124,12 +140,12 @@ class Run:
                 found, digest = found[:0], ""
             else:
                 sizes[i] = each.sum(axis=0)
-                digest = hashlib.sha256(";".join(map(self.groups.__getitem__, found.tolist())).encode()).hexdigest()
+                digest = hashlib.sha256("".join(map(self.groups.__getitem__, found.tolist()))[:-1].encode()).hexdigest()
             self.words.append(found)
             self.n_words += len(found)
             digests.append(digest)
             data.append(found.tobytes())
-        del known  # arrays that are looked at can't grow
+        del known, each  # arrays that are looked at can't grow
         return sizes, digests, data
 
     def full(self) -> bool:
@@ -137,24 +153,25 @@ class Run:
 
     def close(self, radixes: int) -> Iterator[tuple[int, bytes]]:
         """The run's pieces and, for each radix, its pairs with their numbers of documents."""
-        codes, at = np.unique(np.frombuffer(self.pairs, np.uint64), return_inverse=True)
+        codes, at = np.unique(np.frombuffer(self.pairs, np.int64), return_inverse=True)
         n_pairs = np.frombuffer(self.n_pairs, np.int64)
         starts, documents = np.cumsum(n_pairs) - n_pairs, np.zeros(len(codes), np.int64)
-        for i in range(0, len(self.words), 500):
-            words = self.words[i:i + 500]
-            text = np.repeat(np.arange(len(words)), [len(found) for found in words])
-            text, piece = np.divmod(np.unique(text * len(n_pairs) + np.concatenate(words)), max(1, len(n_pairs)))
+        step = max(1, (1 << 24) // max(1, len(codes)))
+        for i in range(0, len(self.words), step):
+            words = self.words[i:i + step]
+            piece, text = np.concatenate(words), np.repeat(np.arange(len(words)), [len(found) for found in words])
             n = n_pairs[piece]
             link = np.arange(n.sum()) + np.repeat(starts[piece] - np.cumsum(n) + n, n)
-            met = np.unique(np.repeat(text, n) * len(codes) + at[link])
-            documents += np.bincount(met % max(1, len(codes)), minlength=len(codes))
+            met = np.zeros((len(words), len(codes)), bool)
+            met[np.repeat(text, n), at[link]] = True
+            documents += met.sum(axis=0)
         # Pairs by radix and, within each, by first and second token.
         radix = _radix(codes, radixes)
         order = np.argsort(radix, kind="stable")
-        place = np.empty(len(order), np.uint32)
+        place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        yield _PIECES, _packed(n_pairs, place[at].astype(np.int64), np.frombuffer(self.times, np.int64))
-        codes, documents = codes[order].view(np.int64), documents[order]
+        yield _PIECES, _packed(n_pairs, place[at], np.frombuffer(self.times, np.int64))
+        codes, documents = codes[order], documents[order]
         ends = np.searchsorted(radix[order], np.arange(radixes + 1))
         for r, (first, last) in enumerate(zip(ends[:-1], ends[1:])):
             if last > first:
@@ -162,7 +179,8 @@ class Run:
 
 
 def _radix(codes: np.ndarray, radixes: int) -> np.ndarray:
-    return ((codes >> np.uint64(_SHIFT)) * np.uint64(0x9E3779B1) >> np.uint64(8)) % np.uint64(radixes)
+    """The part that a pair belongs to, by a hash of its first token."""
+    return ((codes >> _SHIFT) * 0x9E3779B1 & 0xFFFFFFFF) % radixes
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -232,8 +250,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, id_col: str = "d
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        sides = tokenizer(a_path, plain=True), tokenizer(b_path, plain=True)
-        sides += tuple(map(vocabulary_bytes, sides))
+        sides = both_sides(a_path, b_path)
         part, number, run, schema = TaskContext.get().partitionId(), 0, Run(*sides), None
 
         def closed() -> Iterator[pa.RecordBatch]:

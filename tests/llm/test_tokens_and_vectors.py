@@ -76,8 +76,8 @@ def _aligned(rows) -> Counter:
         groups = []
         if text and b"".join(of_a[i] for i in x) == data == b"".join(of_b[i] for i in y):
             ends = [set(np.cumsum([len(of[i]) for i in ids]).tolist()) for of, ids in ((of_a, x), (of_b, y))]
-            cuts = sorted(ends[0] & ends[1])
-            groups = [([], []) for _ in cuts]
+            cuts = np.array(sorted(ends[0] & ends[1]))
+            groups = [([], []) for _ in range(len(cuts))]
             for side, (of, ids) in enumerate(((of_a, x), (of_b, y))):
                 at = 0
                 for i in ids:
