@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|[^<]+|<""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: A quote begins a value only right after the equals sign; one that is never closed ends with its tag.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|
+    <(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+|[^>=])*+)>|[^<]+|<""", re.S | re.X)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 _MAY_HIDE = re.compile(r"hidden|style", re.I)
 _HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _NUMBER = re.compile(r"\s*(\d{1,4})")
@@ -27,7 +29,7 @@ NOT_SHOWN = set("head title script style template noscript iframe object audio v
 #: What may stand in a head; anything else begins the body.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Their content is text up to their own end tag.
-RAW = {"script", "style", "title", "textarea", "noscript", "iframe"}
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I | re.A) for tag in "script style title textarea noscript iframe".split()}
 #: Blocks with an empty line around them, and blocks that only begin a line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset".split())
 BLOCKS = SPACED | set("""address article aside body center details dialog dd div dt figcaption footer form header hgroup
@@ -54,7 +56,7 @@ class Node:
 def build_tree(html: str) -> Node:
     """The elements of a page, with those closed that the markup leaves open."""
     root = Node("html")
-    stack, lowered, at = [root], html.lower(), 0
+    stack, at = [root], 0
     opened: dict[str, int] = {}
 
     def close(to: int) -> None:
@@ -92,8 +94,8 @@ def build_tree(html: str) -> Node:
             node = Node(tag, token[3])
             stack[-1].children.append(node)
             if tag in RAW:
-                end = lowered.find(f"</{tag}", at)
-                end = len(html) if end < 0 else end
+                ended = RAW[tag].search(html, at)
+                end = ended.start() if ended else len(html)
                 node.children.append(unescape(html[at:end]) if tag in ("title", "textarea") else html[at:end])
                 at = end
                 ended = _TOKEN.match(html, at)
