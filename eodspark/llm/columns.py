@@ -37,3 +37,11 @@ def windows(items: Column, width: int | Column, each: Callable[[Column], Column]
 def broadcast_up_to(stored: DataFrame, max_rows: int) -> DataFrame:
     """A stored table marked for broadcast if it has few enough rows; else as it is, for a shuffled join."""
     return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+
+
+def kept_rows(docs: DataFrame, used: list[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``keep`` keeps of their columns ``used``.
+
+    The whole rows travel along as one column, so no input column can meet one of the filter's own.
+    """
+    return keep(docs.select(*used, F.struct("*").alias("_row"))).select("_row.*")

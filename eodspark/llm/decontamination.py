@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodspark.llm.columns import broadcast_up_to, let, plain_words, windows
+from eodspark.llm.columns import broadcast_up_to, kept_rows, let, plain_words, windows
 from eodspark.session import shared_dir
 
 SPAN = 13
@@ -107,6 +107,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which less than a twentieth stands in the benchmark; columns unchanged."""
     found = (contaminated_words(docs, benchmark).where(is_contaminated())
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct().checkpoint())
-    rows = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = rows["doc_id"].eqNullSafe(found["_id"]) & (rows["_text_hash"] == found["_hash"])
-    return rows.join(broadcast_up_to(found, BROADCAST_ROWS), same, "left_anti").select(*docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
+    return kept_rows(docs, ["doc_id", "text"],
+                     lambda rows: rows.join(broadcast_up_to(found, BROADCAST_ROWS), same, "left_anti"))

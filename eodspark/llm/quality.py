@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodspark.llm.columns import broadcast_up_to, let, white_space_words, windows
+from eodspark.llm.columns import broadcast_up_to, kept_rows, let, white_space_words, windows
 from eodspark.session import shared_dir
 
 MIN_WORDS = 50
@@ -107,4 +107,4 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the fixed and the adaptive rules keep; columns unchanged."""
-    return judge(docs).where("kept").select(*docs.columns)
+    return kept_rows(docs, ["text", "lang", "source"], lambda rows: judge(rows).where("kept"))

@@ -19,12 +19,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eodspark.llm.columns import broadcast_up_to, kept_rows
 from eodspark.llm.components import connected_components
 from eodspark.session import shared_dir
 
 BITS = 64
 #: Buckets with more members are split by further masks.
 BUCKET_MEMBERS = 512
+#: Largest tables that are sent to every executor; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 200_000
 
 
 def fingerprint(text: bytes, width: int = 3) -> int:
@@ -142,8 +145,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     moved = linked.join(lowest, "component").select("fp", "component", "component_id")
     names = nodes.join(moved, "fp", "left").select(
-        "fp", F.coalesce("component", "fp").alias("component"), F.coalesce("component_id", "first_id").alias("component_id"))
-    return signed.join(names, "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component", "component_id")
+        "fp", F.coalesce("component", "fp").alias("component"),
+        F.coalesce("component_id", "first_id").alias("component_id")).checkpoint()
+    return signed.join(broadcast_up_to(names, BROADCAST_ROWS), "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
@@ -152,12 +156,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> Da
     Of rows that share that id the one with the smallest text hash stays, and of exact copies
     of a row one. Columns are unchanged.
     """
-    found = near_duplicates(docs, width=width, radius=radius)
-    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    keep = found.groupBy("component").agg(F.min(first).alias("k")).select(
-        F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash"))
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    once = Window.partitionBy("doc_id", "_hash").orderBy(F.lit(0))
-    rows = (docs.withColumn("_hash", text_hash).withColumn("_copy", F.row_number().over(once)).where("_copy = 1"))
-    same = rows["doc_id"].eqNullSafe(keep["_id"]) & (rows["_hash"] == keep["_hash"])
-    return rows.join(keep, same, "left_semi").select(*docs.columns)
+    found = near_duplicates(docs, width=width, radius=radius).select("component", "doc_id", "text_hash").checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = (found.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
+             .select("component", "first").checkpoint())
+    shared = found.join(broadcast_up_to(first, BROADCAST_ROWS), "component").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), (order == F.col("first")).alias("_first"))
+    # Only rows of shared components are looked up; all others stay as they are.
+    listed = shared.groupBy("_id", "_hash", "_first").agg(F.count("*").alias("_copies")).checkpoint()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+        gone = listed.where("not _first or _copies > 1")
+        single = rows.join(broadcast_up_to(gone, BROADCAST_ROWS), same, "left_anti")
+        copies = rows.join(broadcast_up_to(listed.where("_first and _copies > 1"), BROADCAST_ROWS), same, "left_semi")
+        once = Window.partitionBy("doc_id", "_text_hash").orderBy(F.lit(0))
+        copies = copies.withColumn("_copy", F.row_number().over(once)).where("_copy = 1").drop("_copy")
+        return single.unionByName(copies)
+
+    return kept_rows(docs, ["doc_id", "text"], keep)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eodspark.llm.columns import kept_rows
 from eodspark.llm.worker_words import remembered
 from eodspark.session import shared_dir
 
@@ -178,8 +179,8 @@ def _gram_counts(frames):
             marked = _START * (ORDER - 1) + word + _END
             for i in range(len(marked) - ORDER + 1):
                 seen[marked[i:i + ORDER]] += n
-    keys = list(grams[0].keys() | grams[1].keys())
-    yield pd.DataFrame({"gram": keys, "ordinary": [grams[0][k] for k in keys], "toxic": [grams[1][k] for k in keys]})
+    if keys := list(grams[0].keys() | grams[1].keys()):
+        yield pd.DataFrame({"gram": keys, "ordinary": [grams[0][k] for k in keys], "toxic": [grams[1][k] for k in keys]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = MAX_TEXTS) -> LetterModels | None:
@@ -250,4 +251,5 @@ def training_part(id_col: str = "doc_id") -> Column:
 
 def drop_toxic(docs: DataFrame, all_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are less likely toxic than not, by models learnt on ``all_docs``; columns unchanged."""
-    return score(docs, fit(all_docs, labels, training_part())).where("toxicity < 0.5").select(*docs.columns)
+    models = fit(all_docs, labels, training_part())
+    return kept_rows(docs, ["text"], lambda rows: score(rows, models).where("toxicity < 0.5"))
