@@ -1,61 +1,46 @@
-"""Token ids of whole texts, with the ids of repeated words kept in memory.
+"""Token ids of whole texts, with the ids of repeated pieces kept in memory.
 
-A byte-level BPE splits a text before every space that starts a word, so the
-ids of a text are the ids of its space-separated pieces, one after the other.
-Most pieces of a corpus repeat, and each is encoded once per worker process.
+The ids of a text are those of its pieces between spaces, one after the other. Most pieces of a
+corpus repeat, and each is encoded once per worker process. The string of a special token in a
+text is that token, as the tokenizers library has it.
 """
 
 from __future__ import annotations
 
 import functools
-import json
-import os
-import re
-
-import numpy as np
+from array import array
 
+from eodspark.llm.spaced_pieces import split_text, tokenizer
 from eodspark.llm.worker_words import remembered
 
 MAX_CACHED_PIECES = 1_200_000
-#: A space inside a run of white space does not start a word.
-_INNER_SPACE = re.compile(r"\s \s|\s \Z")
+
+
+def _packed(ids: list[list[int]]) -> list[bytes]:
+    return [array("I", x).tobytes() for x in ids]
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
     def __init__(self, tokenizer_path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        # The strings of special tokens are ordinary text when a document contains them.
-        self._tokenizer.encode_special_tokens = True
-        rules = json.loads(self._tokenizer.to_str())
-        split = rules["pre_tokenizer"] or {}
-        self._by_piece = (rules["normalizer"] is None and split.get("type") == "ByteLevel"
-                          and not split.get("add_prefix_space") and split.get("use_regex", True))
+        self._tokenizer = tokenizer(tokenizer_path)
         self._name = f"ids of {tokenizer_path}"
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text; an empty text has none."""
-        if not self._by_piece:
-            return self._encode(texts)
-        known, out = remembered(self._name, MAX_CACHED_PIECES), []
+        encoder, out = self._tokenizer, []
+        if not encoder.by_piece:
+            return _packed(encoder.encode(texts))
+        known = remembered(self._name, MAX_CACHED_PIECES)
         for text in texts:
-            if _INNER_SPACE.search(text):
-                out.append(self._encode([text])[0])
+            if encoder.whole.search(text):
+                out += _packed(encoder.encode([text]))
                 continue
-            first, *rest = text.split(" ")
-            new = list(set(rest).difference(known))
-            if new:
-                known.update(zip(new, self._encode([" " + piece for piece in new])))
-            head = self._encode([first])[0] if first else b""
-            out.append(head + b"".join(map(known.__getitem__, rest)))
+            first, *rest = split_text(text)
+            if new := list(set(rest).difference(known)):
+                known.update(zip(new, _packed(encoder.encode_later(new))))
+            out.append(b"".join([*_packed(encoder.encode([first])), *map(known.__getitem__, rest)]))
         return out
 
 

@@ -80,7 +80,7 @@ def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of each document's pieces in sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path()).drop("ids")
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(), with_ids=False)
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -132,7 +133,6 @@ def test_token_files_give_the_ids_back(spark, docs, none, tmp_path, bits):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     token_files.write_token_files(docs, f"file://{tmp_path}/a", TOKENIZER, bits=bits, block_ids=1000)
     found = sorted(token_files.read_token_files(spark, f"file://{tmp_path}/a").collect(), key=lambda r: r.start)
     want = Counter((r.doc_id, tuple(plain.encode(r.text or "", add_special_tokens=False).ids) + (0,)) for r in docs.collect())
@@ -145,7 +145,18 @@ def test_token_files_give_the_ids_back(spark, docs, none, tmp_path, bits):
 
 @with_tokenizer
 def test_packing_places_every_token_once(docs, none):
-    found = packing.pack_documents(docs, TOKENIZER, capacity=256, group_pieces=40).toPandas()
+    from tokenizers import Tokenizer
+
+    plain, want = Tokenizer.from_file(TOKENIZER), Counter()
+    for r in docs.collect():
+        ids = [*plain.encode(r.text or "", add_special_tokens=False).ids, 0]
+        cuts = [0, *range(len(ids) % 256 or 256, len(ids) + 1, 256)]
+        for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            data = np.array(ids[start:end], "<u4").tobytes()
+            want[r.doc_id, piece, start, end - start, zlib.crc32(data), data] += 1
+    rows = packing.pack_documents(docs, TOKENIZER, capacity=256, group_pieces=40)
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32, bytes(r.ids)) for r in rows.collect()) == want
+    found = packing.pack_documents(docs, TOKENIZER, capacity=256, group_pieces=40, with_ids=False).toPandas()
     for _, of in found.groupby("sequence_id"):
         of = of.sort_values("offset")
         assert of["length"].sum() <= 256 and (of["offset"] == of["length"].cumsum() - of["length"]).all()
@@ -161,6 +172,22 @@ def test_local_search_empties_bins():
     assert len(set(last.tolist())) < len(set(first.tolist()))
 
 
+def test_local_search_ends_only_when_no_exchange_is_left():
+    draw = np.random.default_rng(13)
+    for _ in range(20):
+        sizes = draw.integers(20, 60, 40)
+        bins = packing.improve(sizes, packing.best_fit(sizes, 100), 100)
+        contents = [sizes[bins == at].tolist() for at in set(bins.tolist())]
+        if len(contents) == -(-sizes.sum() // 100):
+            continue
+        for source in contents:
+            for target in contents:
+                if target is source or not sum(source) <= sum(target) < 100:
+                    continue
+                returned = [0, *target, *(a + b for i, a in enumerate(target) for b in target[i + 1:])]
+                assert not any(0 < size - back <= 100 - sum(target) for size in source for back in returned)
+
+
 def test_shards_have_no_gaps_and_grow_into_the_new_one(docs, none):
     found = sharding.assign_shards(docs, "doc_id", 4).toPandas()
     assert all(sorted(of) == list(range(len(of))) for _, of in found.groupby("shard")["slot"])
@@ -189,6 +216,14 @@ def test_page_layout():
     assert html_text.visible_text("") == "" and html_text.visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_text_after_odd_tags_stays():
+    pages = {"<p>İstanbul İzmir</p><script>var a;</script>Hello all<b>end</b>": "İstanbul İzmir\n\nHello allend",
+             "<p title=it's>Hello, don't go</p><p>More</p>": "Hello, don't go\n\nMore",
+             "<p title=it's>Hello</p>": "Hello", "<p title='a>b' class=x/y>c</p>": "c",
+             '<p title="never closed>x</p><p>y</p>': "x\n\ny", "<script>a</scripts>b</SCRIPT >c": "c"}
+    assert {page: html_text.visible_text(page) for page in pages} == pages
+
+
 def test_a_head_left_open_ends_where_content_begins():
     assert html_text.visible_text("<html><head><title>T</title> <!-- c --><meta charset=utf-8><p>Text</p> more") == "Text\n\nmore"
     assert html_text.visible_text("<head><style>p {}</style>\n<template><p>no</p></template>Plain <b>words</b>") == "Plain words"
@@ -216,6 +251,30 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert toxicity.score(none, models).count() == 0
 
 
+def test_toxicity_learns_when_most_tasks_read_no_labelled_text(spark, tmp_path):
+    rows = [(i, f"calm words again {i}" if i % 2 else f"zwick words zwock {i}", "en", "s", 1, 7) for i in range(400)]
+    spark.createDataFrame(rows, DOCS).repartitionByRange(8, "doc_id").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id bigint, toxic int")
+    found = toxicity.score(docs, toxicity.fit(docs, labels, toxicity.training_part())).collect()
+    assert all((r.toxicity >= 0.5) == (r.doc_id % 2 == 0) for r in found)
+    assert list(toxicity._gram_counts([])) == []
+
+
+def test_filters_leave_columns_with_their_own_names_alone(spark):
+    draw = np.random.default_rng(14)
+    texts = [" ".join(f"w{n}" for n in draw.integers(0, 10_000, 80)) for _ in range(6)]
+    own = ["kept", "counts", "base_failed", "toxicity", "_hash", "_text_hash", "_id", "_copy", "component", "lang_"]
+    rows = [(i, text, "en", "s", *(f"{name}{i}" for name in own)) for i, text in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *own])
+    bench = spark.createDataFrame([(1, texts[5])], "item_id int, text string")
+    labels = spark.createDataFrame([(0, 1)], "doc_id bigint, toxic int")
+    for found, gone in ((quality.keep_good(docs), []), (toxicity.drop_toxic(docs, docs, labels), []),
+                        (simhash.drop_near_duplicates(docs), [6]), (decontamination.drop_contaminated(docs, bench), [5])):
+        assert found.columns == docs.columns
+        assert sorted(map(tuple, found.collect())) == [row for row in rows if row[0] not in gone]
+
+
 def test_toxicity_keeps_the_share_of_toxic_texts_when_it_draws(spark):
     draw = np.random.default_rng(11)
     plain = ["".join(draw.choice(list("aeioulmnrst"), 6)) for _ in range(500)]
