@@ -3,7 +3,7 @@
 A landed file is one row whose ``content`` holds the whole file. Its lines are
 exploded within the task that read the row, with the file's parsed header
 carried on every line, so mapping fields by header name needs no shuffle and no
-join. Zipped files are opened on the executors by an Arrow-batched pandas UDF;
+join. Zipped files are unpacked on the executors as a stream of blocks of lines;
 everything after that is built-in column expressions.
 """
 
@@ -12,44 +12,57 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+
+#: How much of an archived file is unpacked at a time.
+BLOCK_BYTES = 1 << 20
 
 # A comma outside double quotes: followed by an even number of quote characters.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _QUOTED = r'^"(.*)"$'
 
 
-def _first_member_text(blob: bytes | None, suffix: str) -> str | None:
+def member_lines(blob: bytes | None, suffix: str) -> Iterator[list[str]]:
+    """The lines of an archive's first member whose name ends in ``suffix``, in lists of about ``BLOCK_BYTES``.
+
+    The member is decompressed as it is read, first once to its end: an archive that is damaged,
+    cut off or encrypted gives no lines at all, as does one without such a member.
+    """
     if blob is None:
-        return None
+        return
     try:
         with zipfile.ZipFile(io.BytesIO(blob)) as archive:
-            names = [n for n in archive.namelist() if not n.endswith("/")]
-            if suffix:
-                names = [n for n in names if n.lower().endswith(suffix)]
+            names = [n for n in archive.namelist() if not n.endswith("/") and n.lower().endswith(suffix)]
             if not names:
-                return None
-            return archive.read(names[0]).decode("utf-8", errors="replace")
+                return
+            with archive.open(names[0]) as member:
+                while member.read(BLOCK_BYTES):
+                    pass
+            with archive.open(names[0]) as member:
+                rest = b""
+                while block := member.read(BLOCK_BYTES):
+                    *lines, rest = (rest + block).split(b"\n")
+                    if lines:
+                        yield [line.removesuffix(b"\r").decode("utf-8", errors="replace") for line in lines]
+                yield [rest.decode("utf-8", errors="replace")]
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
-        # Damaged or cut off, or packed in a way that can't be opened (RuntimeError: encrypted).
-        return None
+        return
 
 
-@pandas_udf(StringType())
-def unzip_first_member(content: pd.Series) -> pd.Series:
-    """Text of the first member of each zip archive (NULL if unreadable)."""
-    return content.map(lambda b: _first_member_text(b, ""))
+def has_member(content: Column, suffix: str = "") -> Column:
+    """Whether a zip archive can be read and has a member whose name ends in ``suffix``."""
 
+    @F.pandas_udf("boolean")
+    def found(archives: pd.Series) -> pd.Series:
+        return archives.map(lambda blob: next(member_lines(blob, suffix), None) is not None).astype(bool)
 
-@pandas_udf(StringType())
-def unzip_first_csv_member(content: pd.Series) -> pd.Series:
-    """Text of the first member ending in .csv of each zip archive (NULL if none)."""
-    return content.map(lambda b: _first_member_text(b, ".csv"))
+    return found(content)
 
 
 def _unquote(value: Column) -> Column:
@@ -68,8 +81,41 @@ def file_lines(files: DataFrame, text: Column, keep: list[str],
                header_key: callable) -> DataFrame:
     """One row per non-empty data line: the kept file columns, ``line_no`` (the header
     is line 1), ``fields`` (raw strings) and ``header`` (normalised header names).
+    """
+    per_file = files.select(*keep, F.split(text, "\r?\n").alias("_lines"))
+    body = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
+    return _line_fields(per_file.select(*keep, F.col("_lines")[0].alias("_head"), F.lit(2).alias("_first"),
+                                        body.alias("_body")), keep, header_key)
+
+
+def archive_lines(files: DataFrame, suffix: str, keep: list[str], header_key: callable) -> DataFrame:
+    """``file_lines`` of the first member of each zip archive in ``content`` whose name ends in ``suffix``.
 
-    A file's lines are exploded in the task that read it, then spread over the
+    A member leaves its archive in blocks of lines, so no row or worker ever holds the whole text.
+    """
+    kept = files.select(*keep, "content")
+    schema = StructType([*kept.schema.fields[:-1], StructField("_head", StringType()), StructField("_first", IntegerType()),
+                         StructField("_body", ArrayType(StringType()))])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row, head, first = batch.slice(i, 1), None, 2
+                for lines in member_lines(row.column("content")[0].as_py(), suffix):
+                    if head is None:
+                        head, *lines = lines
+                    yield pa.RecordBatch.from_arrays(
+                        [*(row.column(c) for c in keep), pa.array([head]), pa.array([first], pa.int32()),
+                         pa.array([lines], pa.list_(pa.string()))], [*keep, "_head", "_first", "_body"])
+                    first += len(lines)
+
+    return _line_fields(kept.mapInArrow(unpack, schema), keep, header_key)
+
+
+def _line_fields(blocks: DataFrame, keep: list[str], header_key: callable) -> DataFrame:
+    """The fields of the lines in ``_body``, of which the first has number ``_first``, under the header line ``_head``.
+
+    A block's lines are exploded in the task that read it, then spread over the
     shuffle partitions by line number before they are split into fields, so
     one very large file is parsed by many tasks rather than one. The split runs
     inside a generator: a later filter on a field refers to the generator's
@@ -77,20 +123,12 @@ def file_lines(files: DataFrame, text: Column, keep: list[str],
     every field it reads. The outer explode keeps the optimizer from inferring
     a filter on the line array that would evaluate the file text twice.
     """
-    lines = F.split(text, "\r?\n")
-    per_file = files.select(*keep, lines.alias("_lines"))
-    body = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
-    per_file = per_file.select(
-        *keep,
-        F.transform(csv_fields(F.col("_lines")[0]), header_key).alias("header"),
-        body.alias("_body"))
-    exploded = per_file.select(*keep, "header", F.posexplode_outer("_body").alias("_pos", "_line"))
-    spread = exploded.where(F.length(F.regexp_replace("_line", "\r", "")) > 0) \
-                     .repartition("_pos")
-    split = spread.select(*keep, "header", "_pos",
-                          F.explode(F.array(csv_fields(F.col("_line")))).alias("fields"))
-    return split.select(*keep, (F.col("_pos") + 2).cast("int").alias("line_no"), "header",
-                        "fields")
+    headed = blocks.select(*keep, "_first", F.transform(csv_fields(F.col("_head")), header_key).alias("header"), "_body")
+    exploded = headed.select(*keep, "header", "_first", F.posexplode_outer("_body").alias("_at", "_line"))
+    spread = (exploded.select(*keep, "header", (F.col("_first") + F.col("_at")).alias("line_no"), "_line")
+              .where(F.length(F.regexp_replace("_line", "\r", "")) > 0).repartition("line_no"))
+    return (spread.select(*keep, "header", "line_no", F.explode(F.array(csv_fields(F.col("_line")))).alias("fields"))
+            .select(*keep, "line_no", "header", "fields"))
 
 
 def field(name: str) -> Column:
