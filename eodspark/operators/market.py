@@ -5,9 +5,9 @@ date's rows never meet in one buffer; the exact median sorts the counts of a
 date's distinct changes, which can spill). The date spine, breadth and regime
 inputs come from one per-date aggregation; the regime's trailing calendar
 window then runs over that per-date table (one row per trading day, bounded
-by the calendar rather than the data). Group performance fans each bar out to
-the six as-of dates whose trailing window contains it and aggregates per
-(date, group), with partial aggregation before the shuffle.
+by the calendar rather than the data). Group performance counts the distinct
+codes of a trailing window by a running total of when each code enters and
+leaves it, over one row per group and day.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodspark.functions.calendar import distinct_dates, serve_dates
+from eodspark.functions.calendar import distinct_dates
 
 REGIME_DAYS = 10
 SECTOR_DAYS = 5
@@ -176,23 +176,45 @@ def sector_performance(bars: DataFrame, lookback_days: int = SECTOR_DAYS,
                        dates: DataFrame | None = None) -> DataFrame:
     """Per (trading date, series group) over the trailing calendar window.
 
-    ``dates`` is the table of as-of dates (default: the distinct trading dates
-    of ``bars``).
+    A code counts from its bar's date on. It is taken back when the bar leaves the window or when
+    the code's next bar counts in its place, so a running total of these changes is the number of
+    distinct codes in the window. No bar is copied to other dates; only the per-group daily totals
+    are. ``dates`` is the table of as-of dates (default: the distinct trading dates of ``bars``).
     """
     dates = dates if dates is not None else distinct_dates(bars)
-    rows = bars.where((F.col("prev_close") > 0) & (F.col("no_of_shrs") > 0)
-                      & F.col("sc_group").isNotNull() & (F.col("sc_group") != "")) \
-               .select("sc_group", "sc_code", "trading_date",
-                       change_pct().alias("ret"),
-                       (F.col("close_price") > F.col("prev_close")).alias("adv"))
-    fanned = serve_dates(rows, "trading_date", lookback_days, dates, "as_of")
-    agg = fanned.groupBy("as_of", "sc_group").agg(
-        F.count_distinct("sc_code").alias("stock_count"),
-        F.avg("ret").alias("avg_return"),
-        (_count_if(F.col("adv")) / F.count(F.lit(1))).alias("advance_pct"))
-    return agg.where(F.col("stock_count") >= min_codes) \
-              .select(F.col("as_of").alias("trading_date"), "sc_group", "stock_count",
-                      "avg_return", "advance_pct")
+    ret, day = change_pct(), F.unix_date("trading_date")
+    codes = (bars.where((F.col("prev_close") > 0) & (F.col("no_of_shrs") > 0)
+                        & F.col("sc_group").isNotNull() & (F.col("sc_group") != ""))
+             .groupBy("sc_group", "sc_code", day.alias("day"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.count(ret).alias("moves"), F.sum(ret).alias("ret"),
+                  _count_if(F.col("close_price") > F.col("prev_close")).alias("up")))
+    totals = ["change", "rows", "moves", "ret", "up"]
+    own = Window.partitionBy("sc_group", "sc_code").orderBy("day")
+    until = F.least(F.col("day") + lookback_days + 1, F.lead("day").over(own))
+
+    def entry(at: Column, change: int | None, counted: bool) -> Column:
+        given = F.col("change") if change is None else F.lit(change)
+        return F.struct(at.alias("day"), (given if counted or change else F.lit(0)).cast("long").alias("change"),
+                        *((F.col(c) if counted else F.lit(None).cast("double" if c == "ret" else "long")).alias(c)
+                          for c in totals[1:]))
+
+    def by_day(entries: DataFrame) -> DataFrame:
+        return entries.select("sc_group", "e.*").groupBy("sc_group", "day").agg(*(F.sum(c).alias(c) for c in totals))
+
+    changes = by_day(codes.withColumn("_until", until).select(
+        "sc_group", F.explode(F.array(entry(F.col("day"), 1, True), entry(F.col("_until"), -1, False))).alias("e")))
+    # Every day on which the window still holds a bar of the group gets a row.
+    later = [entry(F.col("day") + i, 0, False) for i in range(1, lookback_days + 1)]
+    daily = by_day(changes.select("sc_group", F.explode(F.array(entry(F.col("day"), None, True), *later)).alias("e")))
+    group = Window.partitionBy("sc_group").orderBy("day")
+    window = group.rangeBetween(-lookback_days, 0)
+    served = daily.select(
+        F.date_from_unix_date("day").alias("trading_date"), "sc_group",
+        F.sum("change").over(group.rangeBetween(Window.unboundedPreceding, 0)).alias("stock_count"),
+        (F.sum("ret").over(window) / F.sum("moves").over(window)).alias("avg_return"),
+        (F.sum("up").over(window) / F.sum("rows").over(window)).alias("advance_pct"))
+    return (served.where(F.col("stock_count") >= min_codes)
+            .join(F.broadcast(dates.select(F.col(dates.columns[0]).alias("trading_date"))), "trading_date", "left_semi"))
 
 
 def sector_leaders(sectors: DataFrame, n: int = 5) -> DataFrame:
