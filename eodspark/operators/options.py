@@ -14,7 +14,8 @@ from eodspark.functions.calendar import distinct_dates, last_thursday, nearest_m
     nth_thursday_after
 from eodspark.functions.keys import one_row_per_key
 from eodspark.functions.pricing import atm_strike, bs_years_to_expiry, heuristic_premium, \
-    implied_volatility, ladder_interval, with_black_scholes
+    implied_volatility, ladder_interval, with_black_scholes, with_option_value
+from eodspark.session import shared_dir
 from eodspark.sources.contracts import reduce_contracts
 
 DEFAULT_LOT = 100
@@ -114,6 +115,40 @@ def contract_lookup(bars: DataFrame, symbol_map: DataFrame, contract_specs: Data
          .alias("strike_interval"))
 
 
+def letter_pieces(text: Column) -> Column:
+    """The distinct runs of three neighbouring letters, whatever else stands between them."""
+    letters = F.regexp_replace(F.upper(text), r"[^\p{L}]", "")
+    starts = F.when(F.length(letters) >= 3, F.sequence(F.lit(1), F.length(letters) - 2)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(letters, i, F.lit(3))))
+
+
+def symbol_suggestions(bars: DataFrame, symbol_map: DataFrame, contract_specs: DataFrame,
+                       least_fifths: int = 3) -> DataFrame:
+    """Symbols that unmapped codes may belong to, also if a name is misspelt, shortened or run together.
+
+    The similarity is the share of a symbol's letter pieces that the name has; ``least_fifths`` of
+    it must be reached. A name that has so many of a symbol's pieces has at least one of its rarest
+    few, whichever are missing. So names meet symbols in an equi-join on those rarest pieces
+    only, and just the pairs found are compared in full.
+    """
+    names = (latest_names(bars).join(symbol_map.select("sc_code").distinct(), "sc_code", "left_anti")
+             .withColumn("_pieces", letter_pieces(F.col("sc_name"))))
+    of_names = names.select("sc_code", F.explode("_pieces").alias("piece"))
+    symbols = contract_specs.select("nse_symbol", "priority", letter_pieces(F.col("nse_symbol")).alias("_own"))
+    known = symbols.select("nse_symbol", F.size("_own").alias("_n"), F.explode("_own").alias("piece"))
+    seen = of_names.join(known.select("piece").distinct(), "piece", "left_semi").groupBy("piece").agg(F.count(F.lit(1)).alias("_names"))
+    rarest = Window.partitionBy("nse_symbol").orderBy(F.coalesce("_names", F.lit(0)), "piece")
+    needed = F.ceil(F.col("_n") * least_fifths / 5)
+    rare = (known.join(seen, "piece", "left").withColumn("_place", F.row_number().over(rarest))
+            .where(F.col("_place") <= F.col("_n") - needed + 1).select("nse_symbol", "piece"))
+    pairs = of_names.join(rare, "piece").select("sc_code", "nse_symbol").distinct()
+    shared, size = F.size(F.array_intersect("_pieces", "_own")), F.size("_own")
+    best = Window.partitionBy("sc_code").orderBy(F.desc("similarity"), F.desc("_size"), "priority", "nse_symbol")
+    return (pairs.join(names, "sc_code").join(symbols, "nse_symbol").where(5 * shared >= least_fifths * size)
+            .select("sc_code", "sc_name", "nse_symbol", (shared / size).alias("similarity"), size.alias("_size"), "priority")
+            .withColumn("rank", F.row_number().over(best)).drop("_size", "priority"))
+
+
 def monthly_expiries(bars: DataFrame, months: int = 3) -> DataFrame:
     """Per as-of date: last Thursdays of this and the next months, strictly after it."""
     dates = distinct_dates(bars, "trading_date", "as_of_date")
@@ -216,6 +251,71 @@ def implied_volatilities(contracts: DataFrame, bars: DataFrame, symbol_map: Data
                            years, F.col("option_type") == "CE").alias("implied_vol"))
 
 
+CURVE_POINTS = 4
+LEAST_VOLATILITY = 0.01
+
+
+def _moments(points: DataFrame) -> DataFrame:
+    """Sums over each curve's points, which merge across partitions, and the least squares of them.
+
+    The parabola a + b x + c x^2 solves three linear equations in the sums (by Cramer's rule). Points
+    lie on both sides of x = 0, which keeps the equations well apart.
+    """
+    x, y = F.col("x"), F.col("implied_vol")
+    sums = points.groupBy("trading_date", "symbol", "expiry_date").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(F.col("option_type") == "CE").alias("_calls"),
+        F.min("x").alias("_low"), F.max("x").alias("_high"),
+        *(F.sum(F.pow(x, F.lit(k))).alias(f"_s{k}") for k in range(1, 5)),
+        *(F.sum(y * F.pow(x, F.lit(k))).alias(f"_t{k}") for k in range(3)))
+    n = F.col("points").cast("double")
+    s1, s2, s3, s4, t0, t1, t2 = (F.col(c) for c in ("_s1", "_s2", "_s3", "_s4", "_t0", "_t1", "_t2"))
+    whole = n * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2)
+    a = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - t2 * s3) + s2 * (t1 * s3 - t2 * s2)
+    b = n * (t1 * s4 - t2 * s3) - t0 * (s1 * s4 - s2 * s3) + s2 * (s1 * t2 - s2 * t1)
+    c = n * (s2 * t2 - s3 * t1) - s1 * (s1 * t2 - s2 * t1) + t0 * (s1 * s3 - s2 * s2)
+    return (sums.where((F.col("points") >= CURVE_POINTS) & F.col("_calls").between(1, F.col("points") - 1))
+            .select("trading_date", "symbol", "expiry_date", "points", "_low", "_high",
+                    *(F.try_divide(v, whole).alias(k) for k, v in (("_a", a), ("_b", b), ("_c", c)))))
+
+
+def curve_volatility(x: Column) -> Column:
+    """The volatility of a curve (``_a``, ``_b``, ``_c``) at the logarithm of strike over spot."""
+    return F.col("_a") + F.col("_b") * x + F.col("_c") * x * x
+
+
+def volatility_curves(contracts: DataFrame, bars: DataFrame, symbol_map: DataFrame,
+                      flat: float = CHAIN_SIGMA) -> DataFrame:
+    """Per date, symbol and expiry the volatility that the market pays at each strike, as a parabola.
+
+    It is fitted to the out-of-the-money options of a day, at least four with calls and puts among
+    them, and tried on the same expiry's options of the next session: how far do prices with the
+    curve's volatility and with ``flat`` lie from those paid? ``contracts`` has one row per key.
+    """
+    shared_dir(contracts.sparkSession)
+    strike = F.col("strike_price").cast("double")
+    is_out = F.when(F.col("option_type") == "CE", strike >= F.col("spot")).otherwise(strike < F.col("spot"))
+    # Solving for the volatility is the costly step, and its rows serve both the fit and the check.
+    points = (implied_volatilities(contracts, bars, symbol_map).where(F.col("implied_vol").isNotNull() & is_out)
+              .withColumn("x", F.log(strike / F.col("spot"))).checkpoint())
+    curves = _moments(points)
+    days = distinct_dates(contracts)  # bounded by the calendar
+    days = days.select("trading_date", F.lead("trading_date").over(Window.orderBy("trading_date")).alias("_next"))
+    next_points = points.select(F.col("trading_date").alias("_next"), "symbol", "expiry_date", "strike_price", "option_type",
+                                "spot", "close_price", "x")
+    tried = (curves.join(F.broadcast(days), "trading_date").join(next_points, ["_next", "symbol", "expiry_date"])
+             .withColumn("_sigma", F.greatest(curve_volatility(F.col("x")), F.lit(LEAST_VOLATILITY))))
+    years = bs_years_to_expiry(F.col("expiry_date"), F.col("_next"))
+    for name, sigma in (("_curved", F.col("_sigma")), ("_flat", F.lit(flat))):
+        tried = with_option_value(tried, name, F.col("spot"), strike, years, sigma, F.col("option_type"))
+    paid, key = F.col("close_price").cast("double"), ["trading_date", "symbol", "expiry_date"]
+    errors = tried.groupBy(*key).agg(F.count(F.lit(1)).alias("checked"), F.avg(F.abs(F.col("_curved") - paid)).alias("curve_error"),
+                                     F.avg(F.abs(F.col("_flat") - paid)).alias("flat_error"))
+    return curves.join(errors, key, "left").select(
+        *key, "points", curve_volatility(F.col("_low")).alias("low_vol"), F.col("_a").alias("atm_vol"),
+        curve_volatility(F.col("_high")).alias("high_vol"), F.coalesce("checked", F.lit(0)).cast("long").alias("checked"),
+        "curve_error", "flat_error")
+
+
 def black_scholes_prices(fo_contracts: DataFrame, bars: DataFrame, symbol_map: DataFrame,
                          sigma: float = CHAIN_SIGMA) -> DataFrame:
     rows = listed_option_rows(fo_contracts, bars, symbol_map)

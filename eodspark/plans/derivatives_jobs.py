@@ -159,6 +159,18 @@ def implied_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return options.implied_volatilities(reduce_contracts(t.fo_contracts), t.equity_bars, t.symbol_map)
 
 
+def volatility_curves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market's volatility over strikes, and how well it prices the next session."""
+    t = Tables(spark, tables_dir)
+    return options.volatility_curves(reduce_contracts(t.fo_contracts), t.equity_bars, t.symbol_map)
+
+
+def symbol_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derivatives symbols that the codes missing from the symbol map may belong to."""
+    t = Tables(spark, tables_dir)
+    return options.symbol_suggestions(t.equity_bars, t.symbol_map, t.contract_specs)
+
+
 def option_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ATM call, put or straddle per exported row (base export preferred)."""
     t = Tables(spark, tables_dir)

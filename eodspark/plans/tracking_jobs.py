@@ -160,6 +160,12 @@ def position_exits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .select(*positions.LEDGER_COLUMNS)
 
 
+def exit_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger position: the first exit that the rules called for, against the recorded one."""
+    t = Tables(spark, tables_dir)
+    return positions.exit_audit(t.paper_positions, t.equity_bars)
+
+
 def position_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New positions from the newest export."""
     t = Tables(spark, tables_dir)
