@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eodspark.operators import gaps, market, metrics, movers, options, positions, tracking
 from eodspark.operators.options import fno_codes
 from eodspark.operators.watchlist import bars_for_date, daily_summary
-from eodspark.plans.derivatives_jobs import write_trading_sheets
+from eodspark.plans.derivatives_jobs import write_recommendations, write_trading_sheets
 from eodspark.plans.load_jobs import run_equity_load, run_fo_load
 from eodspark.plans.tracking_jobs import paper_trading_step, store_report, tracking_report
 from eodspark.plans.watchlist_jobs import daily_watchlist, write_watchlist_files
@@ -70,11 +70,6 @@ def export_layout(watchlist: DataFrame) -> DataFrame:
     return watchlist.select(*cols, F.lit("base").alias("source"))
 
 
-def _write_csv(df: DataFrame, path: str) -> None:
-    """A small, bounded result (a top-n list or one date's rows) as one CSV with a header."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-
-
 def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs,
                        gap_days: int = 7, bar_refill_days: int = 2) -> DataFrame:
     """Run every stage once for the newest trading date; returns the run log."""
@@ -127,7 +122,7 @@ def run_daily_workflow(spark: SparkSession, store_root: str, inputs: DailyInputs
 
         def options_stage():
             recs = options.option_recommendations(today, inputs.symbol_map, inputs.contract_specs)
-            _write_csv(recs, f"{store.exports}/recommendations_{day}")
+            write_recommendations(recs, store.exports)
             setups = options.trade_setups(today, inputs.symbol_map, inputs.contract_specs)
             upsert(spark, store.trading_setups, setups,
                    ["setup_date", "sc_code", "recommended_strike", "recommended_option_type"],

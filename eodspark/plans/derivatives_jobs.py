@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark.operators import derivatives, gaps, options
+from eodspark.plans.results import keep, store_folder
 from eodspark.session import new_run_dir
+from eodspark.sources import bars as bar_files
 from eodspark.sources.contracts import reduce_contracts
 from eodspark.sources.csv_files import write_named_csv
 from eodspark.sources.exports import BASE_FIRST, load_watchlist_exports
-from eodspark.tables import Tables
+from eodspark.sources.sinks import insert_if_absent
+from eodspark.tables import BAR_KEY, Tables
 
 SPAN_START = dt.date(2024, 1, 1)
 SPAN_END = dt.date(2024, 6, 28)
@@ -66,10 +69,16 @@ def gap_streaks_job(spark: SparkSession, tables_dir: str, start=SPAN_START,
 
 
 def gap_summary_job(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
-                    bar_refill_days: int = 30) -> DataFrame:
-    """Per dataset: missing days, recent against older, due for refill."""
-    return gaps.gap_summary(spark, _missing(spark, tables_dir, start, end), end,
-                            {"bars": bar_refill_days, "watchlists": 7})
+                    bar_refill_days: int = 30, store: str | None = None) -> DataFrame:
+    """Per dataset: missing days, recent against older, due for refill. Due bar days are refilled
+    in the store from landed old-format files."""
+    t, missing = Tables(spark, tables_dir), _missing(spark, tables_dir, start, end)
+    due = missing.where((F.col("dataset") == "bars") & (F.col("missing_date") >= F.date_sub(F.lit(end), bar_refill_days)))
+    files = t.equity_files.join(due.select(F.col("missing_date").alias("_day")), bar_files.legacy_date() == F.col("_day"), "left_semi")
+    refilled = bar_files.absent_rows(bar_files.legacy_format_lines(files), t.equity_bars)
+    insert_if_absent(spark, f"{store_folder(spark, store)}/bars_added",
+                     refilled.withColumn("loaded_at", F.current_timestamp()), BAR_KEY)
+    return gaps.gap_summary(spark, missing, end, {"bars": bar_refill_days, "watchlists": 7})
 
 
 def monthly_expiries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,11 +131,20 @@ def directional_strikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "as_of_date", "sc_code", "strike_type", "option_type", "strike", "moneyness_pct")
 
 
-def trade_setups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly ATM and OTM setups per exported signal on an F&O code."""
-    t = Tables(spark, tables_dir)
-    ex = load_watchlist_exports(t.watchlist_files)
-    return options.trade_setups(ex, t.symbol_map, t.contract_specs)
+def _setups(t: Tables) -> DataFrame:
+    return options.trade_setups(load_watchlist_exports(t.watchlist_files), t.symbol_map, t.contract_specs)
+
+
+SETUP = ["setup_date", "sc_code", "recommended_strike", "recommended_option_type"]
+
+
+def trade_setups_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store weekly ATM and OTM setups per exported signal on an F&O code, and write their trading sheets."""
+    store = store_folder(spark, store)
+    setups = keep(spark, store, "trading_setups", _setups(Tables(spark, tables_dir)), SETUP,
+                  ["confidence_score", "estimated_premium"])
+    write_trading_sheets(options.trading_sheets(setups), f"{store}/exports")
+    return setups
 
 
 def write_trading_sheets(sheets: DataFrame, folder: str) -> None:
@@ -138,14 +156,15 @@ def write_trading_sheets(sheets: DataFrame, folder: str) -> None:
 
 def trading_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one CSV trading sheet for each setup date and return the lines of all sheets."""
-    sheets = options.trading_sheets(trade_setups_job(spark, tables_dir))
+    sheets = options.trading_sheets(_setups(Tables(spark, tables_dir)))
     write_trading_sheets(sheets, new_run_dir(spark, "trading-sheets"))
     return sheets
 
 
 def option_setup_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the option of each trade setup traded at in the next session."""
-    return options.setup_outcomes(trade_setups_job(spark, tables_dir), Tables(spark, tables_dir).fo_contracts)
+    t = Tables(spark, tables_dir)
+    return options.setup_outcomes(_setups(t), t.fo_contracts)
 
 
 def max_pain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,11 +190,19 @@ def symbol_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return options.symbol_suggestions(t.equity_bars, t.symbol_map, t.contract_specs)
 
 
-def option_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One ATM call, put or straddle per exported row (base export preferred)."""
+def option_recommendations_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """One ATM call, put or straddle per exported row (base export preferred), with a CSV file for each date."""
     t = Tables(spark, tables_dir)
     ex = load_watchlist_exports(t.watchlist_files, BASE_FIRST)
-    return options.option_recommendations(ex, t.symbol_map, t.contract_specs)
+    found = options.option_recommendations(ex, t.symbol_map, t.contract_specs)
+    write_recommendations(found, f"{store_folder(spark, store)}/exports")
+    return found
+
+
+def write_recommendations(found: DataFrame, folder: str) -> None:
+    """One ``option_recommendations_yyyyMMdd.csv`` for each date; a file of that name is replaced."""
+    name = F.date_format("as_of_date", "'option_recommendations_'yyyyMMdd'.csv'")
+    write_named_csv(found.select(name.alias("file_name"), F.col("sc_code").alias("position"), "*"), folder)
 
 
 def watchlist_exports_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import movers, positions, tracking
 from eodspark.plans.derivatives_jobs import newest_trading_date
+from eodspark.plans.results import keep, store_folder
 from eodspark.session import new_run_dir
 from eodspark.sources.exports import load_watchlist_exports
-from eodspark.sources.sinks import upsert
+from eodspark.sources.sinks import insert_if_absent, upsert
 from eodspark.tables import Tables
 
 
@@ -24,16 +25,19 @@ def normalize_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.col("norm_score").alias("score"))
 
 
-def prediction_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dated predictions with entry, target and stop."""
-    return _predictions(Tables(spark, tables_dir))
+PREDICTION, RESULT = ["prediction_date", "sc_code"], ["prediction_date", "sc_code", "days_after"]
 
 
-def prediction_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every prediction 1, 3 and 5 calendar days later."""
+def prediction_levels_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store dated predictions with entry, target and stop."""
+    return keep(spark, store, "watchlist_predictions", _predictions(Tables(spark, tables_dir)), PREDICTION)
+
+
+def prediction_outcomes_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store the outcome of every prediction 1, 3 and 5 calendar days later."""
     t = Tables(spark, tables_dir)
-    return tracking.prediction_outcomes(_predictions(t), t.equity_bars) \
-                   .select(*tracking.OUTCOME_COLUMNS)
+    found = tracking.prediction_outcomes(_predictions(t), t.equity_bars).select(*tracking.OUTCOME_COLUMNS)
+    return keep(spark, store, "prediction_results", found, RESULT)
 
 
 def prediction_outcomes_trading_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,10 +66,10 @@ SUMMARY_COLUMNS = ["summary_date", "period_days", "total_predictions", "total_ev
                    "targets_hit_pct", "stops_hit_pct"]
 
 
-def accuracy_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per summary date: 30-day prediction counts and accuracy per horizon."""
-    return tracking.accuracy_summary(_summary_rows(Tables(spark, tables_dir))) \
-                   .select(*SUMMARY_COLUMNS)
+def accuracy_summary_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store per summary date the 30-day prediction counts and accuracy per horizon."""
+    found = tracking.accuracy_summary(_summary_rows(Tables(spark, tables_dir))).select(*SUMMARY_COLUMNS)
+    return keep(spark, store, "accuracy_by_date", found, ["summary_date"])
 
 
 def accuracy_by_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,11 +124,25 @@ def latest_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_summary(store_report(spark, new_run_dir(spark, "accuracy-summary"), report))
 
 
-def prediction_tracking_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest trading date's tracking report row."""
-    t = Tables(spark, tables_dir)
-    rows = _summary_rows(t).where(F.col("summary_date") == newest_trading_date(t.equity_bars))
-    return tracking_report(rows).drop(*COUNTS)
+def prediction_tracking_daily_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Track the predictions of the newest trading date and report on the last thirty days.
+
+    Predictions and the results due by that date are stored, then the report is drawn from what is
+    stored. Only the exports and bars of the report's period are used. A rerun changes nothing.
+    """
+    t, store = Tables(spark, tables_dir), store_folder(spark, store)
+    as_of = F.lit(t.equity_bars.agg(F.max("trading_date")).head()[0])
+    since = F.date_sub(as_of, tracking.SUMMARY_DAYS)
+    exports = load_watchlist_exports(t.watchlist_files).where(F.col("as_of_date").between(since, as_of))
+    stored = keep(spark, store, "watchlist_predictions", tracking.prediction_levels(exports), PREDICTION)
+    predictions = stored.where(F.col("prediction_date").between(since, as_of))
+    bars = t.equity_bars.where(F.col("trading_date").between(since, as_of))
+    due = tracking.prediction_outcomes(predictions, bars).select(*tracking.OUTCOME_COLUMNS)
+    results = keep(spark, store, "prediction_results", due, RESULT)
+    rows = tracking.summary_rows(predictions, results, bars.where(F.col("trading_date") == as_of))
+    report = tracking_report(rows).checkpoint()
+    store_report(spark, f"{store}/accuracy_summary", report)
+    return report.drop(*COUNTS)
 
 
 def big_movers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,17 +150,19 @@ def big_movers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movers.big_movers(Tables(spark, tables_dir).equity_bars)
 
 
-def movers_predicted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per big mover: whether it was predicted the day before."""
-    t = Tables(spark, tables_dir)
+def _flagged_movers(t: Tables) -> DataFrame:
     return movers.movers_predicted(movers.big_movers(t.equity_bars), _predictions(t))
 
 
-def mover_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per date with movers: how many were predicted and the return missed."""
-    t = Tables(spark, tables_dir)
-    return movers.mover_coverage(movers.movers_predicted(movers.big_movers(t.equity_bars),
-                                                         _predictions(t)))
+def movers_predicted_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store for each big mover whether it was predicted the day before."""
+    return keep(spark, store, "big_movers", _flagged_movers(Tables(spark, tables_dir)), ["trading_date", "sc_code"])
+
+
+def mover_coverage_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store for each date with movers how many were predicted and the return missed."""
+    return keep(spark, store, "mover_coverage", movers.mover_coverage(_flagged_movers(Tables(spark, tables_dir))),
+                ["analysis_date"])
 
 
 def mark_to_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,19 +186,28 @@ def exit_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positions.exit_audit(t.paper_positions, t.equity_bars)
 
 
-def position_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New positions from the newest export."""
-    t = Tables(spark, tables_dir)
-    return positions.position_entries(load_watchlist_exports(t.watchlist_files),
-                                      t.paper_positions).select(
-        "entry_date", "sc_code", "direction", "entry_price", "quantity", "position_value",
-        "confidence_score", "status")
-
+def position_entries_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Append new positions from the newest export to the store's ledger, and return them.
 
-def ledger_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One performance row for the ledger."""
+    The ledger starts with the given positions. A code that is open in it isn't entered again, so a
+    rerun finds nothing to add.
+    """
+    t, path = Tables(spark, tables_dir), f"{store_folder(spark, store)}/paper_positions"
+    ledger = insert_if_absent(spark, path, t.paper_positions, ["trade_id"])
+    entries = positions.next_trade_ids(ledger, positions.position_entries(
+        load_watchlist_exports(t.watchlist_files), ledger)).checkpoint()
+    insert_if_absent(spark, path, entries.select(*(
+        (F.col(f.name) if f.name in entries.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in ledger.schema)), ["trade_id"])
+    return entries.select("entry_date", "sc_code", "direction", "entry_price", "quantity", "position_value",
+                          "confidence_score", "status")
+
+
+def ledger_performance_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store one performance row for the ledger."""
     t = Tables(spark, tables_dir)
-    return positions.ledger_performance(t.paper_positions, newest_trading_date(t.equity_bars))
+    return keep(spark, store, "ledger_performance",
+                positions.ledger_performance(t.paper_positions, newest_trading_date(t.equity_bars)), ["date"])
 
 
 def ledger_period_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from eodspark.operators.scoring import LIMITED_SCREEN, STRICT_SCREEN, options_sc
 from eodspark.operators.options import fno_codes, mapped_symbols
 from eodspark.operators.watchlist import (bars_for_date, daily_summary, ranked_watchlist,
                                           signal_decisions, watchlist_backtest)
-from eodspark.session import new_run_dir
+from eodspark.plans.results import keep, store_folder
+from eodspark.session import new_run_dir, shared_dir
 from eodspark.sources.csv_files import read_named_csv, write_named_csv
 from eodspark.tables import Tables
 
@@ -106,10 +107,21 @@ def daily_watchlist(bars: DataFrame, liquid_codes: DataFrame, symbol_map: DataFr
     return with_export_columns(wl, symbol_map)
 
 
-def options_watchlist_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest trading date's gated top-30 watchlist in export layout."""
-    t = Tables(spark, tables_dir)
-    return daily_watchlist(t.equity_bars, t.liquid_codes, t.symbol_map).select(*DAILY_COLUMNS)
+def options_watchlist_daily_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The newest trading date's gated top-30 watchlist in export layout.
+
+    Its dated file is written, and its counts and those of the bars analysed are stored.
+    """
+    t, store = Tables(spark, tables_dir), store_folder(spark, store)
+    as_of = t.equity_bars.agg(F.max("trading_date")).head()[0]
+    shared_dir(spark)
+    watchlist = daily_watchlist(t.equity_bars, t.liquid_codes, t.symbol_map, as_of).checkpoint()
+    write_watchlist_files(watchlist, f"{store}/exports")
+    keep(spark, store, "watchlist_summary",
+         daily_summary(watchlist, fno_codes(t.symbol_map, t.contract_specs, "chain")), ["as_of_date"])
+    depth = m.history_depth(m.intraday_metrics(bars_for_date(t.equity_bars, as_of))).where(F.col("as_of_date") == F.lit(as_of))
+    keep(spark, store, "history_depth", depth, ["as_of_date", "days_analyzed"])
+    return watchlist.select(*DAILY_COLUMNS)
 
 
 def watchlist_export_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,6 +111,12 @@ def replace_table(spark: SparkSession, path: str, rows: DataFrame,
     return _write(spark, rows, path, partition_by)
 
 
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Replace the partitions that ``rows`` touch, which may be computed from them; returns the table."""
+    finish_write(spark, path, partition_by)
+    return _write(spark, rows, path, partition_by, "dynamic")
+
+
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
            update: list[str] | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Insert rows with new keys; for existing keys replace only the ``update`` columns.
