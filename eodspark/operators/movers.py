@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from eodspark.functions.keys import one_row_per_key
 
 MIN_CLOSE = 100
@@ -14,19 +15,16 @@ MOVE_PCT = 3
 def big_movers(bars: DataFrame) -> DataFrame:
     """Codes that moved more than 3% on volume, per trading date.
 
-    Volume surge compares with the same code's bar of the previous calendar
-    day, taken with ``lag`` over a per-code window (one shuffle by code) and
-    kept only when that bar is exactly one day earlier.
+    The movers are found first; only they look up the same code's volume of the
+    previous calendar day for the volume surge.
     """
-    b = one_row_per_key(bars.select("sc_code", "sc_name", "trading_date", "close_price",
-                                    "prev_close", "no_of_shrs"), ["sc_code", "trading_date"])
-    w = Window.partitionBy("sc_code").orderBy("trading_date")
-    prev_vol = F.when(F.datediff("trading_date", F.lag("trading_date").over(w)) == 1,
-                      F.lag("no_of_shrs").over(w))
-    b = b.withColumn("_prev_vol", prev_vol)
+    key = ["sc_code", "trading_date"]
     moved = F.abs(F.col("close_price") - F.col("prev_close")) * 100 > F.col("prev_close") * MOVE_PCT
-    m = b.where((F.col("close_price") > MIN_CLOSE) & (F.col("no_of_shrs") > MIN_VOLUME)
-                & (F.col("prev_close") > 0) & moved)
+    found = one_row_per_key(
+        bars.select(*key, "sc_name", "close_price", "prev_close", "no_of_shrs")
+        .where((F.col("close_price") > MIN_CLOSE) & (F.col("no_of_shrs") > MIN_VOLUME) & (F.col("prev_close") > 0) & moved), key)
+    before = bars.select("sc_code", F.date_add("trading_date", 1).alias("trading_date"), F.col("no_of_shrs").alias("_prev_vol"))
+    m = one_row_per_key(found.join(before, key, "left"), key)
     ret = (F.col("close_price") - F.col("prev_close")).cast("double") \
         / F.col("prev_close").cast("double") * 100.0
     surge = F.when(F.coalesce(F.col("_prev_vol"), F.lit(0)) == 0, F.lit(1.0)) \

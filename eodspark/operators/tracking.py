@@ -9,6 +9,8 @@ it (at most 31) and aggregate per summary date.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,6 +307,48 @@ def accuracy_ztest(summary: DataFrame, min_n: int = 30) -> DataFrame:
                         F.coalesce(F.abs(z) > 1.96, F.lit(False)).alias("significant"))
 
 
+REDRAWS = 20_000
+
+
+def redrawn_range(correct: np.ndarray, calls: np.ndarray, redraws: int = REDRAWS) -> tuple[float, float]:
+    """The 2.5% and 97.5% points of the accuracy (in percent) when whole dates are drawn anew with replacement.
+
+    Each redraw takes as many dates as there are, with all their calls. The draws are the same in
+    every run.
+    """
+    n, draw, found = len(calls), np.random.default_rng(20_240_101), []
+    step = max(1, 2_000_000 // n)
+    for first in range(0, redraws, step):
+        times = draw.multinomial(n, np.full(n, 1 / n), min(step, redraws - first))
+        found.append(times @ correct / (times @ calls) * 100)
+    low, high = np.quantile(np.concatenate(found), [0.025, 0.975], method="inverted_cdf")
+    return float(low), float(high)
+
+
+def accuracy_intervals(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Direction accuracy per strategy and horizon, with a 95% interval that allows for days on which all calls fail.
+
+    Calls of one date move together, so a test that counts each call as evidence of its own is too
+    sure. Here dates are redrawn as a whole. Calls are first counted by date; a group then has one
+    row for each day of the calendar at most, however many calls were made.
+    """
+    rows = (outcomes.where(F.col("direction_correct").isNotNull())
+            .join(predictions.select("prediction_date", "sc_code", "strategy_type"), ["prediction_date", "sc_code"])
+            .groupBy("strategy_type", "days_after", "prediction_date")
+            .agg(F.count_if("direction_correct").alias("correct"), F.count("*").alias("calls")))
+
+    def interval(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("prediction_date")
+        correct, calls = group["correct"].to_numpy(), group["calls"].to_numpy()
+        low, high = redrawn_range(correct, calls)
+        return pd.DataFrame([(group["strategy_type"].iloc[0], group["days_after"].iloc[0], len(group), calls.sum(),
+                              correct.sum() / calls.sum() * 100, low, high, low > 50)])
+
+    return rows.groupBy("strategy_type", "days_after").applyInPandas(
+        interval, "strategy_type string, days_after int, dates long, calls long, accuracy_pct double, low_pct double, "
+                  "high_pct double, beats_chance boolean")
+
+
 def recent_calls(predictions: DataFrame, outcomes: DataFrame, as_of: Column, days: int = 7,
                  n: int = 20, best: int = 5) -> DataFrame:
     """The newest n one-day results of the last ``days`` days and the best few by gain.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodspark.functions.keys import one_row_per_key
@@ -56,41 +56,79 @@ def ranked_watchlist(bars: DataFrame, liquid_codes: DataFrame,
                         .where("should_trade"), n)
 
 
-def watchlist_backtest(decisions: DataFrame, bars: DataFrame, n: int = TOP_N,
-                       horizons: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
-    """How bullish and bearish signals fared after some of their code's next bars.
+def next_gains(signals: DataFrame, bars: DataFrame, horizons: tuple[int, ...], newest: tuple[str, ...] = ()) -> DataFrame:
+    """Each signal at each ``horizon`` with the ``close`` of that many bars later and its ``gain`` in percent.
 
-    Signals are LISTED among the best ``n`` of their date, CROWDED_OUT by them, or SKIPPED by the
-    market gate. Bars of a code are numbered; a signal knows the number of the last bar up to its
-    date, so its later bars are found by an equi-join however long the code paused.
+    ``signals`` have ``sc_code, as_of_date, direction, entry``; other columns stay. A fall is a gain for
+    BEARISH ones. Bars of a code are numbered; a signal knows the number of the last bar up to its
+    date, so its later bars are found by an equi-join however long the code paused. Columns named in
+    ``newest`` are added from that last bar.
     """
-    ranks = Window.partitionBy("as_of_date", "should_trade").orderBy(F.desc("options_score"), "sc_code")
-    signals = (decisions.withColumn("selection", F.when(~F.col("should_trade"), "SKIPPED")
-                                    .when(F.row_number().over(ranks) <= n, "LISTED").otherwise("CROWDED_OUT"))
-               .where(F.col("direction").isin("BULLISH", "BEARISH"))
-               .select("sc_code", "as_of_date", "selection", "direction", F.col("close_price").alias("entry")))
-    days = one_row_per_key(bars.select("sc_code", "trading_date", F.col("close_price").cast("double").alias("close")),
-                           ["sc_code", "trading_date"])
+    days = one_row_per_key(bars.select("sc_code", "trading_date", F.col("close_price").cast("double").alias("close"),
+                                       F.struct(F.lit(True).alias("known"), *newest).alias("_bar")), ["sc_code", "trading_date"])
+    so_far = (Window.partitionBy("sc_code").orderBy("trading_date", F.desc("is_bar"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # A bar of the signal's own date comes before the signal.
     both = (days.select("*", F.lit(1).alias("is_bar"))
             .unionByName(signals.withColumnRenamed("as_of_date", "trading_date").withColumn("is_bar", F.lit(0)),
                          allowMissingColumns=True)
-            .withColumn("number", F.sum("is_bar").over(
-                Window.partitionBy("sc_code").orderBy("trading_date", F.desc("is_bar"))
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+            .withColumns({"number": F.sum("is_bar").over(so_far), "_bar": F.last("_bar", ignorenulls=True).over(so_far)}))
     later = both.where("is_bar = 1").select("sc_code", "number", "close")
-    due = (both.where("is_bar = 0").drop("close")
+    due = (both.where("is_bar = 0").select("*", *(F.col(f"_bar.{c}").alias(c) for c in newest)).drop("close", "_bar")
            .withColumn("horizon", F.explode(F.array(*map(F.lit, horizons))))
            .withColumn("number", F.col("number") + F.col("horizon")))
     gain = F.try_divide(F.col("close") - F.col("entry"), F.col("entry")) * 100.0
-    fared = due.join(later, ["sc_code", "number"], "left").withColumn(
+    return due.join(later, ["sc_code", "number"], "left").withColumn(
         "gain", F.when(F.col("direction") == "BEARISH", -gain).otherwise(gain))
-    return (fared.groupBy("selection", "direction", "horizon")
+
+
+def accuracy_pct() -> Column:
+    return F.coalesce(F.try_divide(F.col("correct") * 100.0, "evaluated"), F.lit(0.0)).alias("accuracy_pct")
+
+
+def watchlist_backtest(decisions: DataFrame, bars: DataFrame, n: int = TOP_N,
+                       horizons: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
+    """How bullish and bearish signals fared after some of their code's next bars.
+
+    Signals are LISTED among the best ``n`` of their date, CROWDED_OUT by them, or SKIPPED by the
+    market gate.
+    """
+    ranks = Window.partitionBy("as_of_date", "should_trade").orderBy(F.desc("options_score"), "sc_code")
+    signals = (decisions.withColumn("selection", F.when(~F.col("should_trade"), "SKIPPED")
+                                    .when(F.row_number().over(ranks) <= n, "LISTED").otherwise("CROWDED_OUT"))
+               .where(F.col("direction").isin("BULLISH", "BEARISH"))
+               .select("sc_code", "as_of_date", "selection", "direction", F.col("close_price").alias("entry")))
+    return (next_gains(signals, bars, horizons).groupBy("selection", "direction", "horizon")
             .agg(F.count("*").alias("signals"), F.count("close").alias("evaluated"),
                  F.count_if(F.col("gain") > 0).alias("correct"), F.avg("gain").alias("avg_gain_pct"))
-            .select("selection", "direction", "horizon", "signals", "evaluated", "correct",
-                    F.coalesce(F.try_divide(F.col("correct") * 100.0, "evaluated"), F.lit(0.0)).alias("accuracy_pct"),
-                    "avg_gain_pct"))
+            .select("selection", "direction", "horizon", "signals", "evaluated", "correct", accuracy_pct(), "avg_gain_pct"))
+
+
+BREAKDOWN = ["regime", "direction", "data_quality", "sc_group"]
+
+
+def signal_breakdown(bars: DataFrame, liquid_codes: DataFrame) -> DataFrame:
+    """Next-bar accuracy and gain of all bullish and bearish signals, for every combination of four groupings.
+
+    Signals are counted once by all four (market regime, direction, data quality, series group);
+    every subtotal is then added up from these counts in one pass. ``grouped_by`` names the
+    groupings that a row stands for, and the others are NULL in it.
+    """
+    context = market_context(bars)
+    # One row per trading date: bounded by the calendar.
+    regimes = F.broadcast(context.select(F.col("trading_date").alias("as_of_date"), "regime"))
+    signals = (signal_decisions(bars, liquid_codes, context=context).where(F.col("direction").isin("BULLISH", "BEARISH"))
+               .select("sc_code", "as_of_date", "direction", "data_quality", F.col("close_price").alias("entry"))
+               .join(regimes, "as_of_date", "left"))
+    group = F.coalesce(F.nullif(F.trim("sc_group"), F.lit("")), F.lit("NONE"))
+    counted = next_gains(signals, bars, (1,), ("sc_group",)).withColumn("sc_group", group).groupBy(*BREAKDOWN).agg(
+        F.count("*").alias("signals"), F.count("close").alias("evaluated"), F.count_if(F.col("gain") > 0).alias("correct"),
+        F.count("gain").alias("gains"), F.sum("gain").alias("gain"))
+    names = F.array_compact(F.array(*(F.when(F.grouping(c) == 0, F.lit(c)) for c in BREAKDOWN)))
+    return (counted.cube(*BREAKDOWN)
+            .agg(F.array_join(names, ",").alias("grouped_by"), *(F.sum(c).alias(c) for c in ("signals", "evaluated", "correct")),
+                 F.try_divide(F.sum("gain"), F.sum("gains")).alias("avg_gain_pct"))
+            .select("grouped_by", *BREAKDOWN, "signals", "evaluated", "correct", accuracy_pct(), "avg_gain_pct"))
 
 
 def daily_summary(watchlist: DataFrame, with_options_codes: DataFrame | None = None) -> DataFrame:

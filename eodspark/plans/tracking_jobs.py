@@ -87,6 +87,13 @@ def accuracy_ztest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.accuracy_ztest(tracking.accuracy_summary(_summary_rows(Tables(spark, tables_dir))))
 
 
+def accuracy_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per strategy and horizon: accuracy with an interval that allows for calls of one day moving together."""
+    t = Tables(spark, tables_dir)
+    predictions = _predictions(t)
+    return tracking.accuracy_intervals(predictions, tracking.prediction_outcomes(predictions, t.equity_bars))
+
+
 def recent_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest 20 one-day results of the last week, their hit rate and the best five."""
     t = Tables(spark, tables_dir)

@@ -9,7 +9,7 @@ from eodspark.operators import metrics as m
 from eodspark.operators.scoring import LIMITED_SCREEN, STRICT_SCREEN, options_score
 from eodspark.operators.options import fno_codes, mapped_symbols
 from eodspark.operators.watchlist import (bars_for_date, daily_summary, ranked_watchlist,
-                                          signal_decisions, watchlist_backtest)
+                                          signal_breakdown, signal_decisions, watchlist_backtest)
 from eodspark.plans.results import keep, store_folder
 from eodspark.session import new_run_dir, shared_dir
 from eodspark.sources.csv_files import read_named_csv, write_named_csv
@@ -145,3 +145,9 @@ def watchlist_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How listed, crowded-out and skipped signals of the whole history fared."""
     t = Tables(spark, tables_dir)
     return watchlist_backtest(signal_decisions(t.equity_bars, t.liquid_codes), t.equity_bars)
+
+
+def signal_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where signals earn: next-bar accuracy by regime, direction, data quality and series group, with all subtotals."""
+    t = Tables(spark, tables_dir)
+    return signal_breakdown(t.equity_bars, t.liquid_codes)
