@@ -333,6 +333,7 @@ def accuracy_intervals(predictions: DataFrame, outcomes: DataFrame) -> DataFrame
     row for each day of the calendar at most, however many calls were made.
     """
     rows = (outcomes.where(F.col("direction_correct").isNotNull())
+            .select("prediction_date", "sc_code", "days_after", "direction_correct")
             .join(predictions.select("prediction_date", "sc_code", "strategy_type"), ["prediction_date", "sc_code"])
             .groupBy("strategy_type", "days_after", "prediction_date")
             .agg(F.count_if("direction_correct").alias("correct"), F.count("*").alias("calls")))

@@ -80,3 +80,16 @@ def test_intervals_do_not_depend_on_order_or_partitions(spark):
         own = [r for r in rows if r[2] == after and "ABC"[int(r[1]) % 3] == strategy and r[3] is not None]
         assert (dates, n, beats) == (len({r[0] for r in own}), len(own), low > 50)
         assert low <= accuracy <= high and np.isclose(accuracy, sum(r[3] for r in own) / len(own) * 100)
+
+
+def test_intervals_of_the_exported_predictions(spark, small_dir):
+    from eodspark.plans import tracking_jobs
+
+    strategies = {(r.prediction_date, r.sc_code): r.strategy_type for r in tracking_jobs.prediction_levels_job(spark, small_dir).collect()}
+    want = {}
+    for r in tracking_jobs.prediction_outcomes_job(spark, small_dir).collect():
+        if r.direction_correct is not None:
+            want.setdefault((strategies[r.prediction_date, r.sc_code], r.days_after), []).append(r.direction_correct)
+    found = tracking_jobs.accuracy_intervals_job(spark, small_dir).collect()
+    assert {(r.strategy_type, r.days_after): (r.calls, round(r.accuracy_pct, 6)) for r in found} == {
+        key: (len(right), round(np.mean(right) * 100, 6)) for key, right in want.items()}
