@@ -146,8 +146,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     moved = linked.join(lowest, "component").select("fp", "component", "component_id")
     names = nodes.join(moved, "fp", "left").select(
         "fp", F.coalesce("component", "fp").alias("component"),
-        F.coalesce("component_id", "first_id").alias("component_id")).checkpoint()
-    return signed.join(broadcast_up_to(names, BROADCAST_ROWS), "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component", "component_id")
+        F.coalesce("component_id", "first_id").alias("component_id"))
+    return signed.join(names, "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
