@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark.operators import metrics as m
+from eodspark.operators import signal_studies
+from eodspark.operators.adjustments import adjusted_bars
 from eodspark.operators.scoring import LIMITED_SCREEN, STRICT_SCREEN, options_score
 from eodspark.operators.options import fno_codes, mapped_symbols
 from eodspark.operators.watchlist import (bars_for_date, daily_summary, ranked_watchlist,
@@ -151,3 +153,28 @@ def signal_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where signals earn: next-bar accuracy by regime, direction, data quality and series group, with all subtotals."""
     t = Tables(spark, tables_dir)
     return signal_breakdown(t.equity_bars, t.liquid_codes)
+
+
+def adjusted_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars with prices and volumes adjusted for splits and bonus issues."""
+    t = Tables(spark, tables_dir)
+    return adjusted_bars(t.equity_bars, t.market_holidays)
+
+
+def exit_rule_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How all taken signals would have ended under five hundred settings of stop, target and holding time."""
+    t = Tables(spark, tables_dir)
+    return signal_studies.exit_rule_sweep(signal_decisions(t.equity_bars, t.liquid_codes), t.equity_bars)
+
+
+def premarket_gap_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how far each listed code has opened against its signal, past the stop."""
+    t = Tables(spark, tables_dir)
+    return signal_studies.premarket_gap_risk(ranked_watchlist(t.equity_bars, t.liquid_codes), t.equity_bars)
+
+
+def futures_confirmation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the day's futures back each signal, and what the next bar brought."""
+    t = Tables(spark, tables_dir)
+    return signal_studies.futures_confirmation(signal_decisions(t.equity_bars, t.liquid_codes), t.equity_bars,
+                                               t.symbol_map, t.fo_contracts)
