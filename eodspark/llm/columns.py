@@ -39,6 +39,22 @@ def broadcast_up_to(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
 
 
+#: Keys with a larger share of all rows are joined by broadcast; so they are fewer than its inverse.
+HOT_SHARE = 0.001
+
+
+def join_hot_keys(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """Inner join of two stored tables; ``keyed`` has one row for each key and ``n``, its number of ``rows``.
+
+    Keys with many rows are sent to every executor, so all rows of such a key never meet in one task. The
+    others are joined as usual.
+    """
+    hot = F.col("n") > HOT_SHARE * rows.count()
+    few = F.broadcast(keyed.where(hot).drop("n"))
+    rest = rows.join(F.broadcast(keyed.where(hot).select(key)), key, "left_anti").join(keyed.where(~hot).drop("n"), key)
+    return rows.join(few, key).unionByName(rest)
+
+
 def kept_rows(docs: DataFrame, used: list[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``keep`` keeps of their columns ``used``.
 

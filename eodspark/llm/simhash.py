@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodspark.llm.columns import broadcast_up_to, kept_rows
+from eodspark.llm.columns import broadcast_up_to, join_hot_keys, kept_rows
 from eodspark.llm.components import connected_components
 from eodspark.session import shared_dir
 
@@ -138,16 +138,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = (docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
               .mapInArrow(sign, f"id {id_type}, text_hash long, fp long").checkpoint())
     # All copies of a text meet here, as one row.
-    nodes = signed.groupBy("fp").agg(F.min("id").alias("first_id")).checkpoint()
+    nodes = signed.groupBy("fp").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).checkpoint()
     parts = connected_components(fingerprint_links(nodes.select("fp"), radius))
     linked = parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct())
     linked = linked.withColumnRenamed("node", "fp").join(nodes, "fp")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     moved = linked.join(lowest, "component").select("fp", "component", "component_id")
     names = nodes.join(moved, "fp", "left").select(
-        "fp", F.coalesce("component", "fp").alias("component"),
-        F.coalesce("component_id", "first_id").alias("component_id"))
-    return signed.join(names, "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component", "component_id")
+        "fp", "n", F.coalesce("component", "fp").alias("component"),
+        F.coalesce("component_id", "first_id").alias("component_id")).checkpoint()
+    return join_hot_keys(signed, names, "fp").select(F.col("id").alias(id_col), "text_hash", "fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
@@ -159,8 +159,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> Da
     found = near_duplicates(docs, width=width, radius=radius).select("component", "doc_id", "text_hash").checkpoint()
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = (found.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-             .select("component", "first").checkpoint())
-    shared = found.join(broadcast_up_to(first, BROADCAST_ROWS), "component").select(
+             .checkpoint())
+    shared = join_hot_keys(found, first, "component").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), (order == F.col("first")).alias("_first"))
     # Only rows of shared components are looked up; all others stay as they are.
     listed = shared.groupBy("_id", "_hash", "_first").agg(F.count("*").alias("_copies")).checkpoint()
