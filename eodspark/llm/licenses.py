@@ -23,38 +23,72 @@ from pyspark.sql import functions as F
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 TEMPLATES = {
-    "mit": """
+    "mit": """{
         permission is hereby granted free of charge to any person obtaining a copy of this software and
         associated documentation files [the software] to deal in the software without restriction including
         without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies
         of the software and to permit persons to whom the software is furnished to do so subject to the
         following conditions the above copyright notice and this permission notice [including the next paragraph]
-        shall be included in all copies or substantial portions of the software""",
-    "mit ": "{released | licensed | distributed | available} under the [terms of the] {mit | expat} license",
-    "apache-2": "licensed under the apache license version 2 [0] [the license]",
-    "apache-2 ": "{released | distributed | available} under the [terms of the] apache [software] license [version] 2 [0]",
-    "gpl-2": "[this work is] {licensed | released | distributed} under the [terms of the] gnu general public license [version | v] 2",
-    "gpl-3": "[this work is] {licensed | released | distributed} under the [terms of the] gnu general public license {version | v |} 3",
+        shall be included in all copies or substantial portions of the software
+        | {released | licensed | distributed | available} under the [terms of the] {mit | expat} license}""",
+    "apache-2": """{
+        licensed under the apache license version 2 [0] [the license]
+        | {released | distributed | available} under the [terms of the] apache [software] license [version] 2 [0]}""",
+    "gpl-2": """[this work is] {licensed | released | distributed | available} under [the] [terms of the] {
+        gnu general public license [version | v] 2 | [gnu] {gplv2 | gpl {v2 | [version | v] 2}}}""",
+    "gpl-3": """[this work is] {licensed | released | distributed | available} under [the] [terms of the] {
+        gnu general public license [version | v] 3 | [gnu] {gplv3 | gpl {v3 | [version | v] 3}}}""",
     "gpl": """
         is free software you can redistribute it and or modify it under the terms of the gnu general public license
         as published by the free software foundation either version <1> of the license or [at your option] any
         later version""",
-    "bsd": """
+    "lgpl": """{
+        is free software you can redistribute it and or modify it under the terms of the gnu {lesser | library}
+        general public license as published by the free software foundation either version <2> of the license or
+        [at your option] any later version
+        | {licensed | released | distributed | available} under [the] [terms of the] {
+        gnu {lesser | library} general public license | [gnu] {lgpl | lgplv2 | lgplv3}}}""",
+    "agpl": """{
+        is free software you can redistribute it and or modify it under the terms of the gnu affero general public
+        license as published by the free software foundation either version <1> of the license or [at your option]
+        any later version
+        | {licensed | released | distributed | available} under [the] [terms of the] {
+        gnu affero general public license | [gnu] {agpl | agplv3}}}""",
+    "mpl-2": """{
+        this source code form is subject to the terms of the mozilla public license v 2 0
+        | {licensed | released | distributed | available} under the [terms of the] mozilla public license [version | v] 2 [0]}""",
+    "epl-2": """
+        {licensed | released | distributed | available} under the [terms of the] eclipse public license [version | v] 2 [0]""",
+    "bsd": """{
         redistribution and use in source and binary forms with or without modification are permitted provided that
         the following conditions are met [1] redistributions of source code must retain the above copyright notice
         this list of conditions and the following disclaimer [2] redistributions in binary form must reproduce the
         above copyright notice this list of conditions and the following disclaimer in the documentation and or
         other materials provided with the distribution
         [{3 |} neither the name of <12> may be used to endorse or promote products derived from this software
-        without specific prior written permission]""",
+        without specific prior written permission]
+        | {licensed | released | distributed | available} under {the | a} [terms of the] [2 clause | 3 clause | new | simplified] bsd
+        [2 clause | 3 clause] [style] license}""",
     "isc": """
         permission to use copy modify and {or |} distribute this software for any purpose with or without fee is
         hereby granted provided that the above copyright notice and this permission notice appear in all copies""",
+    "boost": "distributed under the boost software license version 1 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "cc0": """
+        to the extent possible under law <12> waived all copyright and related or neighboring rights to""",
     "cc-by-nc": "licensed under [a] {cc | creative commons} {by | attribution} {nc | noncommercial | non commercial} [4 0 | 3 0]",
     "cc-by-sa": "licensed under [a] {cc | creative commons} {by | attribution} {sa | sharealike | share alike} [4 0 | 3 0]",
     "cc-by": "licensed under [a] {cc by | creative commons attribution} {4 0 | 3 0 | license}",
 }
 
+#: What follows "SPDX-License-Identifier:", alone or in an expression such as "MIT OR Apache-2.0".
+IDENTIFIERS = {
+    "mit": "mit", "apache-2": "apache 2 0", "gpl-2": "gpl 2 0", "gpl-3": "gpl 3 0", "lgpl": "lgpl {2 0 | 2 1 | 3 0}",
+    "agpl": "agpl 3 0", "mpl-2": "mpl 2 0", "epl-2": "epl 2 0", "bsd": "bsd {2 | 3} clause", "isc": "isc", "boost": "bsl 1 0",
+    "unlicense": "unlicense", "cc0": "cc0 1 0", "cc-by-nc": "cc by nc {3 0 | 4 0}", "cc-by-sa": "cc by sa {3 0 | 4 0}",
+    "cc-by": "cc by {3 0 | 4 0}",
+}
+
 #: Bytes between words, and A-Z, mapped to blanks and a-z.
 _PLAIN = bytes(ord(c.lower()) if (c := chr(b)).isascii() and c.isalnum() else b if b > 0x7F else 0x20 for b in range(256))
 _MARK = re.compile(r"[\[\]{}|]|<\d+>|[^\s\[\]{}|<>]+")
@@ -159,9 +193,10 @@ def compile_template(template: str) -> Automaton:
 class LicenseScanner:
     """Finds phrases and accepted templates in whole texts."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], identifiers: dict[str, str] | None = None):
         self.phrases = [(phrase.encode().split(), label) for phrase, label in phrases.items()]
-        self.automata = [(compile_template(text), label.strip()) for label, text in templates.items()]
+        lines = {label: f"spdx license identifier [<12> {{or | and}}] {name}" for label, name in (identifiers or {}).items()}
+        self.automata = [(compile_template(text), label) for label, text in [*templates.items(), *lines.items()]]
         self.starts: dict[bytes, list[tuple[Automaton, str]]] = {}
         for automaton, label in self.automata:
             for word in automaton.first_words():
@@ -197,18 +232,19 @@ class LicenseScanner:
 FOUND = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
+                  identifiers: dict[str, str] = IDENTIFIERS) -> DataFrame:
     """``doc_id`` of every document with what license wording it holds.
 
     ``n_base``, ``first_word`` and ``last_word`` tell the places of the phrases (words from 0; NULL
-    without any), ``labels`` adds the templates that match, and ``score`` is the share of the words
+    without any), ``labels`` adds the templates and SPDX identifiers that match, and ``score`` is the share of the words
     that license wording covers. NULL and empty texts have no words, no labels and score 0.
     """
     made: list[LicenseScanner] = []
 
     def scan(batches):
         if not made:
-            made.append(LicenseScanner(phrases, templates))
+            made.append(LicenseScanner(phrases, templates, identifiers))
         for batch in batches:
             found = [made[0].scan(text) for text in batch.column(1).cast(pa.binary()).to_pylist()]
             kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]

@@ -207,6 +207,31 @@ def test_license_templates_take_optional_wording_only():
     assert scan.scan(b"") == (0, 0, None, None, "", "", 0.0)
 
 
+def test_license_notices_short_names_and_identifiers():
+    scan = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES, licenses.IDENTIFIERS)
+    labels = {
+        "Released under GPLv3.": "gpl-3", "distributed under the GNU GPL v2": "gpl-2", "We discuss the GPLv3 here": "",
+        "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2,mit",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl", "SPDX-License-Identifier: none": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "It is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": "lgpl",
+        "licensed under the 3-Clause BSD License": "bsd", "released under the terms of the Expat license": "mit",
+        "Licensed under the Apache License, Version 2.0": "apache-2"}
+    assert {text: scan.scan(text.encode())[5] for text in labels} == labels
+
+
+def test_hot_keys_join_like_others(spark):
+    from eodspark.llm.columns import join_hot_keys
+
+    keys = [0] * 3000 + [1, 1, 2, 3] + [None]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, i int")
+    names = spark.createDataFrame([(k, keys.count(k), f"name {k}") for k in (0, 1, 3)], "k int, n long, name string")
+    found = join_hot_keys(rows, names, "k")
+    assert found.columns == ["k", "i", "name"]
+    assert sorted(map(tuple, found.collect())) == [(k, i, f"name {k}") for i, k in enumerate(keys) if k in (0, 1, 3)]
+
+
 def test_page_layout():
     page = """<head><title>no</title></head><body>One <b>two</b>\n three<p>Four<br>five<p hidden>no<div style="display: none">no</div>
         <ul><li>a<li>b<ol><li>c</ol></ul><script>"</p>"</script><table><tr><th>Name<th>N<tr><td>x &amp; y<td>10</table>
