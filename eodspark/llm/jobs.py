@@ -29,8 +29,8 @@ def _checksum(data: Column) -> Column:
 
 
 def pseudo_likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well each document's words are predicted from both sides."""
-    return pseudo_likelihood.score_documents(read_table(spark, tables_dir, "documents"))
+    """How well each document's tokens are predicted from both sides."""
+    return pseudo_likelihood.score_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

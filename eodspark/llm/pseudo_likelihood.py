@@ -1,229 +1,231 @@
-"""Masked pseudo-likelihood of documents by a small bidirectional network and word counts.
-
-Every word is hidden in turn and predicted from its neighbours on both sides;
-the log-probabilities add up to the document's score. A network predicts the
-word's class from the classes of several neighbours: frequent words have their
-own, others share one by their form. The word follows from its share of its
-class and from how often it stands beside its two neighbours. All words and
-neighbour pairs are counted in Spark tables that grow with the corpus, and each
-part of the corpus is joined to the counts of what it contains. The network
-learns from every document, in all tasks at once.
+"""Masked pseudo-likelihood of documents by a bidirectional window network.
+
+Every token is hidden in turn and predicted from its neighbours on both sides;
+the log-probabilities add up to the document's score. The network predicts the
+token itself, among all of the tokenizer's vocabulary: first its group, then a
+branch at each fork of the group's binary tree, whose leaves are the tokens. So
+the chances of all tokens add up to 1, and a prediction costs little.
+
+The corpus is cut into parts of equal size. A copy of the network learns all
+tokens of each part, and every part sends what it changed; the means make the
+common network. So the result doesn't depend on how tasks are scheduled, and a
+lost task repeats exactly.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections import Counter
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from eodspark.llm.byte_tokens import encoder
 from eodspark.session import new_run_dir
 
-CLASSES = 128
-#: Forms: six kinds of letters, four lengths, and whether punctuation ends the word; one class for text edges.
-FORMS = 48
-EDGE = CLASSES - 1
-FREQUENT = CLASSES - FORMS - 1
-#: Neighbours on each side that the network sees.
+#: Neighbours on each side that the network sees, and the width of its hidden layer.
 REACH = 3
-HIDDEN = 32
-SHAPES = [(2 * REACH * CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
-#: Words in each step of the training, and the fewest steps of a task; small inputs are repeated for them.
-STEP_WORDS = 1024
+WIDTH = 16
+#: Groups of tokens that are about equally frequent together.
+GROUPS = 128
+#: Tokens in each step of the training, and the fewest steps for a part; small ones are repeated for them.
+STEP_TOKENS = 4096
 STEPS = 150
-#: Share of each text's words that are hidden in training; all are hidden in turn for the score.
-HIDDEN_SHARE = 0.15
-#: Most weight of the counts beside one neighbour, and the count of a neighbour that earns half of it.
-SIDE_WEIGHT, HALF_WEIGHT = 0.4, 5.0
-#: Bytes of text that are joined to their counts together.
-PART_BYTES = 8 << 20
-#: Parts whose keys are added up together; there are at least ``2 ** LEAST_BITS`` ranges of keys.
-RANGE_PARTS, LEAST_BITS = 4, 6
-MAX_CACHED_WORDS = 600_000
+RATE = 0.2
+#: Bytes of token ids in a part of the corpus.
+PART_BYTES = 4 << 20
+#: Rows of the network that are averaged together, and how many parts' changes meet in one task.
+RANGE_ROWS, MERGED_PARTS = 1 << 14, 64
 
 
-def form(word: str) -> int:
-    """The form of a word, from 0 to ``FORMS`` - 1."""
-    bare = word.rstrip(".,;:!?")
-    if not bare.isalnum():
-        kind = 5
-    elif not bare.isalpha():
-        kind = 4
-    elif not bare.isascii():
-        kind = 3
-    else:
-        kind = 0 if bare.islower() else 1 if bare.istitle() else 2
-    length = 0 if len(bare) <= 3 else 1 if len(bare) <= 6 else 2 if len(bare) <= 10 else 3
-    return (kind * 4 + length) * 2 + (len(bare) < len(word))
+@functools.lru_cache(maxsize=2)
+def spelling_order(tokenizer_path: str) -> np.ndarray:
+    """The rank of each token id by spelling: tokens with a common beginning stand together."""
+    vocabulary = Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True)
+    ranks = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    ranks[[vocabulary[token] for token in sorted(vocabulary)]] = np.arange(len(vocabulary))
+    return ranks
 
 
-class _Words(dict):
-    """Numbers of words, found once in a worker process: a hash of 56 bits, then the class; None is a text edge."""
-
-    def __init__(self, frequent: list[str]) -> None:
-        self.fixed = {word: self.number(word, i) for i, word in enumerate(frequent)} | {None: EDGE}
-        super().__init__(self.fixed)
-
-    @staticmethod
-    def number(word: str, kind: int) -> int:
-        return (xxhash.xxh64_intdigest(word) >> 8) * CLASSES + kind
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > MAX_CACHED_WORDS:
-            self.clear()
-            self.update(self.fixed)
-        found = self[word] = self.number(word, FREQUENT + form(word))
-        return found
-
-
-_known: dict[str, _Words] = {}
-
-
-def _words(name: str, frequent: list[str]) -> _Words:
-    if name not in _known:
-        _known.clear()
-        _known[name] = _Words(frequent)
-    return _known[name]
-
-
-def number_words(texts: list[str], words: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of all words with edges around each text, the places of the words, and the words of each text."""
-    edge: list = [None] * REACH
-    found, sizes = [np.full(REACH, EDGE)], []
-    for first in range(0, len(texts), 200):  # the words of a few texts at a time take little memory
-        row = []
-        for text in texts[first:first + 200]:
-            before = len(row)
-            row += text.split()
-            sizes.append(len(row) - before)
-            row += edge
-        found.append(np.fromiter(map(words.__getitem__, row), np.int64, len(row)))
-    numbers = np.concatenate(found)
-    return numbers, np.flatnonzero(numbers != EDGE), np.array(sizes, np.int64)
-
-
-def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Keys of 56 bits."""
-    keys = left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64)
-    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (keys ^ (keys >> np.uint64(29))) >> np.uint64(8)
-
-
-def neighbour_keys(numbers: np.ndarray) -> np.ndarray:
-    """Keys of all words and edges, then of all pairs of neighbours."""
-    return np.concatenate([_mixed(numbers, np.full(1, -1)), _mixed(numbers[:-1], numbers[1:])])
-
-
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit numbers by their first bytes, second bytes and so on, as the zeros of small ones compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+class Tree:
+    """Groups of tokens that follow each other in their order, and a binary tree over each group.
 
+    A fork halves the occurrences as well as it can and is named by the first token of its right
+    branch. ``forks[d]`` has each token's fork at depth ``d``, or 0 below its leaf; ``odds`` has the
+    log-odds of each fork's right branch and ``group_logs`` the log-share of each group.
+    """
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    def __init__(self, counts: np.ndarray) -> None:
+        size = len(counts)
+        # A tenth is spread over all tokens, which bounds the depth and leaves no token without a chance.
+        shares = 0.9 * counts / max(counts.sum(), 1) + 0.1 / size
+        ends = np.concatenate([[0], np.cumsum(shares)])
+        starts, self.group = np.unique((ends[:-1] * GROUPS).astype(int), return_index=True, return_inverse=True)[1:]
+        bounds = np.append(starts, size)
+        self.group_logs = np.log(np.diff(ends[bounds])).astype(np.float32)
+        every, first, last = np.arange(size), bounds[self.group], bounds[self.group + 1]
+        levels, self.odds = [], np.zeros(size, np.float32)
+        while (is_open := last - first > 1).any():
+            fork = np.clip(np.searchsorted(ends, (ends[first] + ends[last]) / 2), first + 1, np.maximum(last - 1, first + 1))
+            fork[~is_open] = 0
+            at = fork[is_open]
+            self.odds[at] = np.log((ends[last[is_open]] - ends[at]) / (ends[at] - ends[first[is_open]]))
+            levels.append(fork)
+            right = every >= fork
+            first, last = np.where(is_open & right, fork, first), np.where(is_open & ~right, fork, last)
+        self.forks = np.stack(levels) if levels else np.zeros((0, size), np.int64)
+        self.depth = (self.forks > 0).sum(axis=0).astype(np.uint8)
 
 
 class Network:
-    """Predicts the class of a word from the classes of ``REACH`` neighbours on each side."""
+    """Rows of weights: two for each token as a neighbour (left, right), then forks, groups and places of neighbours.
 
-    def __init__(self, values: np.ndarray | None = None) -> None:
-        if values is None:
-            draw = np.random.default_rng(7)
-            values = np.concatenate([draw.normal(0, 0.1, np.prod(shape)) for shape in SHAPES])
-        self.values = values.astype(np.float32)
-        parts = np.split(self.values, np.cumsum([np.prod(shape) for shape in SHAPES])[:-1])
-        self.near, self.out, self.bias = (part.reshape(shape) for part, shape in zip(parts, SHAPES))
-        self.first, self.second, self.steps = np.zeros_like(self.values), np.zeros_like(self.values), 0
-
-    @staticmethod
-    def windows(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The rows of ``near`` for the neighbours of the places ``at``."""
-        beside = [*range(-REACH, 0), *range(1, REACH + 1)]
-        return np.stack([classes[at + step] + CLASSES * i for i, step in enumerate(beside)], axis=1).astype(np.int16)
-
-    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hidden layer, the weight of each class, and the sum of the weights."""
-        hidden = self.near[windows[:, 0]]
-        for column in windows.T[1:]:
-            hidden += self.near[column]
-        np.tanh(hidden, out=hidden)
-        chances = hidden @ self.out
-        chances += self.bias
-        chances -= chances.max(axis=1, keepdims=True)
-        np.exp(chances, out=chances)
-        return hidden, chances, chances.sum(axis=1, keepdims=True)
-
-    def learn(self, windows: np.ndarray, classes: np.ndarray) -> None:
-        """One step of Adam."""
-        hidden, error, total = self.forward(windows)
-        error /= total
-        every = np.arange(len(classes))
-        error[every, classes] -= 1
-        error /= len(classes)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
-        near = []
-        for i, column in enumerate(windows.T):
-            which = np.zeros((len(classes), CLASSES), np.float32)
-            which[every, column - CLASSES * i] = 1
-            near.append((which.T @ back).ravel())
-        slope = np.concatenate([*near, (hidden.T @ error).ravel(), error.sum(axis=0)])
-        self.steps += 1
-        self.first += 0.1 * (slope - self.first)
-        self.second += 0.01 * (slope * slope - self.second)
-        rate = 0.03 / np.sqrt(1 + self.steps / 100)
-        self.values -= (rate * (self.first / (1 - 0.9 ** self.steps))
-                        / (np.sqrt(self.second / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
-
-
-def train(parts: DataFrame, frequent: list[str], name: str, steps: int = STEPS) -> np.ndarray:
-    """The values of a network that has seen all documents.
-
-    Each task hides some words of each of its own documents, and the mean of the tasks' networks is kept. A
-    first turn over a tenth of the documents gives all tasks a common start.
+    The token after the last one is the edge of a text, which is never predicted. The last hidden
+    unit is always 1, so the last weight of a fork or a group is its own log-odds.
     """
-    values = Network().values
-    for turn in (parts.where("pmod(xxhash64(part), 10) = 0"), parts):
-        sent = parts.sparkSession.sparkContext.broadcast(values)
 
-        def learn(batches, sent=sent):
-            words, net, seen, kept = _words(name, frequent), Network(sent.value.copy()), 0, []
-            draw = np.random.default_rng(TaskContext.get().partitionId())
-            for _, rows in unpacked(batches):
-                numbers, at, _ = number_words(rows["text"].to_pylist(), words)
-                classes, at = numbers % CLASSES, at[draw.random(len(at)) < HIDDEN_SHARE]
-                draw.shuffle(at)
-                for i in range(0, len(at), STEP_WORDS):
-                    places = at[i:i + STEP_WORDS]
-                    step = net.windows(classes, places), classes[places]
-                    net.learn(*step)
-                    seen += len(places)
-                    if net.steps < steps:
-                        kept.append(step)
-            while kept and net.steps < steps:
-                net.learn(*kept[net.steps % len(kept)])
-            if seen:
-                yield pa.RecordBatch.from_pydict({"at": np.arange(len(net.values), dtype=np.int32), "value": net.values.astype(float) * seen,
-                                                  "n": np.full(len(net.values), seen)})
-
-        found = (turn.mapInArrow(learn, "at int, value double, n long")
-                 .groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas())
-        if len(found):
-            values = found.sort_values("at")["value"].to_numpy(np.float32)
-    return values
+    def __init__(self, tree: Tree, values: np.ndarray | None = None) -> None:
+        self.tree, self.edge = tree, len(tree.depth)
+        sizes = [2 * (self.edge + 1), self.edge, len(tree.group_logs), 2 * REACH]
+        self.starts = np.cumsum([0, *sizes])
+        if values is None:
+            values = np.zeros((self.starts[-1], WIDTH), np.float32)
+            values[:sizes[0]] = np.random.default_rng(7).normal(0, 0.3, (sizes[0], WIDTH))
+            values[self.starts[1]:self.starts[3], -1] = np.concatenate([tree.odds, tree.group_logs])
+            values[self.starts[3]:] = 1
+        self.values, self.slopes, self.seen = values, np.ones(len(values), np.float32), np.zeros(len(values), np.float32)
+        near, self.forks, self.groups, self.places = np.split(values, self.starts[1:-1])
+        self.near = near.reshape(-1, 2 * WIDTH)
+
+    def _hidden(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer for all ``tokens`` but ``REACH`` at each end, and the weights of all as neighbours."""
+        near, n = self.near[tokens], len(tokens) - 2 * REACH
+        hidden = np.zeros((n, WIDTH), np.float32)
+        for i in range(REACH):
+            hidden += near[i:i + n, :WIDTH] * self.places[i]
+            hidden += near[REACH + 1 + i:REACH + 1 + i + n, WIDTH:] * self.places[REACH + i]
+        np.tanh(hidden, out=hidden)
+        hidden[:, -1] = 1
+        return hidden, near
+
+    def _group_weights(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each group and the sum of the weights."""
+        weights, total = np.empty((len(hidden), len(self.groups)), np.float32), np.empty(len(hidden), np.float32)
+        may_overflow = np.abs(self.groups).sum(axis=1).max() > 80
+        for some in _few(len(hidden)):
+            part = np.matmul(hidden[some], self.groups.T, out=weights[some])
+            if may_overflow:
+                part -= part.max(axis=1, keepdims=True)
+            np.exp(part, out=part)
+            np.einsum("ij->i", part, out=total[some])
+        return weights, total
+
+    def _branches(self, own: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+        """The order from the deepest token on; at each depth, how many are above their leaf, and their forks."""
+        depth = self.tree.depth[own]
+        order = np.argsort(255 - depth, kind="stable")
+        above = len(own) - np.cumsum(np.bincount(depth))[:-1]
+        return order, ((n, self.tree.forks[level][own[order[:n]]]) for level, n in enumerate(above))
+
+    def log_chances(self, tokens: np.ndarray) -> np.ndarray:
+        """The log-probability of each token but ``REACH`` at each end, given its neighbours; 0 for edges."""
+        hidden, _ = self._hidden(tokens)
+        at = np.flatnonzero(tokens[REACH:-REACH] != self.edge)
+        own, hidden = tokens[REACH:-REACH][at], hidden[at]
+        weights, total = self._group_weights(hidden)
+        logs = np.log(np.maximum(weights[np.arange(len(own)), self.tree.group[own]] / total, 1e-30))
+        order, branches = self._branches(own)
+        own, hidden, below = own[order], hidden[order], np.zeros(len(own), np.float32)
+        for n, forks in branches:
+            odds = np.einsum("ij,ij->i", hidden[:n], self.forks[forks])
+            odds *= 1 - 2 * (own[:n] >= forks).astype(np.float32)
+            below[:n] -= np.log1p(np.exp(np.minimum(odds, 80)))
+        logs[order] += below
+        out = np.zeros(len(tokens) - 2 * REACH, np.float32)
+        out[at] = logs
+        return out
+
+    def learn(self, tokens: np.ndarray) -> None:
+        """One step towards all ``tokens`` but ``REACH`` at each end, from their neighbours."""
+        every, near = self._hidden(tokens)
+        at = np.flatnonzero(tokens[REACH:-REACH] != self.edge)
+        own = tokens[REACH:-REACH][at]
+        order, branches = self._branches(own)
+        at, own = at[order], own[order]
+        hidden = every[at]
+        error, total = self._group_weights(hidden)
+        error *= (-1 / total)[:, None]
+        error[np.arange(len(own)), self.tree.group[own]] += 1
+        back, groups, rows, slopes = np.empty_like(hidden), np.zeros_like(self.groups), [], []
+        for some in _few(len(own)):
+            np.matmul(error[some], self.groups, out=back[some])
+            groups += error[some].T @ hidden[some]
+        for n, forks in branches:
+            weights = self.forks[forks]
+            odds = np.einsum("ij,ij->i", hidden[:n], weights)
+            miss = ((own[:n] >= forks) - 1 / (1 + np.exp(-np.clip(odds, -30, 30))))[:, None]
+            back[:n] += miss * weights
+            rows.append(forks)
+            slopes.append(miss * hidden[:n])
+        turned = np.zeros_like(every)
+        turned[at] = back * (1 - hidden * hidden)
+        beside, places, n = np.zeros_like(near), np.empty_like(self.places), len(turned)
+        for i in range(REACH):
+            for place, start, side in ((i, i, slice(WIDTH)), (REACH + i, REACH + 1 + i, slice(WIDTH, None))):
+                places[place] = np.einsum("ij,ij->j", near[start:start + n, side], turned)
+                beside[start:start + n, side] += turned * self.places[place]
+        self._move(self.starts[2] + np.arange(len(self.groups)), groups, len(own))
+        self._move(self.starts[3] + np.arange(2 * REACH), places, len(own))
+        if rows:
+            which, slope, times = _added(np.concatenate(rows), np.concatenate(slopes))
+            self._move(self.starts[1] + which, slope, times)
+        which, slope, times = _added(tokens, beside)
+        self._move((2 * which[:, None] + [0, 1]).ravel(), slope.reshape(-1, WIDTH), np.repeat(times, 2))
+
+    def _move(self, rows: np.ndarray, slopes: np.ndarray, times: np.ndarray | int) -> None:
+        """Adagrad with one rate for each row."""
+        self.seen[rows] += times
+        self.slopes[rows] += np.einsum("ij,ij->i", slopes, slopes) / WIDTH
+        self.values[rows] += slopes * (RATE / np.sqrt(self.slopes[rows]))[:, None]
+
+
+def _few(n: int) -> Iterator[slice]:
+    """Runs that stay in the cache, and for whose products the algebra library starts no threads beside Spark's."""
+    return (slice(start, start + 128) for start in range(0, n, 128))
+
+
+def _added(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows, the sum of the slopes of each, and how many they were."""
+    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")  # fast for 16 bits
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[first], np.add.reduceat(slopes[order], first, axis=0), np.diff(np.append(first, len(rows)))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, tokens``: the tokens of each text by their ranks in spelling."""
+    ranks = spelling_order(tokenizer_path)
+    ranks = ranks.astype(np.min_scalar_type(len(ranks)))
+    for batch in batches:
+        for first in range(0, len(batch), 200):
+            some = batch.slice(first, 200)
+            ids = encoder(tokenizer_path).encode(some.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [some.column(0), pa.array([ranks[np.frombuffer(x, "<u4")].tobytes() for x in ids], pa.large_binary())],
+                names=["doc_id", "tokens"])
 
 
-def _packed(batches):
-    """Parts of about ``PART_BYTES`` of text, each a compressed table in one row."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of about ``PART_BYTES`` of tokens, each a compressed table in one row."""
     task, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
-    def part():
+    def part() -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
             stream.write_table(pa.Table.from_batches(held).combine_chunks())
@@ -231,144 +233,140 @@ def _packed(batches):
                                           names=["part", "rows"])
 
     for batch in batches:
-        batch = pa.RecordBatch.from_arrays(batch.columns, names=["doc_id", "text"])
-        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64) + 64)
+        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64) + 16)
         start = before = 0
         while start < len(ends):
             stop = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES - size, "right")))
             held.append(batch.slice(start, stop - start))
             size, start, before = size + int(ends[stop - 1]) - before, stop, int(ends[stop - 1])
-            if start < len(ends):
+            if size >= PART_BYTES or start < len(ends):
                 yield part()
                 number, held, size = number + 1, [], 0
     if held:
         yield part()
 
 
-def unpacked(batches) -> Iterator[tuple[int, pa.Table]]:
-    """The number and the documents of each part."""
+def unpacked(batches: Iterator[pa.RecordBatch], edge: int) -> Iterator[tuple[int, pa.ChunkedArray, np.ndarray, np.ndarray]]:
+    """Each part's number and ids, the length of each document, and all tokens with edges around each document."""
     for batch in batches:
         for part, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
-            yield part, pa.ipc.open_stream(rows.as_buffer()).read_all()
+            table = pa.ipc.open_stream(rows.as_buffer()).read_all()
+            texts = [np.frombuffer(x, np.min_scalar_type(edge)) for x in table["tokens"].to_pylist()]
+            sizes, tokens = np.array([len(x) for x in texts]), [np.full(REACH, edge)]
+            for text in texts:
+                tokens += [text, tokens[0]]
+            yield part, table["doc_id"], sizes, np.concatenate(tokens).astype(np.int64)
 
 
-def count_words(parts: DataFrame) -> DataFrame:
-    """``word, form, n`` for every word of all documents."""
+def _steps(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """Runs of ``STEP_TOKENS`` with ``REACH`` more on each side."""
+    for start in range(0, len(tokens) - 2 * REACH, STEP_TOKENS):
+        yield tokens[start:start + STEP_TOKENS + 2 * REACH]
+
+
+def count_tokens(parts: DataFrame, size: int) -> np.ndarray:
+    """How often each token occurs in all documents."""
 
     def count(batches):
-        seen: Counter = Counter()
+        total = np.zeros(size + 1, np.int64)
+        for *_, tokens in unpacked(batches, size):
+            total += np.bincount(tokens, minlength=size + 1)
+        found = np.flatnonzero(total[:size])
+        yield pa.RecordBatch.from_pydict({"token": found, "n": total[found]})
 
-        def counted():
-            words, sizes = list(seen), list(seen.values())
-            for i in range(0, len(words), 50_000):
-                some = words[i:i + 50_000]
-                yield pa.RecordBatch.from_pydict({"word": pa.array(some, pa.string()),
-                                                  "form": pa.array(map(form, some), pa.int32()),
-                                                  "n": pa.array(sizes[i:i + 50_000], pa.int64())})
-            seen.clear()
+    rows = parts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(size, np.int64)
+    counts[rows["token"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return counts
 
-        for _, rows in unpacked(batches):
-            for text in rows["text"].to_pylist():
-                seen.update(text.split())
-                if len(seen) > 500_000:
-                    yield from counted()
-        yield from counted()
 
-    return (parts.mapInArrow(count, "word string, form int, n long")
-            .groupBy("word", "form").agg(F.sum("n").alias("n")))
+#: What a part changed in one range of the network's rows: which rows, how often it saw them, and their weights.
+CHANGES = "part long, range int, rows binary, seen binary, weights binary"
+_CHANGES = pa.schema([("part", pa.int64()), ("range", pa.int32()), ("rows", pa.binary()), ("seen", pa.binary()), ("weights", pa.binary())])
 
 
-def count_neighbours(parts: DataFrame, frequent: list[str], name: str) -> DataFrame:
-    """``part, range, totals``: how often the words and pairs of neighbours of a part occur in all documents.
+def _changes(part: int, at: int, rows: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> dict:
+    return {"part": part, "range": at, "rows": rows.astype(np.uint16).tobytes(), "seen": seen.astype(np.float64).tobytes(),
+            "weights": weights.astype(np.float16).tobytes()}
 
-    The totals of all ranges follow the order of the part's distinct keys, so the keys need
-    not be sent back. The number of ranges grows with that of the parts.
-    """
-    bits = max(LEAST_BITS, (parts.count() // RANGE_PARTS).bit_length())
 
-    def count(batches):
-        words = _words(name, frequent)
-        for part, rows in unpacked(batches):
-            keys, n = np.unique(neighbour_keys(number_words(rows["text"].to_pylist(), words)[0]), return_counts=True)
-            ends = np.searchsorted(keys, np.arange(1, (1 << bits) + 1, dtype=np.uint64) << np.uint64(56 - bits))
-            found = [(i, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(n[a:b]))
-                     for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if b > a]
-            ranges, keys, n = zip(*found)
-            yield pa.RecordBatch.from_arrays([pa.array([part] * len(found), pa.int64()), pa.array(ranges, pa.int32()),
-                                              pa.array(keys, pa.binary()), pa.array(n, pa.binary())],
-                                             names=["part", "range", "keys", "n"])
-
-    def add(rows: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_from_planes(data), dtype=np.uint64) for data in rows["keys"].to_pylist()]
-        n = np.concatenate([_from_planes(data) for data in rows["n"].to_pylist()])
-        joined = np.concatenate(keys)
-        order = np.argsort(joined)
-        ordered = joined[order]
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        totals = np.empty_like(n)
-        totals[order] = np.repeat(np.add.reduceat(n[order], first), np.diff(np.append(first, len(n))))
-        split = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"part": rows["part"], "range": rows["range"], "totals": pa.array(map(_planes, split), pa.binary())})
-
-    return (parts.mapInArrow(count, "part long, range int, keys binary, n binary")
-            .groupBy("range").applyInArrow(add, "part long, range int, totals binary"))
-
-
-def word_chances(base: np.ndarray, pairs: list[np.ndarray], beside: list[np.ndarray]) -> np.ndarray:
-    """``base`` mixed with the share of a word among all that stand beside its left and its right neighbour.
-
-    ``pairs`` are the counts of the word with each neighbour, ``beside`` those of the neighbours.
-    The weights depend on the neighbours alone, so the chances of all words still add up to 1.
+def _read_changes(change: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return (np.frombuffer(change["rows"], np.uint16), np.frombuffer(change["seen"]),
+            np.frombuffer(change["weights"], np.float16).reshape(-1, WIDTH))
+
+
+def _merged(changes: pa.Table) -> pa.Table:
+    """The mean of each row of weights over the parts that changed it, by how often each part saw it."""
+    total, seen = np.zeros((RANGE_ROWS, WIDTH)), np.zeros(RANGE_ROWS)
+    for batch in changes.to_batches(max_chunksize=1):
+        rows, times, weights = _read_changes(batch.to_pylist()[0])
+        total[rows] += times[:, None] * weights
+        seen[rows] += times
+    rows = np.flatnonzero(seen)
+    return pa.Table.from_pylist([_changes(changes["part"][0].as_py(), changes["range"][0].as_py(), rows, seen[rows],
+                                          total[rows] / seen[rows, None])],
+                                _CHANGES)
+
+
+def train(parts: DataFrame, tree: Tree, steps: int = STEPS) -> np.ndarray:
+    """The weights of a network that has learnt all tokens of all parts.
+
+    A first turn over a tenth of the parts gives all of them a common start. The changes of many
+    parts are merged in levels, so no task receives more than about ``MERGED_PARTS`` of them.
     """
-    weights = [SIDE_WEIGHT * n / (n + HALF_WEIGHT) for n in beside]
-    shares = [w * pair / np.maximum(n, 1) for w, pair, n in zip(weights, pairs, beside)]
-    return (1 - sum(weights)) * base + sum(shares)
+    values = Network(tree).values
+    first = parts.agg(F.min("part")).first()[0]
+    for turn in (parts.where((F.col("part") == first) | (F.pmod(F.xxhash64("part"), F.lit(10)) == 0)), parts):
+        sent = parts.sparkSession.sparkContext.broadcast((tree, values))
+
+        def learn(batches, sent=sent):
+            tree, values = sent.value
+            for part, _, _, tokens in unpacked(batches, len(tree.depth)):
+                net, runs = Network(tree, values.copy()), list(_steps(tokens))
+                draw = np.random.default_rng(part)
+                for _ in range(math.ceil(steps / max(len(runs), 1)) if runs else 0):
+                    for i in draw.permutation(len(runs)):
+                        net.learn(runs[i])
+                for at in range(0, len(values), RANGE_ROWS):
+                    rows = np.flatnonzero(net.seen[at:at + RANGE_ROWS])
+                    if len(rows):
+                        yield pa.RecordBatch.from_pylist([_changes(part, at // RANGE_ROWS, rows, net.seen[at + rows], net.values[at + rows])],
+                                                         _CHANGES)
+
+        changes, n = turn.mapInArrow(learn, CHANGES), turn.count()
+        while n > 1:
+            n = math.ceil(n / MERGED_PARTS)
+            changes = (changes.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(n)))
+                       .groupBy("range", "part").applyInArrow(_merged, CHANGES))
+        values = values.copy()
+        for change in changes.collect():  # one for each range of the network's rows
+            rows, _, weights = _read_changes(change.asDict())
+            values[change.range * RANGE_ROWS + rows.astype(np.int64)] = weights
+    return values
 
 
-def score_documents(docs: DataFrame, steps: int = STEPS) -> DataFrame:
+def score_documents(docs: DataFrame, tokenizer_path: str, steps: int = STEPS) -> DataFrame:
     """Train on all of ``docs`` and return ``doc_id, n_tokens, log_likelihood, per_token`` for each.
 
-    ``log_likelihood`` is the sum over the words and ``per_token`` its mean. A hidden word is left
-    out of the counts that predict it. NULL texts and texts without words have 0 tokens, the sum 0
-    and no mean. Repeated documents stay repeated.
+    ``log_likelihood`` is the sum over the tokens and ``per_token`` its mean. NULL and empty texts
+    have 0 tokens, the sum 0 and no mean. Repeated documents stay repeated.
     """
     spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     folder = f"{new_run_dir(spark, 'likelihood')}/parts"
     (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-     .mapInArrow(_packed, "part long, rows binary").write.option("compression", "none").parquet(folder))
+     .mapInArrow(lambda batches: _packed(_encoded(batches, tokenizer_path)), "part long, rows binary")
+     .write.option("compression", "none").parquet(folder))
     parts = spark.read.parquet(folder)
-    vocabulary = count_words(parts).checkpoint()
-    frequent = [row.word for row in vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    # Words and occurrences of each form; a frequent word is a class of its own.
-    sizes = np.zeros((CLASSES, 2))
-    for row in (vocabulary.where(~F.col("word").isin(frequent)).groupBy("form")
-                .agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()):
-        sizes[FREQUENT + row.form] = row.words, row.n
-    name = uuid.uuid4().hex
-    sent = spark.sparkContext.broadcast(train(parts, frequent, name, steps))
-
-    def score(packed: pa.Table, counts: pa.Table) -> pa.Table:
-        (_, rows), = unpacked(packed.to_batches())
-        numbers, at, n_tokens = number_words(rows["text"].to_pylist(), _words(name, frequent))
-        place = np.unique(neighbour_keys(numbers), return_inverse=True)[1]
-        totals = np.concatenate([_from_planes(data) for data in counts.sort_by("range")["totals"].to_pylist()])
-        others = totals[place] - 1.0  # besides the occurrence at hand
-        alone, pairs, net = others[:len(numbers)], others[len(numbers):], Network(sent.value)
-        alone[numbers == EDGE] -= pairs[0] + 1  # edges beside edges
-        classes, logs = numbers % CLASSES, np.zeros(len(at))
-        for i in range(0, len(at), STEP_WORDS):
-            places = at[i:i + STEP_WORDS]
-            own = classes[places]
-            _, chances, total = net.forward(net.windows(classes, places))
-            chances = chances[np.arange(len(places)), own].astype(np.float64) / total[:, 0]
-            words, total = sizes[own].T
-            share = np.where(own < FREQUENT, 1, (alone[places] + 0.5) / np.maximum(total - 1 + 0.5 * words, 0.5))
-            logs[i:i + STEP_WORDS] = np.log(word_chances(np.maximum(chances, 1e-12) * share, [pairs[places - 1], pairs[places]],
-                                                         [alone[places - 1], alone[places + 1]]))
-        of = np.repeat(np.arange(len(n_tokens)), n_tokens)
-        return pa.table({"doc_id": rows["doc_id"], "n_tokens": n_tokens,
-                         "log_likelihood": np.bincount(of, logs, len(n_tokens)).astype(np.float64)})
-
-    return (parts.groupBy("part").cogroup(count_neighbours(parts, frequent, name).groupBy("part"))
-            .applyInArrow(score, f"doc_id {id_type}, n_tokens long, log_likelihood double")
+    tree = Tree(count_tokens(parts, len(spelling_order(tokenizer_path))))
+    sent = spark.sparkContext.broadcast((tree, train(parts, tree, steps)))
+
+    def score(batches):
+        net = Network(*sent.value)
+        for _, ids, sizes, tokens in unpacked(batches, net.edge):
+            logs = np.concatenate([[0.0], *map(net.log_chances, _steps(tokens))]).cumsum(dtype=np.float64)
+            ends = np.cumsum(sizes + REACH)
+            starts = ends - sizes - REACH
+            yield from pa.table({"doc_id": ids, "n_tokens": sizes, "log_likelihood": logs[starts + sizes] - logs[starts]}).to_batches()
+
+    return (parts.mapInArrow(score, f"doc_id {id_type}, n_tokens long, log_likelihood double")
             .withColumn("per_token", F.expr("try_divide(log_likelihood, n_tokens)")))

@@ -8,7 +8,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from eodspark.llm import (components, decontamination, html_text, licenses, packing, pseudo_likelihood, quality, sharding,
                           simhash, token_files, toxicity)
@@ -130,8 +132,6 @@ def test_quality_counts_and_limits(spark, docs, none):
 @with_tokenizer
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_give_the_ids_back(spark, docs, none, tmp_path, bits):
-    from tokenizers import Tokenizer
-
     plain = Tokenizer.from_file(TOKENIZER)
     token_files.write_token_files(docs, f"file://{tmp_path}/a", TOKENIZER, bits=bits, block_ids=1000)
     found = sorted(token_files.read_token_files(spark, f"file://{tmp_path}/a").collect(), key=lambda r: r.start)
@@ -145,8 +145,6 @@ def test_token_files_give_the_ids_back(spark, docs, none, tmp_path, bits):
 
 @with_tokenizer
 def test_packing_places_every_token_once(docs, none):
-    from tokenizers import Tokenizer
-
     plain, want = Tokenizer.from_file(TOKENIZER), Counter()
     for r in docs.collect():
         ids = [*plain.encode(r.text or "", add_special_tokens=False).ids, 0]
@@ -314,40 +312,78 @@ def test_toxicity_keeps_the_share_of_toxic_texts_when_it_draws(spark):
         assert abs(np.mean(scores) - 0.1) < 0.06
 
 
+@with_tokenizer
 def test_ordered_text_is_likelier_than_shuffled(spark, docs, none):
     draw = np.random.default_rng(6)
     text = "the cat sat on the mat and the dog ran to the park".split()
     rows = [(i, " ".join(text * 20), "en", "s", 1, 7) for i in range(200)] + [(999, " ".join(draw.permutation(text * 20)), "en", "s", 1, 7)]
-    found = {r.doc_id: r for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    found = {r.doc_id: r for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, DOCS), TOKENIZER).collect()}
     assert found[0].per_token > found[999].per_token + 1 and found[0].n_tokens == 20 * len(text)
-    odd = {r.doc_id: r for r in pseudo_likelihood.score_documents(docs, steps=5).collect()}
-    assert (odd[9].n_tokens, odd[9].log_likelihood, odd[9].per_token) == (0, 0.0, None)
-    assert pseudo_likelihood.score_documents(none, steps=1).count() == 0
+    odd = pseudo_likelihood.score_documents(docs, TOKENIZER, steps=5).collect()
+    library = Tokenizer.from_file(TOKENIZER)
+    sizes = [(r.doc_id, len(library.encode(r.text or "", add_special_tokens=False).ids)) for r in docs.collect()]
+    assert Counter((r.doc_id, r.n_tokens) for r in odd) == Counter(sizes)
+    assert {(r.n_tokens, r.log_likelihood, r.per_token) for r in odd if r.doc_id in (9, 10)} == {(0, 0.0, None)}
+    assert all(r.log_likelihood < 0 for r in odd if r.n_tokens)
+    assert pseudo_likelihood.score_documents(none, TOKENIZER, steps=1).count() == 0
 
 
+@with_tokenizer
 def test_rare_words_are_less_likely_than_common_ones_of_the_same_form(spark):
     draw = np.random.default_rng(8)
     common, rare = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)], "qzx"
     texts = [" ".join(draw.choice(common, 100)) for _ in range(300)]
     texts += [" ".join([*common[:50], *common[350:]]), " ".join([*common[:50], *[rare + c for c in common[:50]]])]
     rows = [(i, text, "en", "s", 1, 7) for i, text in enumerate(texts)]
-    found = {r.doc_id: r.per_token for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    found = {r.doc_id: r.per_token for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, DOCS), TOKENIZER).collect()}
     assert found[301] < found[300] - 0.5
 
 
-def test_chances_of_all_words_add_up_to_one():
+def test_chances_equal_a_plain_reading_and_add_up_to_one():
     draw = np.random.default_rng(9)
-    base, left, right = draw.dirichlet(np.ones(500)), draw.integers(0, 9, 500), draw.integers(0, 3, 500)
-    assert np.isclose(pseudo_likelihood.word_chances(base, [left, right], [left.sum(), right.sum()]).sum(), 1)
+    size, reach = 700, pseudo_likelihood.REACH
+    tree = pseudo_likelihood.Tree(draw.zipf(1.3, size).clip(0, 10**6) * draw.integers(0, 2, size))
+    net = pseudo_likelihood.Network(tree)
+    text = draw.integers(0, size + 1, 3000)  # with some edges
+    for _ in range(5):
+        net.learn(text)
+    around = text[:2 * reach + 1].copy()
+    near = [net.near[t] for t in around]
+    hidden = np.tanh(sum(near[i][:16] * net.places[i] + near[reach + 1 + i][16:] * net.places[reach + i] for i in range(reach)))
+    hidden[-1] = 1
+    groups = np.exp(net.groups @ hidden)
+    chances = []
+    for token in range(size):
+        chance = groups[tree.group[token]] / groups.sum()
+        for fork in tree.forks[:tree.depth[token], token]:
+            chance /= 1 + np.exp(-(1 if token >= fork else -1) * net.forks[fork] @ hidden)
+        chances.append(chance)
+        around[reach] = token
+        assert np.isclose(net.log_chances(around)[0], np.log(chance), atol=1e-3)
+    assert np.isclose(sum(chances), 1, atol=1e-4)
+
+
+def test_merged_changes_are_means_by_how_often_a_part_saw_a_row():
+    draw, parts = np.random.default_rng(12), []
+    for part in range(5):
+        rows = np.flatnonzero(draw.random(40) < 0.5)
+        parts.append((part, 3, rows, draw.integers(1, 9, len(rows)), draw.normal(0, 1, (len(rows), pseudo_likelihood.WIDTH))))
+    table = pa.Table.from_pylist([pseudo_likelihood._changes(*part) for part in parts])
+    merged, = pseudo_likelihood._merged(table).to_pylist()
+    for row, seen, weights in zip(*pseudo_likelihood._read_changes(merged)):
+        of = [(n[list(rows).index(row)], w[list(rows).index(row)]) for _, _, rows, n, w in parts if row in rows]
+        assert seen == sum(n for n, _ in of)
+        assert np.allclose(weights, sum(n * w for n, w in of) / seen, atol=5e-3)
 
 
+@with_tokenizer
 def test_order_of_rare_words_of_one_form_counts(spark):
     draw = np.random.default_rng(10)
-    common = [f"c{i}" for i in range(pseudo_likelihood.FREQUENT)]
+    common = [f"c{i}" for i in range(79)]
     words = ["".join(draw.choice(list("abcdefghij"), 6)) for _ in range(900)]
     phrases = [words[i:i + 3] for i in range(0, 900, 3)]
     texts = [sum((phrases[i] for i in draw.permutation(300)[:40]), []) for _ in range(100)]
     texts.append(draw.permutation(texts[0]).tolist())
     docs = spark.createDataFrame([(i, " ".join(common + text), "en", "s", 1, 7) for i, text in enumerate(texts)], DOCS)
-    found = {r.doc_id: r.per_token for r in pseudo_likelihood.score_documents(docs, steps=20).collect()}
+    found = {r.doc_id: r.per_token for r in pseudo_likelihood.score_documents(docs, TOKENIZER).collect()}
     assert found[0] > found[100] + 0.5
