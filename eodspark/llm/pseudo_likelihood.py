@@ -34,7 +34,7 @@ REACH = 3
 WIDTH = 16
 #: Groups of tokens that are about equally frequent together.
 GROUPS = 128
-#: Tokens in each step of the training, and the fewest steps for a part; small ones are repeated for them.
+#: Tokens in each step of the training, and the fewest steps for a corpus; a small one is repeated for them.
 STEP_TOKENS = 4096
 STEPS = 150
 RATE = 0.2
@@ -308,8 +308,8 @@ def _merged(changes: pa.Table) -> pa.Table:
                                 _CHANGES)
 
 
-def train(parts: DataFrame, tree: Tree, steps: int = STEPS) -> np.ndarray:
-    """The weights of a network that has learnt all tokens of all parts.
+def train(parts: DataFrame, tree: Tree, turns: int = 1) -> np.ndarray:
+    """The weights of a network that has learnt all tokens of all parts, ``turns`` times over.
 
     A first turn over a tenth of the parts gives all of them a common start. The changes of many
     parts are merged in levels, so no task receives more than about ``MERGED_PARTS`` of them.
@@ -324,7 +324,7 @@ def train(parts: DataFrame, tree: Tree, steps: int = STEPS) -> np.ndarray:
             for part, _, _, tokens in unpacked(batches, len(tree.depth)):
                 net, runs = Network(tree, values.copy()), list(_steps(tokens))
                 draw = np.random.default_rng(part)
-                for _ in range(math.ceil(steps / max(len(runs), 1)) if runs else 0):
+                for _ in range(turns):
                     for i in draw.permutation(len(runs)):
                         net.learn(runs[i])
                 for at in range(0, len(values), RANGE_ROWS):
@@ -357,8 +357,9 @@ def score_documents(docs: DataFrame, tokenizer_path: str, steps: int = STEPS) ->
      .mapInArrow(lambda batches: _packed(_encoded(batches, tokenizer_path)), "part long, rows binary")
      .write.option("compression", "none").parquet(folder))
     parts = spark.read.parquet(folder)
-    tree = Tree(count_tokens(parts, len(spelling_order(tokenizer_path))))
-    sent = spark.sparkContext.broadcast((tree, train(parts, tree, steps)))
+    counts = count_tokens(parts, len(spelling_order(tokenizer_path)))
+    tree, turns = Tree(counts), min(steps, math.ceil(steps * STEP_TOKENS / max(counts.sum(), 1)))
+    sent = spark.sparkContext.broadcast((tree, train(parts, tree, turns)))
 
     def score(batches):
         net = Network(*sent.value)
