@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import os
+import zipfile
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from eodspark.plans import load_jobs, derivatives_jobs
@@ -86,3 +90,23 @@ def test_fo_daily_load_merges_measures_and_keeps_instrument(spark, tables):
                  key=repr)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_a_load_reads_each_landed_file_once(spark, scratch_dir):
+    """The refused lines, the touched dates and the merge share one reading of the files, whose content is made up."""
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        z.writestr("fo.csv", "SYMBOL,STRIKE_PR,OPTION_TYP,CLOSE\nAAA,100,CE,7.5\nAAA,110,CE,none\n")
+    files = spark.createDataFrame([("in/fo20JUN2024bhav.csv.zip", dt.datetime(2024, 6, 20), bytearray(archive.getvalue()))],
+                                  "path string, modified_at timestamp, content binary")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda path: reads.add(1) or path).asNondeterministic()
+    stored = spark.createDataFrame([], "trading_date date, instrument string, symbol string, expiry_date date, "
+                                       "strike_price decimal(15,2), option_type string, open_price decimal(15,2), "
+                                       "high_price decimal(15,2), low_price decimal(15,2), close_price decimal(15,2), "
+                                       "settle_price decimal(15,2), contracts bigint, value_in_lakhs decimal(20,2), "
+                                       "open_interest bigint, change_in_oi bigint, loaded_at timestamp")
+    stored.write.parquet(f"{scratch_dir}/contracts")
+    merged = load_jobs.run_fo_load(spark, files.withColumn("path", counted("path")), f"{scratch_dir}/contracts",
+                                   f"{scratch_dir}/summary", f"{scratch_dir}/rejects")
+    assert (merged, spark.read.parquet(f"{scratch_dir}/rejects").count(), reads.value) == (1, 1, 1)
