@@ -114,3 +114,11 @@ def test_only_touched_partitions_are_rewritten(spark, tmp_path):
         write(spark, str(path), spark.createDataFrame([("y", "D", 1, "a")], SCHEMA), ["d", "k"], partition_by=["d"])
         assert before == {f: f.stat().st_mtime_ns for f in (path / "d=x").iterdir()}
     assert spark.read.parquet(str(path)).count() == 5
+
+
+def test_a_partition_gets_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    path = tmp_path / "t"
+    rows = spark.range(0, 3000, 1, 60).selectExpr("id % 3 AS d", "id AS k")
+    replace_table(spark, str(path), rows, ["d"])
+    assert [len(list(folder.glob("*.parquet"))) for folder in sorted(path.glob("d=*"))] == [1, 1, 1]
+    assert spark.read.parquet(str(path)).distinct().count() == 3000
