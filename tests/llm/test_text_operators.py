@@ -363,6 +363,29 @@ def test_chances_equal_a_plain_reading_and_add_up_to_one():
     assert np.isclose(sum(chances), 1, atol=1e-4)
 
 
+def test_a_step_follows_the_slope_of_the_log_chances():
+    draw = np.random.default_rng(13)
+    net = pseudo_likelihood.Network(pseudo_likelihood.Tree(draw.integers(0, 50, 300)))
+    text = draw.choice(np.append(draw.choice(300, 12), 300), 700)  # with some edges
+    for _ in range(3):
+        net.learn(text)
+    before, total, seen = net.values.copy(), net.slopes.copy(), net.seen.copy()
+    rows, slopes = draw.permutation(np.flatnonzero(seen))[:60], np.zeros((60, pseudo_likelihood.WIDTH))
+    for i, row in enumerate(rows):
+        for column in range(pseudo_likelihood.WIDTH):
+            for side in (1, -1):
+                net.values[row, column] = before[row, column] + side / 64
+                slopes[i, column] += side * 32 * net.log_chances(text).sum(dtype=float)
+            net.values[row, column] = before[row, column]
+    net.learn(text)
+    total = total[rows] + (slopes ** 2).mean(axis=1)
+    assert np.allclose(net.slopes[rows], total, rtol=0.02, atol=0.02)
+    moved = pseudo_likelihood.RATE * slopes / np.sqrt(total)[:, None]
+    assert np.allclose(net.values[rows] - before[rows], moved, atol=3e-3)
+    still = np.flatnonzero(seen == 0)
+    assert len(still) and (net.values[still] == before[still]).all()
+
+
 def test_merged_changes_are_means_by_how_often_a_part_saw_a_row():
     draw, parts = np.random.default_rng(12), []
     for part in range(5):
