landing_audit: parse the landed files once

Symptom: The audit of landed files spent most of its CPU on parsing lines that it had parsed already.
Evidence: The plan split and typed every line four times: for the counts, the dates, the keys, and to find files without lines. The filter on accepted lines also repeated the parsing of each field it looked at. That stage alone took 48 of 123 CPU seconds over 0.1 GB.
Fix: One pass over the lines now leaves a row for each accepted key of a file and one for its refused lines. All four counts come from these rows. The dates come from the list of files, and the counts for each file are stored before the files without lines are looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1129 -> 391 s, shuffle 0.66 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 77 -> 80 MB; at 6 GB of input CPU 5265 -> 1019 s, shuffle 5.64 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.17 GB, longest task 188 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1192 -> 330 s, shuffle 0.86 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 353 -> 80 MB.

@@ -5,31 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eodspark.session import shared_dir
+
 
 def audit_files(files: DataFrame, readable: Column, lines: DataFrame, loaded: DataFrame, key: list[str]) -> DataFrame:
     """One row for each of ``files`` (``path``, ``trading_date``, ``content``), whatever its state.
 
-    ``readable`` tells whether a file can be opened and holds what is to be loaded. ``lines`` are the parsed lines of the files with their ``reject_reason``. The status is UNDATED,
+    ``readable`` tells whether a file can be opened and holds what is to be loaded. ``lines`` are the
+    parsed lines of the files with their ``reject_reason`` and their file's date. The status is UNDATED,
     UNREADABLE, EMPTY or READ; only READ files have counts: their lines, the refused ones, and the
     distinct keys of the accepted ones that ``loaded`` lacks (``new_keys``) or has
     (``known_keys``). NULL parts of a key are equal.
     """
-    dated = lines.where(F.col("trading_date").isNotNull())
-    counts = dated.groupBy("path").agg(F.count("*").alias("lines"), F.count("reject_reason").alias("refused"))
-    keys = dated.where(F.col("reject_reason").isNull()).select("path", *key).distinct()
-    dates = dated.select("trading_date").distinct()
+    shared_dir(files.sparkSession)
+    refused = F.col("reject_reason").isNotNull()
+    # Parsing is the costly step, so one pass over the lines leaves a row for each accepted key of a file and one
+    # for its refused lines. A filter on the reject reason would repeat the parsing of every field it looks at.
+    keys = (lines.where(F.col("trading_date").isNotNull())
+            .groupBy("path", refused.alias("_refused"), *(F.when(~refused, F.col(k)).alias(k) for k in key))
+            .agg(F.count("*").alias("_lines")))
+    dates = files.select("trading_date").distinct()
     known = (loaded.join(dates, "trading_date", "left_semi").select(*(F.col(k).alias(f"_{k}") for k in key))
              .distinct().withColumn("_known", F.lit(1)))
-    same = F.lit(True)
+    same = ~F.col("_refused")
     for k in key:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    matched = (keys.join(known, same, "left").groupBy("path")
-               .agg(F.count_if(F.col("_known").isNull()).alias("new_keys"), F.count("_known").alias("known_keys")))
+    # One row for each file with lines, used twice below.
+    counts = keys.join(known, same, "left").groupBy("path").agg(
+        F.sum("_lines").alias("lines"), F.sum(F.when(F.col("_refused"), F.col("_lines"))).alias("refused"),
+        F.count_if(~F.col("_refused") & F.col("_known").isNull()).alias("new_keys"),
+        F.count("_known").alias("known_keys")).checkpoint()
     # Only files without lines are opened again to tell empty ones from damaged ones.
     silent = files.join(counts, "path", "left_anti").select("path", readable.alias("readable"))
     status = (F.when(F.col("trading_date").isNull(), "UNDATED").when(F.col("lines") > 0, "READ")
               .when(F.col("readable"), "EMPTY").otherwise("UNREADABLE"))
-    return (files.select("path", "trading_date").join(counts, "path", "left").join(matched, "path", "left")
-            .join(silent, "path", "left")
+    return (files.select("path", "trading_date").join(counts, "path", "left").join(silent, "path", "left")
             .select("path", "trading_date", status.alias("status"),
                     *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("lines", "refused", "new_keys", "known_keys"))))

@@ -15,6 +15,7 @@ from eodspark.functions.pricing import black_scholes_values, implied_volatility
 from eodspark.operators.derivatives import max_pain
 from eodspark.operators.options import setup_outcomes
 from eodspark.plans.load_jobs import landing_audit_job
+from eodspark.sources.audit import audit_files
 from eodspark.tables import BAR_COLUMNS
 
 DAY = dt.date(2024, 5, 2)
@@ -115,3 +116,26 @@ def test_every_landed_file_is_audited(spark, small_dir, tmp_path):
         "EQ_02052024_CSV.ZIP": ("READ", 99, 0, 98, 1), "EQ_03052024_CSV.ZIP": ("UNREADABLE", *none),
         "EQ_04052024_CSV.zip": ("UNREADABLE", *none), "fo02MAY2024bhav.csv.zip": ("READ", 2, 0, 1, 1),
         "fo03MAY2024bhav.csv.zip": ("UNREADABLE", *none), "other.zip": ("UNDATED", *none)}
+
+
+def test_an_audit_reads_the_lines_once(spark):
+    day, seen = dt.date(2024, 5, 2), spark.sparkContext.accumulator(0)
+    files = spark.createDataFrame([("a", day, b"x"), ("b", day, b""), ("c", None, b"x"), (None, None, None), ("d", day, b"x"), ("d", day, b"x")],
+                                  "path string, trading_date date, content binary")
+    rows = [("a", day, "K", None), ("a", day, "K", None), ("a", day, None, None), ("a", day, "N", None), ("a", day, "K", "BAD_NUMBER"),
+            ("a", day, None, "MISSING_CODE"), ("c", None, "K", "UNDATED_FILE"), ("d", day, None, "MISSING_CODE"), ("d", day, None, "MISSING_CODE")]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    schema = "path string, trading_date date, code string, reject_reason string"
+    lines = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    loaded = spark.createDataFrame([(day, "K"), (day, "K"), (day, None), (None, "N"), (dt.date(2024, 5, 3), "N")], "trading_date date, code string")
+    found = audit_files(files, F.length("content") == 0, lines, loaded, ["code", "trading_date"]).collect()
+    none = (0, 0, 0, 0)
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("a", day, "READ", 6, 2, 1, 2), ("b", day, "EMPTY", *none), ("c", None, "UNDATED", *none), (None, None, "UNDATED", *none),
+        *[("d", day, "READ", 2, 2, 0, 0)] * 2], key=str)
+    assert seen.value == len(rows)
