@@ -16,6 +16,8 @@ from eodspark.functions.pricing import black_scholes_values
 from eodspark.operators.options import symbol_suggestions, volatility_curves
 from eodspark.operators.positions import exit_audit
 from eodspark.sources import landed
+from eodspark.sources.contracts import reduce_contracts
+from eodspark.tables import CONTRACT_COLUMNS
 
 CONTRACTS = "trading_date date, symbol string, expiry_date date, strike_price decimal(15,2), option_type string, close_price decimal(15,2)"
 BARS = "sc_code string, trading_date date, close_price decimal(15,2), high_price decimal(15,2), sc_name string"
@@ -36,6 +38,26 @@ def _options(day: dt.date, spot: float, symbol: str = "ABC", strikes=range(80, 1
             yield day, symbol, EXPIRY, Decimal(strike * scale), kind, Decimal(str(round(price * scale, 2)))
 
 
+def test_curves_carry_only_the_close_of_the_newest_row_per_contract(spark, small_dir, monkeypatch):
+    from eodspark.plans import derivatives_jobs
+
+    given = []
+    monkeypatch.setattr(derivatives_jobs.options, "volatility_curves", lambda contracts, *_: given.append(contracts))
+    derivatives_jobs.volatility_curves_job(spark, small_dir)
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    assert "close_price" in plan and "instrument" not in plan
+
+    key = (dt.date(2024, 5, 2), "X", None, None, "CE")
+    rows = [(*key, 1, 9, 1), (*key, 2, 1, 1), (*key, 2, 1, 1), (*key, None, 9, None), (None, None, *key[2:], None, None, None)]
+    table = spark.createDataFrame(rows, "trading_date date, symbol string, expiry_date date, strike_price int, option_type string, "
+                                        "close_price int, open_interest int, contracts int")
+    table = table.withColumns({"loaded_at": F.timestamp_seconds("close_price"), "settle_price": F.col("close_price")}
+                              | {c: F.lit(0) for c in CONTRACT_COLUMNS if c not in [*table.columns, "settle_price"]})
+    found = reduce_contracts(table, ["close_price"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(*key, 2), (None, None, *key[2:], None)], key=str)
+    assert found.exceptAll(reduce_contracts(table).select(*found.columns)).isEmpty()
+
+
 def test_planted_volatility_curves_are_found_and_price_the_next_session(spark):
     rows = [*_options(FIRST, 100.0, scale=100), *_options(SECOND, 104.0, scale=100), *_options(FIRST, 100.0, "FEW", [95, 100, 105]),
             *_options(FIRST, 100.0, "ONESIDE", range(100, 130, 5))]
